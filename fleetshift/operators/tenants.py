@@ -444,3 +444,61 @@ def name_pairs(directory: DataFrame, left_region: str, right_regions: Sequence[s
 
 def tenant_column_expr(tenant_col: str) -> Column:
     return F.col(tenant_col)
+
+
+# ------------------------------------------------------------ provisioning
+
+IMPORT_DEFAULTS = ("INSERT_NEVER", "INSERT_SOLID", 0)
+
+
+def provision_imports(requests: DataFrame, directory: DataFrame, region: str,
+                      defaults=IMPORT_DEFAULTS) -> DataFrame:
+    """Decide SFTP import provisioning per request (account_name, import_dir).
+
+    A request is provisioned when its name matches exactly one directory row
+    of the region (case and trailing spaces ignored), the folder is not empty
+    and the id is above 0; rejected requests get NULL settings.
+    """
+    d = (directory.where(F.col("region") == region)
+         .groupBy(name_key("account_name").alias("_key"))
+         .agg(F.count(F.lit(1)).alias("_n"), F.min("partition_id").alias("_id")))
+    r = requests.withColumn("_key", name_key("account_name")).join(small_side(d), "_key", "left")
+    ok = ((F.col("_n") == 1) & F.col("import_dir").isNotNull() & (F.col("import_dir") != "")
+          & (F.col("_id") > 0))
+    ok = F.coalesce(ok, F.lit(False))
+    product, pricing, in_process = defaults
+    return r.select(
+        "account_name", F.col("_id").cast("bigint").alias("cfac_id"), "import_dir",
+        F.when(ok, F.lit(product)).alias("default_product_assignment"),
+        F.when(ok, F.lit(pricing)).alias("default_pricing_rule"),
+        F.when(ok, F.lit(in_process)).cast("int").alias("in_process"),
+        ok.alias("provisioned"))
+
+
+def sync_support_users(users: DataFrame, add: DataFrame, deactivate: DataFrame,
+                       key: str = "cfus_id") -> DataFrame:
+    """Apply users to add and users to deactivate; deactivation wins over adding.
+
+    ``add`` has rows in the users' shape; ``deactivate`` has the key column.
+    Added users replace stored rows with their key; deactivated users keep
+    their row with the active flag off.
+    """
+    upserted = replace_rows(users, add.select(*users.columns), [key])
+    off = deactivate.select(key).distinct().withColumn("_off", F.lit(True))
+    joined = upserted.join(small_side(off), key, "left")
+    return joined.select(*[
+        F.when(F.col("_off"), F.lit(False)).otherwise(F.col(c)).alias(c) if c == "cfus_active"
+        else F.col(c) for c in users.columns])
+
+
+def partition_sharing(tenant_ids: DataFrame, bounds: DataFrame, line_rows: DataFrame) -> DataFrame:
+    """Range partitions holding two or more tenants, with their line-item rows.
+
+    ``tenant_ids`` has (region, id); ``line_rows`` has (region, id, rows).
+    """
+    labels = range_labels(tenant_ids.distinct(), bounds)
+    with_rows = labels.join(line_rows, ["region", "id"], "left")
+    return (with_rows.groupBy("region", "partition_name")
+            .agg(F.array_sort(F.collect_set("id")).alias("tenant_ids"),
+                 F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("line_rows"))
+            .where(F.size("tenant_ids") >= 2))
