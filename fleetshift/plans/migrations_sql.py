@@ -16,16 +16,19 @@ def _target(group: int) -> str:
                                for p in _TARGETS) + " END")
 
 
-STATEMENTS = """
-SELECT script_name, generate_subscripts(pieces, 1) AS position, unnest(pieces) AS statement
-FROM (
-  SELECT script_name,
+SCRIPT_PIECES = """
+  SELECT script_name, committed_at,
     list_filter(list_transform(
       regexp_extract_all(regexp_replace(replace(script_text, chr(13) || chr(10), chr(10)),
                                         '(?m)^[ \\t]*(--|#|/\\*).*$', '', 'g'),
                          '(?s)(?:[^;''"]|''(?:[^''\\\\]|\\\\.)*''|"(?:[^"\\\\]|\\\\.)*")+'),
       lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')), lambda p: p <> '') AS pieces
-  FROM migration_scripts)
+  FROM migration_scripts
+"""
+
+STATEMENTS = f"""
+SELECT script_name, generate_subscripts(pieces, 1) AS position, unnest(pieces) AS statement
+FROM ({SCRIPT_PIECES})
 """
 
 INDEX_SQL_SCRIPTS = f"""
