@@ -51,7 +51,8 @@ def parse_replica_status(probes: DataFrame) -> DataFrame:
                     "lag_s", "log_file", "exec_pos", "parsed"))
 
 
-def replica_alerts(probes: DataFrame, lag_warning_s: int = LAG_WARNING_S) -> DataFrame:
+def replica_alerts(probes: DataFrame, lag_warning_s: int = LAG_WARNING_S,
+                   deduplicate: bool = True) -> DataFrame:
     """Judge every database probe (port 3306, in a cluster); first matching rule wins.
 
     Port closed: PORT_DOWN, ERROR on a primary else WARNING, notify.  A host
@@ -59,8 +60,8 @@ def replica_alerts(probes: DataFrame, lag_warning_s: int = LAG_WARNING_S) -> Dat
     thread not running: THREADS, WARNING, notify.  Lag above the warning
     threshold: LAG, WARNING, log only.  Otherwise OK, INFO.
     """
-    p = with_replica_status(distinct_probes(probes)
-                            .where((F.col("port") == DB_PORT) & F.col("cluster").isNotNull()))
+    source = distinct_probes(probes) if deduplicate else probes
+    p = with_replica_status(source.where((F.col("port") == DB_PORT) & F.col("cluster").isNotNull()))
     closed = ~F.col("port_open")
     threads_bad = (~F.col("io_running").eqNullSafe("Yes")) | (~F.col("sql_running").eqNullSafe("Yes"))
     kind = (F.when(closed, "PORT_DOWN")
@@ -435,3 +436,26 @@ def failover_decisions(events: DataFrame, pairs: DataFrame, probes: DataFrame,
 def alert_kinds() -> Column:
     """Notification flag of an alert kind in the combined alert table."""
     return F.col("kind").isin(*NOTIFYING_KINDS)
+
+
+def error_sessions(parsed: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Incident sessions of each host's WARNING and ERROR monitor lines.
+
+    Lines in ``logged_at`` order (ties by line_id) join the session of the
+    previous line when at most ``gap_minutes`` later; a longer gap opens a new
+    session.  The previous line's time and each session's start are running
+    scans, split by day so a chatty host is not one task.
+    """
+    lines = (parsed.where(F.col("level").isin("WARNING", "ERROR"))
+             .select("host", "line_id", "logged_at", "level"))
+    order = ["logged_at", "line_id"]
+    prev = carry_last(lines, ["host"], order, F.col("logged_at"), "_prev", day_bucket("logged_at"),
+                      inclusive=False)
+    opens = (F.col("_prev").isNull()
+             | (F.col("logged_at") > F.col("_prev") + F.make_interval(mins=F.lit(gap_minutes))))
+    started = carry_last(prev.withColumn("_open", opens), ["host"], order,
+                         F.when(F.col("_open"), F.col("logged_at")), "session_start",
+                         day_bucket("logged_at"))
+    return (started.groupBy("host", "session_start")
+            .agg(F.max("logged_at").alias("session_end"), F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(F.col("level") == "ERROR", 1)).alias("errors")))

@@ -33,6 +33,18 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_lines")
 
 
+def ingest_host_probes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate collected probes, quarantine bad rows and write clean ones by day.
+
+    Rows already in the clean table (same probe_id) are not added again, so
+    rerunning over the same input adds nothing.
+    """
+    from fleetshift.streaming.jobs import ingest_batch, read_probe_table
+    out = out or session.work_path(spark, "ingest_host_probes")
+    ingest_batch(_probes(spark, root), out)
+    return read_probe_table(spark, out)
+
+
 def parse_replica_status(spark: SparkSession, root: str) -> DataFrame:
     """Primary host, thread states, lag and position from raw replica status text."""
     return health.parse_replica_status(_probes(spark, root))

@@ -256,7 +256,45 @@ SELECT p.line_id, p.host, p.stopped_at, p.log_file, p.position, n.master_host,
 FROM parsed p LEFT JOIN (SELECT * FROM nxt WHERE rn = 1) n USING (line_id)
 """
 
+INGEST_HOST_PROBES = f"""
+SELECT *, CAST(timezone('UTC', ts) AS DATE) AS probe_day FROM {DISTINCT_PROBES}
+WHERE port IN (3306, 8989) AND role IN ('primary', 'replica', 'proxy')
+  AND ts >= TIMESTAMPTZ '2026-11-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-12-07 00:00:00+00'
+  AND collected_at >= ts AND ((cluster IS NULL) = (role = 'proxy'))
+"""
+
+ALERT_COUNTS = f"""
+SELECT region, to_timestamp(CAST(floor(epoch(ts) / 3600) * 3600 AS BIGINT)) AS window_start, level,
+       count(*) AS alerts, count(*) FILTER (WHERE notify) AS notifying
+FROM ({REPLICA_ALERT_ROWS}) GROUP BY 1, 2, 3
+"""
+
+LAG_HYSTERESIS_ARRIVAL = f"""
+WITH s AS (SELECT * FROM ({status_columns('host_probes')}) WHERE role = 'replica' AND port = 3306),
+a AS (SELECT *, max(ts) OVER (PARTITION BY host ORDER BY collected_at, probe_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max FROM s),
+g AS (SELECT host, probe_id, ts, lag_s, collected_at,
+        CASE WHEN port_open AND io_running = 'Yes' AND sql_running = 'Yes' AND lag_s IS NOT NULL THEN
+             CASE WHEN lag_s >= 100 THEN 2 WHEN lag_s <= 10 THEN 1 END END AS sig
+      FROM a WHERE before_max IS NULL OR ts > before_max),
+m AS (SELECT *, coalesce(last_value(sig IGNORE NULLS) OVER (PARTITION BY host ORDER BY collected_at, probe_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 1) AS mode FROM g),
+c AS (SELECT *, coalesce(lag(mode) OVER (PARTITION BY host ORDER BY collected_at, probe_id), 1) AS previous_mode FROM m)
+SELECT host, probe_id, ts, lag_s, previous_mode, mode FROM c WHERE mode <> previous_mode
+"""
+
+ERROR_SESSIONS = f"""
+WITH m AS (SELECT * FROM ({MONITOR_PARSED}) WHERE level IN ('WARNING', 'ERROR')),
+g AS (SELECT *, lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at, line_id) AS prev FROM m),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR logged_at > prev + INTERVAL 60 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY host ORDER BY logged_at, line_id ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT host, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*) AS lines,
+       count(*) FILTER (WHERE level = 'ERROR') AS errors
+FROM s GROUP BY host, sid
+"""
+
 FLEET_SQL = {
+    "ingest_host_probes": INGEST_HOST_PROBES,
     "parse_replica_status": PARSE_REPLICA_STATUS,
     "replica_alerts": REPLICA_ALERTS,
     "replica_shortfall": REPLICA_SHORTFALL,
