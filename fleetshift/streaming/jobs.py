@@ -103,8 +103,7 @@ def replica_alerts_stream(spark: SparkSession, landing: str, out: str | None = N
     return spark.read.parquet(f"{out}/alerts")
 
 
-ALERT_COUNTS = StructType.fromDDL(
-    "region STRING, window_start TIMESTAMP, level STRING, alerts BIGINT, notifying BIGINT")
+ALERT_COUNTS = "region STRING, window_start TIMESTAMP, level STRING, alerts BIGINT, notifying BIGINT"
 
 
 def alert_counts_stream(spark: SparkSession, landing: str, out: str | None = None,
@@ -117,7 +116,8 @@ def alert_counts_stream(spark: SparkSession, landing: str, out: str | None = Non
     everything read so far.
     """
     out, ckpt = _paths(spark, out, "alert_counts_stream")
-    table = BucketedTable(spark, f"{out}/counts", ALERT_COUNTS, ["region", "window_start", "level"], 16)
+    table = BucketedTable(spark, f"{out}/counts", StructType.fromDDL(ALERT_COUNTS),
+                          ["region", "window_start", "level"], 16)
     probes = (read_stream(spark, landing, "host_probes").withWatermark("ts", lateness)
               .dropDuplicatesWithinWatermark(["probe_id"]))
     counts = (health.replica_alerts(probes, deduplicate=False)
