@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructType
 
 from fleetshift import session
 from fleetshift.functions import parsing
@@ -79,7 +79,7 @@ def ingest_batch(batch: DataFrame, out: str) -> None:
 
 
 def read_probe_table(spark: SparkSession, out: str) -> DataFrame:
-    schema = StructType(schema_of("host_probes").fields).add("probe_day", "date")
+    schema = StructType(schema_of("host_probes").fields).add("probe_day", DateType())
     return spark.read.schema(schema).parquet(f"{out}/probes").select(*schema.names)
 
 
@@ -211,7 +211,7 @@ def recompute_by_host(spark: SparkSession, landing: str, table: str, out: str, j
     rows in a bucketed result table.
     """
     id_col = id_col or ("probe_id" if table == "host_probes" else "line_id")
-    results = BucketedTable(spark, f"{out}/result", StructType.fromDDL(result_schema), [key])
+    results = BucketedTable(spark, f"{out}/result", StructType.fromDDL(result_schema), [key], 16)
     store = f"{out}/rows"
     ckpt = f"{out}/_checkpoint"
 
@@ -374,40 +374,63 @@ def failover_decisions_stream(spark: SparkSession, log_landing: str, probe_landi
 # ---------------------------------------------------------------- change feed
 
 def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, landing: str,
-                         out: str | None = None, buckets: int = 64) -> DataFrame:
+                         out: str | None = None, buckets: int | None = None,
+                         rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Keep a copied table current by merging the change feed batch by batch.
 
-    Per key the change with the largest sequence number wins whenever it
-    arrives: winners (deletes included, as markers) are kept in a bucketed
-    table, and a batch only applies changes newer than the stored winner, so
-    a late, smaller change cannot bring a deleted row back and a replayed
-    batch changes nothing.  Only the buckets a batch touches are rewritten.
+    The table keeps, per row, the sequence number of the change that last
+    wrote it, and deleted rows stay as markers with their sequence number.
+    A change is applied only when it is newer than what the row holds, so a
+    late change with a smaller sequence number cannot bring a deleted row
+    back, and replaying a batch changes nothing.  Columns outside the change
+    image keep the values the row had (the snapshot's).  A batch rewrites
+    only the hash buckets its keys fall in.
     """
     from fleetshift.plans.migrations import LINE_IMAGE
     out, ckpt = _paths(spark, out, "apply_changes_stream")
-    changes_schema = schema_of("line_changes")
-    winners = BucketedTable(spark, f"{out}/winners", changes_schema, ["uvli_id"], buckets)
-    target = BucketedTable(spark, f"{out}/table", snapshot.schema, ["uvli_id"], buckets)
-    if not target.versions():
-        target.apply(0, snapshot.select("uvli_id"), lambda _: snapshot)
-    kept_cols = [c for c in snapshot.columns if c not in LINE_IMAGE and c not in ("uvli_id", "uvli_updated_at")]
+    if buckets is None:
+        # A batch rewrites whole buckets, so their size bounds its cost.
+        buckets = max(8, min(4096, -(-snapshot.count() // rows_per_bucket)))
+    stored_schema = (StructType(list(snapshot.schema.fields)).add("change_seq", LongType())
+                     .add("deleted", BooleanType()))
+    table = BucketedTable(spark, f"{out}/table", stored_schema, ["uvli_id"], buckets)
+    if not table.versions():
+        table.apply(0, snapshot.select("uvli_id"), lambda _: snapshot.withColumns(
+            {"change_seq": F.lit(None).cast("bigint"), "deleted": F.lit(False)}))
+    images = set(LINE_IMAGE)
+
+    def merge(latest: DataFrame):
+        def change(current: DataFrame) -> DataFrame:
+            c = current.alias("c")
+            n = latest.select(*[F.col(x).alias("_n_" + x) for x in latest.columns]).alias("n")
+            j = c.join(n, F.col("c.uvli_id") == F.col("_n_uvli_id"), "full_outer")
+            newer = F.col("_n_change_seq").isNotNull() & (
+                F.col("c.change_seq").isNull() | (F.col("_n_change_seq") > F.col("c.change_seq")))
+            cols = []
+            for f in stored_schema.fields:
+                name = f.name
+                old = F.col("c." + name)
+                if name == "uvli_id":
+                    new = F.coalesce(old, F.col("_n_uvli_id"))
+                elif name in images:
+                    new = F.when(newer, F.col("_n_" + name)).otherwise(old)
+                elif name == "uvli_updated_at":
+                    new = F.when(newer, F.col("_n_changed_at")).otherwise(old)
+                elif name == "change_seq":
+                    new = F.when(newer, F.col("_n_change_seq")).otherwise(old)
+                elif name == "deleted":
+                    new = F.when(newer, F.col("_n_op") == "D").otherwise(old)
+                else:
+                    new = old
+                cols.append(new.cast(f.dataType).alias(name))
+            return j.select(*cols)
+        return change
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        batch_id += 1
         latest = latest_per_key(df.dropDuplicates(["change_seq"]), ["uvli_id"], ["change_seq"]).cache()
-        if not latest.limit(1).count():
-            latest.unpersist()
-            return
-        stored = winners._read(winners.versions(before=batch_id))
-        newer = (latest.join(stored.select("uvli_id", F.col("change_seq").alias("_old")), "uvli_id", "left")
-                 .where(F.col("_old").isNull() | (F.col("change_seq") > F.col("_old"))).drop("_old").cache())
-        winners.replace_keys(batch_id, newer, newer)
-        upserts = (newer.where(F.col("op") != "D")
-                   .join(snapshot.select("uvli_id", *kept_cols), "uvli_id", "left")
-                   .withColumn("uvli_updated_at", F.col("changed_at")))
-        target.replace_keys(batch_id, upserts.select(*snapshot.columns), newer)
-        newer.unpersist()
+        if latest.limit(1).count():
+            table.apply(batch_id + 1, latest, merge(latest))
         latest.unpersist()
 
     run_batches(read_stream(spark, landing, "line_changes"), batch, ckpt)
-    return target.read()
+    return table.read().where(~F.col("deleted")).select(*snapshot.columns)
