@@ -304,3 +304,66 @@ def read_sql_dump(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql.types import StructType
     typed = StructType([full[c] for c in DUMP_COLUMNS])
     return sqldump.read_sql_dump(spark, path, typed)
+
+
+def transfer_tenant_v1(spark: SparkSession, root: str, account_name: str, bounds: DataFrame,
+                       source: str = "US", destination: str = "EU", now: dt.datetime = NOW,
+                       work: str | None = None) -> DataFrame:
+    """Older move: keep the tenant id, split the destination's range partition, drop the source's.
+
+    ``bounds`` holds each region's range partitions (region, partition_name,
+    upper_bound).  The move is refused when a check fails or the id is
+    already used in the destination.  On the destination the covering
+    partition is split at id + 1 and the tenant's rows are loaded with their
+    own id; on the source the tenant's partition is dropped from the accounts
+    table and its directory row is flagged as transferred.  Both regions get
+    an audit message ("to" on the source, "from" on the destination).
+    """
+    t = _tables(spark, root)
+    plan = plan_transfer(t, account_name, source, destination, rewrite=False)
+    summary_schema = "dataset STRING, source_rows BIGINT, destination_rows BIGINT, cfac_id BIGINT"
+    if not plan.passed:
+        return spark.createDataFrame([], summary_schema)
+    tenant_id = plan.source_id
+    used = (t["tenant_directory"].where((F.col("region") == destination) & (F.col("partition_id") == tenant_id))
+            .limit(1).count()
+            + t["tenant_accounts"].where((F.col("region") == destination) & (F.col("cfac_id") == tenant_id))
+            .limit(1).count())
+    if used:
+        return spark.createDataFrame([], summary_schema)
+    work = work or session.work_path(spark, "transfer_tenant_v1")
+    store = VersionedStore(spark, root, f"{work}/store")
+    new_bounds = tenants.split_range_partitions(
+        bounds.where(F.col("region") == destination),
+        spark.createDataFrame([(destination, tenant_id)], "region STRING, tenant_id BIGINT"))
+    staged, summary = {}, []
+    for _schema, _table, ds in moved_datasets(t["table_catalog"], source):
+        tcol = TENANT_COLUMNS[ds]
+        rows = tenants.extract_tenant(t[ds], tcol, source, [tenant_id])
+        source_rows = rows.count()
+        result = tenants.replace_rows(store.read(ds), rows.withColumn("region", F.lit(destination)),
+                                      ["region", *ROW_KEYS[ds]])
+        if ds == "tenant_accounts":
+            result = tenants.drop_range_partition(
+                result, "cfac_id", bounds, source,
+                tenants.range_labels(spark.createDataFrame([(source, tenant_id)], "region STRING, id BIGINT"),
+                                     bounds).first()["partition_name"])
+        staged[ds] = store.stage(ds, result)
+        landed = (spark.read.parquet(staged[ds])
+                  .where((F.col("region") == destination) & (F.col(tcol) == tenant_id)).count())
+        summary.append((ds, source_rows, landed, tenant_id))
+    directory = tenants.update_rows(
+        t["tenant_directory"],
+        spark.createDataFrame([(source, tenant_id, True)], "region STRING, partition_id BIGINT, transferred BOOLEAN"),
+        ["region", "partition_id"], ["transferred"])
+    staged["tenant_directory"] = store.stage("tenant_directory", directory)
+    new_bounds.write.mode("overwrite").parquet(f"{work}/range_bounds/{destination}")
+    msgs = spark.createDataFrame(
+        [(source, f"Account {account_name}, cfac_id={tenant_id} transferred to {destination}"),
+         (destination, f"Account {account_name}, cfac_id={tenant_id} transferred from {source}")],
+        "region STRING, log_msg STRING")
+    (msgs.select("region", F.lit("ACCOUNT TRANSFER").alias("logger"),
+                 F.lit(now).cast("timestamp").alias("msg_date"), "log_msg")
+     .write.mode("append").parquet(f"{work}/log_messages"))
+    store.publish(staged)
+    return spark.createDataFrame(summary, summary_schema)
