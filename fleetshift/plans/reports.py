@@ -36,26 +36,33 @@ def tenant_rows(t: Tables, datasets=COMPARED_DATASETS) -> DataFrame:
 
 
 def tenant_size_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every tenant's rows and line-item cents across the tenant datasets."""
+    """Every tenant's rows and line-item cents across the tenant datasets.
+
+    Each dataset is aggregated on its own (partial aggregation before the
+    shuffle), then the per-dataset rows are unioned and combined by one
+    group-by on (region, tenant_id): a single shuffle of tenant-sized rows.
+    """
     t = _tables(spark, root)
-    acc = t["tenant_accounts"].select("region", F.col("cfac_id").alias("tenant_id")).distinct() \
-        .withColumn("has_account", F.lit(True))
-    users = t["tenant_users"].groupBy("region", F.col("cfus_cfac_id").alias("tenant_id")) \
-        .agg(F.count(F.lit(1)).alias("users"))
-    lines = t["quote_lines"].groupBy("region", F.col("uvli_cfac_id").alias("tenant_id")) \
-        .agg(F.count(F.lit(1)).alias("line_rows"),
-             F.coalesce(F.sum("uvli_cents"), F.lit(0)).cast("bigint").alias("line_cents"))
-    shared = t["shared_quotes"].groupBy("region", F.col("uvsq_guid").alias("tenant_id")) \
-        .agg(F.count(F.lit(1)).alias("shared_quotes"))
-    keys = ["region", "tenant_id"]
-    joined = (acc.join(users, keys, "full_outer").join(lines, keys, "full_outer")
-              .join(shared, keys, "full_outer"))
-    return joined.select(
-        "region", "tenant_id", F.coalesce("has_account", F.lit(False)).alias("has_account"),
-        F.coalesce("users", F.lit(0)).alias("users"),
-        F.coalesce("line_rows", F.lit(0)).alias("line_rows"),
-        F.coalesce("line_cents", F.lit(0)).cast("bigint").alias("line_cents"),
-        F.coalesce("shared_quotes", F.lit(0)).alias("shared_quotes"))
+    zero = F.lit(0).cast("bigint")
+
+    def part(df: DataFrame, col: str, **measures) -> DataFrame:
+        per = df.groupBy("region", F.col(col).alias("tenant_id")).agg(*[
+            m.alias(name) for name, m in measures.items()])
+        for name in ("has_account", "users", "line_rows", "line_cents", "shared_quotes"):
+            if name not in measures:
+                per = per.withColumn(name, F.lit(False) if name == "has_account" else zero)
+        return per.select("region", "tenant_id", "has_account", "users", "line_rows", "line_cents",
+                          "shared_quotes")
+
+    parts = (part(t["tenant_accounts"], "cfac_id", has_account=F.lit(True))
+             .unionByName(part(t["tenant_users"], "cfus_cfac_id", users=F.count(F.lit(1))))
+             .unionByName(part(t["quote_lines"], "uvli_cfac_id", line_rows=F.count(F.lit(1)),
+                               line_cents=F.coalesce(F.sum("uvli_cents"), zero).cast("bigint")))
+             .unionByName(part(t["shared_quotes"], "uvsq_guid", shared_quotes=F.count(F.lit(1)))))
+    return parts.groupBy("region", "tenant_id").agg(
+        F.bool_or("has_account").alias("has_account"), F.sum("users").alias("users"),
+        F.sum("line_rows").alias("line_rows"), F.sum("line_cents").cast("bigint").alias("line_cents"),
+        F.sum("shared_quotes").alias("shared_quotes"))
 
 
 def tenant_skew_report(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
