@@ -16,12 +16,29 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small, else leave it.
+# Largest side, in bytes of Catalyst's size estimate, broadcast without counting.
+BROADCAST_BYTES = 64 << 20
 
-    Beyond the limit the join falls back to a shuffle join that AQE can still
-    turn into a broadcast or split for skew at run time.
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan: for file scans an upper bound from file sizes."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # an estimate is an optimisation; without one, count instead
+        return None
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small, else leave it.
+
+    The plan's size estimate decides without running anything when it is
+    below ``max_bytes``.  Otherwise at most ``limit + 1`` rows are counted.
+    Beyond the limit the join falls back to a shuffle join that AQE can
+    still turn into a broadcast or split for skew at run time.
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
@@ -76,3 +93,17 @@ def exists_in_interval(left: DataFrame, right: DataFrame, left_id: str, left_key
     return (lb.join(hits, "_iv_id", "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(False)))
             .drop("_iv_id", "_iv_start", "_iv_end"))
+
+
+def in_parallel(fn, items, max_workers: int = 8) -> list:
+    """Run ``fn`` over independent items from a driver thread pool, keeping order.
+
+    Each call submits its own Spark jobs; the scheduler runs jobs from
+    different threads side by side, so per-table steps of a job overlap.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetshift import session
+from fleetshift.functions.joins import in_parallel
 from fleetshift.functions.text import name_key
 from fleetshift.operators import masking, tenants
 from fleetshift.sources import bundle
@@ -129,9 +130,14 @@ def transfer_tenant(spark: SparkSession, root: str, account_name: str, source: s
     url = (t["server_settings"].where((F.col("region") == destination)
                                       & (F.col("cfss_key") == "instance.url"))
            .select("cfss_value").limit(1).collect())
-    staged, summary = {}, []
-    for _schema, _table, ds in moved_datasets(t["table_catalog"], source):
+    ids = spark.createDataFrame([(source, plan.source_id)], "region STRING, tenant_id BIGINT")
+    if disable and tenants.tombstone_collisions(t["account_settings"], ids).limit(1).count():
+        raise tenants.TransferRefused("tombstone id already in use on the source")
+
+    def move(entry):
+        _schema, _table, ds = entry
         tcol = TENANT_COLUMNS[ds]
+        staged = {}
         rows = tenants.extract_tenant(t[ds], tcol, source, [plan.source_id])
         moved = tenants.rekey(rows, tcol, plan.new_id, destination)
         if ds == "account_settings" and url and url[0][0] is not None:
@@ -139,22 +145,25 @@ def transfer_tenant(spark: SparkSession, root: str, account_name: str, source: s
         if sanitize and ds == "tenant_users":
             moved = masking.suffix_emails(moved, "cfus_email", F.lit(True))
         source_rows = rows.count()
-        result = tenants.replace_rows(store.read(ds), moved, ["region", *ROW_KEYS[ds]])
+        # Only the destination region's rows of the dataset are rewritten.
+        result = tenants.replace_rows(store.read_region(ds, destination), moved, ["region", *ROW_KEYS[ds]])
+        path = store.stage_region(ds, destination, result)
+        staged[(ds, destination)] = path
         if ds == "account_settings" and disable:
-            ids = spark.createDataFrame([(source, plan.source_id)], "region STRING, tenant_id BIGINT")
-            if tenants.tombstone_collisions(t[ds], ids).limit(1).count():
-                raise tenants.TransferRefused("tombstone id already in use on the source")
-            result = tenants.tombstone_tenants(result, ids)
-        staged[ds] = store.stage(ds, result)
-        landed = (spark.read.parquet(staged[ds])
-                  .where((F.col("region") == destination) & (F.col(tcol) == plan.new_id)).count())
-        summary.append((ds, source_rows, landed, plan.new_id))
+            staged[(ds, source)] = store.stage_region(
+                ds, source, tenants.tombstone_tenants(store.read_region(ds, source), ids))
+        landed = spark.read.parquet(path).where(F.col(tcol) == plan.new_id).count()
+        return staged, (ds, source_rows, landed, plan.new_id)
+
+    results = in_parallel(move, moved_datasets(t["table_catalog"], source))
+    staged = {k: v for part, _ in results for k, v in part.items()}
+    summary = [row for _, row in results]
     audit = tenants.audit_messages(spark.createDataFrame(
         [(account_name, source, destination, plan.source_id, plan.new_id)],
         "account_name STRING, source_region STRING, destination_region STRING, "
         "old_cfac_id BIGINT, new_cfac_id BIGINT"), now)
     audit.write.mode("append").parquet(f"{work}/log_messages")
-    store.publish(staged)
+    store.publish({}, staged)
     return spark.createDataFrame(summary, TRANSFER_SUMMARY)
 
 
@@ -336,9 +345,14 @@ def transfer_tenant_v1(spark: SparkSession, root: str, account_name: str, bounds
     new_bounds = tenants.split_range_partitions(
         bounds.where(F.col("region") == destination),
         spark.createDataFrame([(destination, tenant_id)], "region STRING, tenant_id BIGINT"))
-    staged, summary = {}, []
-    for _schema, _table, ds in moved_datasets(t["table_catalog"], source):
+    ids = spark.createDataFrame([(source, plan.source_id)], "region STRING, tenant_id BIGINT")
+    if disable and tenants.tombstone_collisions(t["account_settings"], ids).limit(1).count():
+        raise tenants.TransferRefused("tombstone id already in use on the source")
+
+    def move(entry):
+        _schema, _table, ds = entry
         tcol = TENANT_COLUMNS[ds]
+        staged = {}
         rows = tenants.extract_tenant(t[ds], tcol, source, [tenant_id])
         source_rows = rows.count()
         result = tenants.replace_rows(store.read(ds), rows.withColumn("region", F.lit(destination)),

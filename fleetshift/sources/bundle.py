@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetshift.functions.joins import in_parallel
 from fleetshift.sources import fs
 
 MANIFEST_SCHEMA = "schema_name STRING, table_name STRING, dataset STRING, rows BIGINT"
@@ -45,13 +46,15 @@ def export_bundle(spark: SparkSession, tables: list[BundleTable], path: str,
     """
     path = path.rstrip("/")
     fs.write_text(spark, f"{path}/_START", "")
-    manifest = []
-    for t in tables:
-        obs = Observation(f"export_{t.dataset}")
+
+    def export(t: BundleTable):
+        obs = Observation(f"export_{t.dataset}_{id(t)}")
         (t.rows.observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
          .parquet(f"{path}/{t.file_name}"))
-        manifest.append((t.schema_name, t.table_name, t.dataset, int(obs.get["rows"])))
+        return (t.schema_name, t.table_name, t.dataset, int(obs.get["rows"]))
+
+    manifest = in_parallel(export, tables)
     spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1) \
         .write.mode("overwrite").parquet(f"{path}/_manifest")
     fs.write_text(spark, f"{path}/_END", "")
@@ -76,8 +79,8 @@ def validate_bundle(spark: SparkSession, path: str, file_to_dataset: Mapping[str
     and the end marker exists.
     """
     present = bundle_datasets(spark, path)
-    found = [(file_to_dataset.get(name, name), spark.read.parquet(p).count())
-             for name, p in present.items()]
+    found = in_parallel(lambda item: (file_to_dataset.get(item[0], item[0]), spark.read.parquet(item[1]).count()),
+                        present.items())
     found_df = spark.createDataFrame(found, "dataset STRING, found_rows BIGINT")
     manifest = (read_manifest(spark, path).select("dataset", F.col("rows").alias("manifest_rows"))
                 if fs.exists(spark, f"{path.rstrip('/')}/_manifest")

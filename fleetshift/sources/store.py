@@ -14,38 +14,69 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetshift.sources import fs
 from fleetshift.sources.tables import SCHEMAS, read_table
 
 
 class VersionedStore:
-    """Datasets read from ``base`` (read-only) overlaid by versions under ``work``."""
+    """Datasets read from ``base`` (read-only) overlaid by versions under ``work``.
+
+    A version can replace a whole dataset or only the slices of some regions:
+    a tenant move rewrites the destination region's rows of a dataset and
+    leaves every other region's rows where they are.
+    """
 
     def __init__(self, spark: SparkSession, base: str, work: str):
         self.spark = spark
         self.base = base
         self.work = work.rstrip("/")
         self.current: dict[str, str] = {}
+        self.slices: dict[str, dict[str, str]] = {}
 
-    def read(self, name: str) -> DataFrame:
-        path = self.current.get(name)
-        if path is None:
-            return read_table(self.spark, self.base, name)
+    def _parquet(self, name: str, path: str) -> DataFrame:
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(path)
 
+    def read(self, name: str) -> DataFrame:
+        path = self.current.get(name)
+        whole = self._parquet(name, path) if path else read_table(self.spark, self.base, name)
+        slices = self.slices.get(name, {})
+        if not slices:
+            return whole
+        out = whole.where(~F.col("region").isin(*slices))
+        for region_path in slices.values():
+            out = out.unionByName(self._parquet(name, region_path))
+        return out
+
+    def read_region(self, name: str, region: str) -> DataFrame:
+        """One region's rows of a dataset (a pushed-down filter on the base)."""
+        path = self.slices.get(name, {}).get(region)
+        if path:
+            return self._parquet(name, path)
+        return self.read(name).where(F.col("region") == region)
+
     def stage(self, name: str, df: DataFrame, max_records_per_file: int = 5_000_000) -> str:
         """Write ``df`` as a new, unpublished version of ``name``; returns its path."""
         path = f"{self.work}/{name}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         df.write.option("maxRecordsPerFile", max_records_per_file).parquet(path)
         return path
 
-    def publish(self, staged: dict[str, str]) -> str:
+    def stage_region(self, name: str, region: str, df: DataFrame) -> str:
+        """Write a new version of one region's rows of ``name`` (``df`` holds only them)."""
+        return self.stage(f"{name}/region={region}", df)
+
+    def publish(self, staged: dict[str, str], regions: dict[tuple[str, str], str] | None = None) -> str:
         """Make the staged versions current, all together, by writing one manifest."""
         self.current.update(staged)
+        for (name, region), path in (regions or {}).items():
+            self.slices.setdefault(name, {})[region] = path
         manifest = f"{self.work}/_manifests/{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}.json"
-        fs.write_text(self.spark, manifest, json.dumps(self.current, sort_keys=True))
+        fs.write_text(self.spark, manifest, json.dumps(
+            {"datasets": self.current,
+             "slices": {n: dict(sorted(r.items())) for n, r in sorted(self.slices.items())}},
+            sort_keys=True))
         return manifest
