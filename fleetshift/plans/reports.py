@@ -193,3 +193,37 @@ def compare_tenant_copies(spark: SparkSession, root: str, source: str = "US",
         F.coalesce("_srows", F.lit(0)).alias("source_rows"),
         F.coalesce("_trows", F.lit(0)).alias("target_rows"),
     ).withColumn("equal", F.col("source_rows") == F.col("target_rows"))
+
+
+def stale_instance_urls(spark: SparkSession, root: str, key: str = "instance.url") -> DataFrame:
+    """Tenant settings whose instance URL is missing or not their region's instance.
+
+    A region's instance is its ``instance.url`` server setting.  Moved tenants
+    whose URL still names the old region keep sending users there.
+    """
+    t = _tables(spark, root)
+    instance = (t["server_settings"].where(F.col("cfss_key") == key)
+                .groupBy("region").agg(F.min("cfss_value").alias("region_url")))
+    settings = t["account_settings"].join(small_side(instance), "region", "left")
+    stale = F.col("cfas_instance_url").isNull() | ~F.col("cfas_instance_url").eqNullSafe(F.col("region_url"))
+    return (settings.where(stale)
+            .select("region", "cfas_cfac_id", "cfas_instance_url", "region_url",
+                    F.when(F.col("cfas_instance_url").isNull(), "MISSING").otherwise("OTHER_INSTANCE")
+                    .alias("problem")))
+
+
+def change_feed_lateness(spark: SparkSession, root: str, late_after_s: int = 300) -> DataFrame:
+    """How late changes reach the capture, per region and UTC day of the change.
+
+    Exact redeliveries count once; delay is whole seconds from changed_at to
+    captured_at.  The maximum bounds how long a streaming merge must keep
+    waiting for a key's changes.
+    """
+    from fleetshift.functions.text import utc_day, whole_seconds_between
+    changes = _tables(spark, root)["line_changes"].dropDuplicates(["change_seq"])
+    delay = whole_seconds_between("changed_at", "captured_at")
+    return (changes.withColumn("_delay", delay)
+            .groupBy("region", utc_day("changed_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.count(F.when(F.col("_delay") > late_after_s, 1)).alias("late_changes"),
+                 F.max("_delay").alias("max_delay_s")))

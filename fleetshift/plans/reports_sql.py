@@ -111,3 +111,25 @@ REPORTS_SQL = {
     "duplicate_emails_report": DUPLICATE_EMAILS_REPORT,
     "compare_tenant_copies": COMPARE_TENANT_COPIES,
 }
+
+STALE_INSTANCE_URLS = """
+WITH i AS (SELECT region, min(cfss_value) AS region_url FROM server_settings
+           WHERE cfss_key = 'instance.url' GROUP BY region)
+SELECT s.region, s.cfas_cfac_id, s.cfas_instance_url, i.region_url,
+       CASE WHEN s.cfas_instance_url IS NULL THEN 'MISSING' ELSE 'OTHER_INSTANCE' END AS problem
+FROM account_settings s LEFT JOIN i USING (region)
+WHERE s.cfas_instance_url IS NULL OR s.cfas_instance_url IS DISTINCT FROM i.region_url
+"""
+
+CHANGE_FEED_LATENESS = """
+SELECT region, CAST(timezone('UTC', changed_at) AS DATE) AS day, count(*) AS changes,
+       count(*) FILTER (WHERE d > 300) AS late_changes, max(d) AS max_delay_s
+FROM (SELECT *, CAST(floor((epoch_us(captured_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS d
+      FROM (SELECT DISTINCT * FROM line_changes))
+GROUP BY 1, 2
+"""
+
+REPORTS_SQL.update({
+    "stale_instance_urls": STALE_INSTANCE_URLS,
+    "change_feed_lateness": CHANGE_FEED_LATENESS,
+})
