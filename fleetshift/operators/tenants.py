@@ -415,6 +415,19 @@ def split_range_partitions(bounds: DataFrame, new_ids: DataFrame, prefix: str =
     return merged.withColumn("ordinal", F.row_number().over(w))
 
 
+def relabelled_rows(df: DataFrame, id_col: str, old_bounds: DataFrame, new_bounds: DataFrame) -> DataFrame:
+    """Rows whose range partition changes when ``old_bounds`` become ``new_bounds``.
+
+    Adds ``old_partition`` and ``partition_name``; only rows of split
+    partitions come back, so only those are rewritten.
+    """
+    ids = df.select("region", F.col(id_col).alias("id")).distinct()
+    old = range_labels(ids, old_bounds).withColumnRenamed("partition_name", "old_partition")
+    new = range_labels(ids, new_bounds)
+    moved = old.join(new, ["region", "id"]).where(F.col("old_partition") != F.col("partition_name"))
+    return df.join(small_side(moved.withColumnRenamed("id", id_col)), ["region", id_col])
+
+
 def drop_range_partition(df: DataFrame, id_col: str, bounds: DataFrame, region: str,
                          partition: str) -> DataFrame:
     """Remove every row of ``region`` whose id falls in ``partition``'s range."""

@@ -200,59 +200,144 @@ def lag_hysteresis_stream(spark: SparkSession, landing: str, out: str | None = N
 
 
 # ---------------------------------------------------------------- per-host recompute
+#
+# Late rows can reshape results that were already written (an outage episode
+# splits, a run gets its finish, two incident sessions merge).  Each job below
+# keeps only the columns it needs in a store, and per batch recomputes each
+# touched host only from the last boundary the new rows cannot affect: the end
+# of an earlier episode, an earlier run start, or the start of the oldest
+# session that ended less than one gap before the new lines.  Reads of the
+# store filter on that boundary, so Parquet statistics skip older files.
 
-def recompute_by_host(spark: SparkSession, landing: str, table: str, out: str, job: str,
-                      result_schema: str, compute: Callable[[DataFrame], DataFrame],
-                      key: str = "host", id_col: str | None = None) -> DataFrame:
-    """Keep ``compute(rows of a host)`` current as rows land, for touched hosts only.
+EPISODES = "host STRING, port INT, started_at TIMESTAMP, ended_at TIMESTAMP, closed_probes BIGINT, duration_s BIGINT"
+RUNS = "host STRING, line_id BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP, duration_s BIGINT"
+SESSIONS = "host STRING, session_start TIMESTAMP, session_end TIMESTAMP, lines BIGINT, errors BIGINT"
 
-    New rows are appended once to a store; each batch recomputes the result
-    of the hosts it touched from their stored rows and replaces those hosts'
-    rows in a bucketed result table.
-    """
-    id_col = id_col or ("probe_id" if table == "host_probes" else "line_id")
-    results = BucketedTable(spark, f"{out}/result", StructType.fromDDL(result_schema), [key], 16)
-    store = f"{out}/rows"
-    ckpt = f"{out}/_checkpoint"
+
+def _kept(current: DataFrame, cuts: DataFrame, keys: list[str], start: str,
+          inclusive: bool = True) -> DataFrame:
+    """Stored results a batch does not recompute: other keys, or starts before the cut
+    (at the cut too when ``inclusive``)."""
+    marked = cuts.withColumn("_touched", F.lit(True))
+    before = F.col(start) <= F.col("_cut") if inclusive else F.col(start) < F.col("_cut")
+    return (current.join(F.broadcast(marked), keys, "left")
+            .where(F.col("_touched").isNull() | (F.col("_cut").isNotNull() & before))
+            .select(*current.columns))
+
+
+def outage_episodes_stream(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
+    """Outage episodes kept current as probes land; late probes reshape only recent episodes."""
+    out, ckpt = _paths(spark, out, "outage_episodes_stream")
+    keys = ["host", "port"]
+    results = BucketedTable(spark, f"{out}/result", StructType.fromDDL(EPISODES), keys, 16)
+    store, store_schema = f"{out}/probes", "probe_id BIGINT, host STRING, port INT, ts TIMESTAMP, port_open BOOLEAN"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        append_new(df, store, [id_col])
-        hosts = df.select(key).distinct().cache()
-        if hosts.limit(1).count():
-            rows = spark.read.schema(SCHEMAS[table]).parquet(store).join(F.broadcast(hosts), key, "left_semi")
-            results.replace_keys(batch_id, compute(rows), hosts)
-        hosts.unpersist()
-
-    run_batches(read_stream(spark, landing, table), batch, ckpt)
+        fresh = df.select("probe_id", "host", "port", "ts", "port_open")
+        append_new(fresh, store, ["probe_id"])
+        first = fresh.groupBy(*keys).agg(F.min("ts").alias("_from")).cache()
+        if not first.limit(1).count():
+            return
+
+        def change(current: DataFrame) -> DataFrame:
+            # An episode that ended before the first new probe ended at an open
+            # probe no new probe precedes; everything after it is recomputed.
+            cuts = (first.join(current, keys, "left").groupBy(*keys)
+                    .agg(F.max(F.when(F.col("ended_at") < F.col("_from"), F.col("ended_at"))).alias("_cut")))
+            rows = (spark.read.schema(store_schema).parquet(store).join(F.broadcast(cuts), keys)
+                    .where(F.col("_cut").isNull() | (F.col("ts") >= F.col("_cut"))).drop("_cut"))
+            redone = (health.outage_episodes(rows).join(F.broadcast(cuts), keys)
+                      .where(F.col("_cut").isNull() | (F.col("started_at") > F.col("_cut"))).drop("_cut"))
+            return _kept(current, cuts, keys, "started_at").unionByName(redone)
+
+        results.apply(batch_id, first, change)
+        first.unpersist()
+
+    run_batches(read_stream(spark, landing, "host_probes"), batch, ckpt)
     return results.read()
 
 
-EPISODES = "host STRING, port INT, started_at TIMESTAMP, ended_at TIMESTAMP, closed_probes BIGINT, duration_s BIGINT"
-RUNS = "host STRING, line_id BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP, duration_s BIGINT"
-SESSIONS = "host STRING, session_start TIMESTAMP, session_end TIMESTAMP, lines BIGINT, errors BIGINT"
+def run_durations_stream(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
+    """Monitor runs timed as log lines land; lines are placed by host and line number.
 
+    Only start and finish lines are stored.  A start's result depends on the
+    next marker of its host, so a batch recomputes from the latest stored
+    start before its first new line.
+    """
+    out, ckpt = _paths(spark, out, "run_durations_stream")
+    stored_runs = StructType.fromDDL(RUNS + ", line_no BIGINT")
+    results = BucketedTable(spark, f"{out}/result", stored_runs, ["host"], 16)
+    store = f"{out}/markers"
+    store_schema = "line_id BIGINT, host STRING, line_no BIGINT, logged_at TIMESTAMP, message STRING"
 
-def outage_episodes_stream(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
-    """Outage episodes kept current as probes land; late probes reshape their host's episodes."""
-    out, _ = _paths(spark, out, "outage_episodes_stream")
-    return recompute_by_host(spark, landing, "host_probes", out, "outage_episodes", EPISODES,
-                             health.outage_episodes)
+    def batch(df: DataFrame, batch_id: int) -> None:
+        parsed, _ = health.parse_monitor_log(df)
+        markers = (parsed.where(F.col("message").contains("started") | F.col("message").contains("finished"))
+                   .select("line_id", "host", "line_no", "logged_at", "message"))
+        append_new(markers, store, ["line_id"])
+        first = markers.groupBy("host").agg(F.min("line_no").alias("_from")).cache()
+        if not first.limit(1).count():
+            return
+
+        def change(current: DataFrame) -> DataFrame:
+            cuts = (first.join(current, "host", "left").groupBy("host")
+                    .agg(F.max(F.when(F.col("line_no") < F.col("_from"), F.col("line_no"))).alias("_cut")))
+            rows = (spark.read.schema(store_schema).parquet(store).join(F.broadcast(cuts), "host")
+                    .where(F.col("_cut").isNull() | (F.col("line_no") >= F.col("_cut"))))
+            numbered = rows.select("line_id", "line_no")
+            redone = (health.run_durations(rows.drop("_cut")).join(numbered, "line_id")
+                      .select(*stored_runs.names))
+            return _kept(current, cuts, ["host"], "line_no", inclusive=False).unionByName(
+                redone.join(F.broadcast(cuts), "host")
+                .where(F.col("_cut").isNull() | (F.col("line_no") >= F.col("_cut"))).drop("_cut"))
 
+        results.apply(batch_id, first, change)
+        first.unpersist()
 
-def run_durations_stream(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
-    """Monitor runs timed as log lines land; lines are placed by host and line number."""
-    out, _ = _paths(spark, out, "run_durations_stream")
-    return recompute_by_host(spark, landing, "log_lines", out, "run_durations", RUNS,
-                             lambda rows: health.run_durations(health.parse_monitor_log(rows)[0]))
+    run_batches(read_stream(spark, landing, "log_lines"), batch, ckpt)
+    return results.read().drop("line_no")
 
 
 def error_sessions_stream(spark: SparkSession, landing: str, out: str | None = None,
                           gap_minutes: int = 60) -> DataFrame:
-    """WARNING/ERROR incident sessions per monitor host, kept current as lines land."""
-    out, _ = _paths(spark, out, "error_sessions_stream")
-    return recompute_by_host(spark, landing, "log_lines", out, "error_sessions", SESSIONS,
-                             lambda rows: health.error_sessions(health.parse_monitor_log(rows)[0],
-                                                                gap_minutes))
+    """WARNING/ERROR incident sessions per monitor host, kept current as lines land.
+
+    Only warning and error lines are stored.  New lines can only join or
+    merge sessions that ended less than one gap before the earliest of them,
+    so a batch recomputes from the start of the oldest such session.
+    """
+    out, ckpt = _paths(spark, out, "error_sessions_stream")
+    results = BucketedTable(spark, f"{out}/result", StructType.fromDDL(SESSIONS), ["host"], 16)
+    store = f"{out}/lines"
+    store_schema = "line_id BIGINT, host STRING, logged_at TIMESTAMP, level STRING"
+    gap = F.make_interval(mins=F.lit(gap_minutes))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        parsed, _ = health.parse_monitor_log(df)
+        lines = (parsed.where(F.col("level").isin("WARNING", "ERROR"))
+                 .select("line_id", "host", "logged_at", "level"))
+        append_new(lines, store, ["line_id"])
+        first = lines.groupBy("host").agg(F.min("logged_at").alias("_from")).cache()
+        if not first.limit(1).count():
+            return
+
+        def change(current: DataFrame) -> DataFrame:
+            cuts = (first.join(current, "host", "left").groupBy("host")
+                    .agg(F.least(F.min(F.when(F.col("session_end") >= F.col("_from") - gap,
+                                              F.col("session_start"))), F.min("_from")).alias("_cut")))
+            rows = (spark.read.schema(store_schema).parquet(store).join(F.broadcast(cuts), "host")
+                    .where(F.col("logged_at") >= F.col("_cut")).drop("_cut"))
+            redone = health.error_sessions(rows, gap_minutes)
+            kept = (current.join(F.broadcast(cuts.withColumn("_touched", F.lit(True))), "host", "left")
+                    .where(F.col("_touched").isNull() | (F.col("session_start") < F.col("_cut")))
+                    .select(*current.columns))
+            return kept.unionByName(redone)
+
+        results.apply(batch_id, first, change)
+        first.unpersist()
+
+    run_batches(read_stream(spark, landing, "log_lines"), batch, ckpt)
+    return results.read()
 
 
 # ---------------------------------------------------------------- outbox
