@@ -49,14 +49,15 @@ class VersionedStore:
             return whole
         out = whole.where(~F.col("region").isin(*slices))
         for region_path in slices.values():
-            out = out.unionByName(self._parquet(name, region_path))
+            # A region whose schema has changed may carry other columns.
+            out = out.unionByName(self.spark.read.parquet(region_path), allowMissingColumns=True)
         return out
 
     def read_region(self, name: str, region: str) -> DataFrame:
         """One region's rows of a dataset (a pushed-down filter on the base)."""
         path = self.slices.get(name, {}).get(region)
         if path:
-            return self._parquet(name, path)
+            return self.spark.read.parquet(path)
         return self.read(name).where(F.col("region") == region)
 
     def stage(self, name: str, df: DataFrame, max_records_per_file: int = 5_000_000) -> str:
