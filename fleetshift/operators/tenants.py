@@ -455,10 +455,6 @@ def name_pairs(directory: DataFrame, left_region: str, right_regions: Sequence[s
     return left.join(small_side(right), "name_key")
 
 
-def tenant_column_expr(tenant_col: str) -> Column:
-    return F.col(tenant_col)
-
-
 # ------------------------------------------------------------ provisioning
 
 IMPORT_DEFAULTS = ("INSERT_NEVER", "INSERT_SOLID", 0)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetshift import session
 from fleetshift.operators import health
 from fleetshift.sources.tables import read_table
+from fleetshift.streaming.sinks import append_new
 
 AS_OF = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
 
@@ -107,21 +108,6 @@ def health_alerts(spark: SparkSession, root: str) -> DataFrame:
     return health.health_alerts(_probes(spark, root))
 
 
-def _append_new(df: DataFrame, path: str, keys: list[str]) -> int:
-    """Append rows whose keys are not stored at ``path`` yet; returns rows added."""
-    spark = df.sparkSession
-    try:
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = df.join(stored, keys, "left_anti")
-    except Exception:  # first run: nothing stored yet
-        fresh = df
-    fresh = fresh.cache()
-    n = fresh.count()
-    fresh.write.mode("append").parquet(path)
-    fresh.unpersist()
-    return n
-
-
 def health_check_run(spark: SparkSession, root: str, out: str | None = None,
                      channels=DEFAULT_CHANNELS) -> DataFrame:
     """The monitor's whole pass: alert table, outbox and flush-mode changes.
@@ -134,8 +120,8 @@ def health_check_run(spark: SparkSession, root: str, out: str | None = None,
     alerts = health.health_alerts(probes)
     alerts.write.mode("overwrite").parquet(f"{out}/alerts")
     stored = spark.read.parquet(f"{out}/alerts")
-    _append_new(health.route_alerts(stored, channels), f"{out}/outbox",
-                ["channel", "host", "ts", "kind"])
+    append_new(health.route_alerts(stored, channels), f"{out}/outbox",
+               ["channel", "host", "ts", "kind"])
     health.lag_hysteresis(probes).write.mode("overwrite").parquet(f"{out}/flush_mode_changes")
     return stored
 
@@ -145,7 +131,7 @@ def route_alerts(spark: SparkSession, root: str, channels=DEFAULT_CHANNELS,
     """Fan notifying alerts out to channels; appended to an outbox exactly once."""
     out = out or session.work_path(spark, "route_alerts")
     routed = health.route_alerts(health.health_alerts(_probes(spark, root)), channels)
-    _append_new(routed, f"{out}/outbox", ["channel", "host", "ts", "kind"])
+    append_new(routed, f"{out}/outbox", ["channel", "host", "ts", "kind"])
     return spark.read.parquet(f"{out}/outbox")
 
 
