@@ -23,22 +23,27 @@ from pyspark.sql import functions as F
 
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                out: str, bucket: Column, inclusive: bool = True,
-               descending: bool = False) -> DataFrame:
+               descending: bool = False, before_out: str | None = None) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` of the earlier rows of each key group.
 
     ``order`` names the columns that order a group; they must give a total
     order.  ``inclusive`` counts the current row as earlier.  With
     ``descending`` the scan runs from the end, so ``out`` is the first non-NULL
     value among the later rows.  ``bucket`` must not decrease along ``order``.
+    ``before_out`` also adds the value from strictly earlier rows, in the
+    same pass (one window, one carry).
     """
     keys = list(keys)
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     frame_end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*keys, "_scan_bucket").orderBy(*sort)
-               .rowsBetween(Window.unboundedPreceding, frame_end))
+    local = Window.partitionBy(*keys, "_scan_bucket").orderBy(*sort)
+    local_w = local.rowsBetween(Window.unboundedPreceding, frame_end)
     staged = (df.withColumn("_scan_bucket", bucket)
               .withColumn("_scan_value", value)
               .withColumn("_scan_local", F.last("_scan_value", ignorenulls=True).over(local_w)))
+    if before_out:
+        staged = staged.withColumn("_scan_before", F.last("_scan_value", ignorenulls=True).over(
+            local.rowsBetween(Window.unboundedPreceding, -1)))
 
     position = F.when(F.col("_scan_value").isNotNull(), F.struct(*[F.col(c) for c in order]))
     pick = F.min_by if descending else F.max_by
@@ -50,9 +55,11 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     carried = (summary
                .withColumn("_scan_carry", F.last("_scan_last", ignorenulls=True).over(carry_w))
                .drop("_scan_last"))
-    return (staged.join(carried, on=[*keys, "_scan_bucket"], how="left")
-            .withColumn(out, F.coalesce("_scan_local", "_scan_carry"))
-            .drop("_scan_bucket", "_scan_value", "_scan_local", "_scan_carry"))
+    joined = (staged.join(carried, on=[*keys, "_scan_bucket"], how="left")
+              .withColumn(out, F.coalesce("_scan_local", "_scan_carry")))
+    if before_out:
+        joined = joined.withColumn(before_out, F.coalesce("_scan_before", "_scan_carry")).drop("_scan_before")
+    return joined.drop("_scan_bucket", "_scan_value", "_scan_local", "_scan_carry")
 
 
 def day_bucket(ts: str) -> Column:

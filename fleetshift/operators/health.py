@@ -183,9 +183,7 @@ def lag_hysteresis(probes: DataFrame, relax_s: int = LAG_RELAX_S,
     base = p.select("host", "probe_id", "ts", "lag_s", "port_open", "io_running",
                     "sql_running").withColumn("_signal", signal)
     scanned = carry_last(base, ["host"], ["ts", "probe_id"], F.col("_signal"), "_mode",
-                         day_bucket("ts"))
-    scanned = carry_last(scanned, ["host"], ["ts", "probe_id"], F.col("_signal"), "_before",
-                         day_bucket("ts"), inclusive=False)
+                         day_bucket("ts"), before_out="_before")
     return (scanned
             .withColumn("mode", F.coalesce("_mode", F.lit(1)))
             .withColumn("previous_mode", F.coalesce("_before", F.lit(1)))
@@ -449,8 +447,8 @@ def error_sessions(parsed: DataFrame, gap_minutes: int = 60) -> DataFrame:
     lines = (parsed.where(F.col("level").isin("WARNING", "ERROR"))
              .select("host", "line_id", "logged_at", "level"))
     order = ["logged_at", "line_id"]
-    prev = carry_last(lines, ["host"], order, F.col("logged_at"), "_prev", day_bucket("logged_at"),
-                      inclusive=False)
+    prev = carry_last(lines, ["host"], order, F.col("logged_at"), "_upto", day_bucket("logged_at"),
+                      before_out="_prev").drop("_upto")
     opens = (F.col("_prev").isNull()
              | (F.col("logged_at") > F.col("_prev") + F.make_interval(mins=F.lit(gap_minutes))))
     started = carry_last(prev.withColumn("_open", opens), ["host"], order,

@@ -137,7 +137,7 @@ def tombstone_audit(spark: SparkSession, root: str) -> DataFrame:
     tomb = (settings.where((F.col("cfas_cfac_id") > 0) & (F.col("cfas_cfac_id") % f == 0))
             .select("region", "cfas_cfac_id").distinct()
             .join(acc.withColumnRenamed("_id", "cfas_cfac_id"), ["region", "cfas_cfac_id"], "left_anti")
-            .withColumn("original_id", (F.col("cfas_cfac_id") / f).cast("bigint")))
+            .withColumn("original_id", F.expr(f"cfas_cfac_id div {f}")))
     live = settings.select("region", F.col("cfas_cfac_id").alias("original_id")).distinct() \
         .withColumn("has_live_settings", F.lit(True))
     names = directory.groupBy("region", F.col("partition_id").alias("original_id")) \

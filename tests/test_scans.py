@@ -43,3 +43,13 @@ def test_sequence_number_distributed_path(spark):
     out = sequence_number(df, ["key"], "n", limit=10)
     got = sorted((r["key"], r["n"]) for r in out.collect())
     assert got == [(k, k + 1) for k in range(500)]
+
+
+def test_carry_last_gives_both_frames_in_one_pass(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice("ab"), i, rng.choice([None, rng.randint(0, 9)])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k STRING, pos BIGINT, v BIGINT")
+    got = carry_last(df, ["k"], ["pos"], F.col("v"), "upto", F.floor(F.col("pos") / 13), before_out="before")
+    upto, before = brute(rows, True, False), brute(rows, False, False)
+    assert {r["pos"]: (r["upto"], r["before"]) for r in got.collect()} == {
+        p: (upto[p], before[p]) for p in upto}
