@@ -176,10 +176,10 @@ def archive_logs(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
     (weeks.select("host", "week_start", "line_id", "line_no", "line_at", "line")
      .write.mode("overwrite").partitionBy("week_start").parquet(f"{out}/archive"))
     summary = health.archive_summary(weeks, as_of, retention_days).cache()
-    expired_weeks = [r["week_start"] for r in summary.where("expired")
-                     .select("week_start").distinct().collect()
-                     if not summary.where((F.col("week_start") == r["week_start"])
-                                          & ~F.col("expired")).limit(1).count()]
+    # A week's partition goes only when every host's archive of it has expired.
+    expired_weeks = [r["week_start"] for r in summary.groupBy("week_start")
+                     .agg(F.bool_and("expired").alias("all_expired"))
+                     .where("all_expired").collect()]
     _remove_partitions(spark, f"{out}/archive", "week_start", expired_weeks)
     return summary
 
