@@ -345,9 +345,8 @@ def transfer_tenant_v1(spark: SparkSession, root: str, account_name: str, bounds
     new_bounds = tenants.split_range_partitions(
         bounds.where(F.col("region") == destination),
         spark.createDataFrame([(destination, tenant_id)], "region STRING, tenant_id BIGINT"))
-    ids = spark.createDataFrame([(source, plan.source_id)], "region STRING, tenant_id BIGINT")
-    if disable and tenants.tombstone_collisions(t["account_settings"], ids).limit(1).count():
-        raise tenants.TransferRefused("tombstone id already in use on the source")
+    source_partition = tenants.range_labels(
+        spark.createDataFrame([(source, tenant_id)], "region STRING, id BIGINT"), bounds).first()["partition_name"]
 
     def move(entry):
         _schema, _table, ds = entry
@@ -355,22 +354,25 @@ def transfer_tenant_v1(spark: SparkSession, root: str, account_name: str, bounds
         staged = {}
         rows = tenants.extract_tenant(t[ds], tcol, source, [tenant_id])
         source_rows = rows.count()
-        result = tenants.replace_rows(store.read(ds), rows.withColumn("region", F.lit(destination)),
-                                      ["region", *ROW_KEYS[ds]])
+        # Only the destination region's rows are rewritten; the id is kept.
+        result = tenants.replace_rows(store.read_region(ds, destination),
+                                      rows.withColumn("region", F.lit(destination)), ["region", *ROW_KEYS[ds]])
+        path = store.stage_region(ds, destination, result)
+        staged[(ds, destination)] = path
         if ds == "tenant_accounts":
-            result = tenants.drop_range_partition(
-                result, "cfac_id", bounds, source,
-                tenants.range_labels(spark.createDataFrame([(source, tenant_id)], "region STRING, id BIGINT"),
-                                     bounds).first()["partition_name"])
-        staged[ds] = store.stage(ds, result)
-        landed = (spark.read.parquet(staged[ds])
-                  .where((F.col("region") == destination) & (F.col(tcol) == tenant_id)).count())
-        summary.append((ds, source_rows, landed, tenant_id))
+            staged[(ds, source)] = store.stage_region(ds, source, tenants.drop_range_partition(
+                store.read_region(ds, source), "cfac_id", bounds, source, source_partition))
+        landed = spark.read.parquet(path).where(F.col(tcol) == tenant_id).count()
+        return staged, (ds, source_rows, landed, tenant_id)
+
+    results = in_parallel(move, moved_datasets(t["table_catalog"], source))
+    staged = {k: v for part, _ in results for k, v in part.items()}
+    summary = [row for _, row in results]
     directory = tenants.update_rows(
-        t["tenant_directory"],
+        store.read_region("tenant_directory", source),
         spark.createDataFrame([(source, tenant_id, True)], "region STRING, partition_id BIGINT, transferred BOOLEAN"),
         ["region", "partition_id"], ["transferred"])
-    staged["tenant_directory"] = store.stage("tenant_directory", directory)
+    staged[("tenant_directory", source)] = store.stage_region("tenant_directory", source, directory)
     new_bounds.write.mode("overwrite").parquet(f"{work}/range_bounds/{destination}")
     msgs = spark.createDataFrame(
         [(source, f"Account {account_name}, cfac_id={tenant_id} transferred to {destination}"),
@@ -379,5 +381,5 @@ def transfer_tenant_v1(spark: SparkSession, root: str, account_name: str, bounds
     (msgs.select("region", F.lit("ACCOUNT TRANSFER").alias("logger"),
                  F.lit(now).cast("timestamp").alias("msg_date"), "log_msg")
      .write.mode("append").parquet(f"{work}/log_messages"))
-    store.publish(staged)
+    store.publish({}, staged)
     return spark.createDataFrame(summary, summary_schema)
