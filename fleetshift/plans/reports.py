@@ -109,15 +109,19 @@ def duplicate_line_keys(spark: SparkSession, root: str) -> DataFrame:
     lines = _tables(spark, root)["quote_lines"]
     compared = [c for c in lines.columns
                 if c not in ("uvli_id", "uvli_updated_at", "uvli_quote_id", "uvli_line")]
+    # Rows agree when the smallest and largest of their values are equal (a
+    # total order with NULLs equal), which partial aggregation can compute.
+    tenant = F.struct("region", "uvli_cfac_id")
+    values = F.struct(*compared)
     return (lines.groupBy("uvli_quote_id", "uvli_line")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.array_sort(F.collect_list("uvli_id")).alias("uvli_ids"),
-                 F.count_distinct(F.struct("region", "uvli_cfac_id")).alias("_tenants"),
-                 F.count_distinct(F.to_json(F.struct(*compared))).alias("_values"))
+                 F.min(tenant).alias("_t0"), F.max(tenant).alias("_t1"),
+                 F.min(values).alias("_v0"), F.max(values).alias("_v1"))
             .where(F.col("rows") >= 2)
             .select("uvli_quote_id", "uvli_line", "rows", "uvli_ids",
-                    (F.col("_tenants") == 1).alias("same_tenant"),
-                    (F.col("_values") == 1).alias("same_values")))
+                    F.col("_t0").eqNullSafe(F.col("_t1")).alias("same_tenant"),
+                    F.col("_v0").eqNullSafe(F.col("_v1")).alias("same_values")))
 
 
 def cross_region_tenants(spark: SparkSession, root: str) -> DataFrame:
