@@ -16,8 +16,9 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-# Largest side, in bytes of Catalyst's size estimate, broadcast without counting.
-BROADCAST_BYTES = 64 << 20
+# Largest side, in bytes of Catalyst's size estimate (compressed file bytes for
+# scans, so rows in memory can be several times larger), broadcast without counting.
+BROADCAST_BYTES = 32 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int | None:

@@ -186,3 +186,16 @@ def test_audit_messages_one_per_side(spark):
     assert sorted(r["region"] for r in rows) == ["EU", "US"]
     assert {r["log_msg"] for r in rows} == {
         "Account Acme Ltd, old_cfac_id=7 transferred from US to EU as new_cfac_id=42"}
+
+
+def test_remap_and_its_inverse_cancel_and_leave_other_tenants_alone(spark):
+    df = spark.createDataFrame([(i % 7, "US", i, f"note {i}") for i in range(50)] + [(3, "EU", 99, "x")],
+                               "tenant BIGINT, region STRING, qty INT, note STRING")
+    there = spark.createDataFrame([("US", 3, 103), ("US", 4, 3)], "region STRING, old_id BIGINT, new_id BIGINT")
+    back = spark.createDataFrame([("US", 103, 3), ("US", 3, 4)], "region STRING, old_id BIGINT, new_id BIGINT")
+    moved = tenants.remap_tenant_id(df, there, "tenant")
+    assert sorted(map(tuple, tenants.remap_tenant_id(moved, back, "tenant").collect())) == \
+        sorted(map(tuple, df.collect()))
+    untouched = moved.where("region = 'EU' OR tenant NOT IN (103, 3)")
+    assert sorted(map(tuple, untouched.collect())) == sorted(
+        map(tuple, df.where("region = 'EU' OR tenant NOT IN (3, 4)").collect()))
