@@ -34,6 +34,16 @@ class VersionedStore:
         self.work = work.rstrip("/")
         self.current: dict[str, str] = {}
         self.slices: dict[str, dict[str, str]] = {}
+        self._load_latest()
+
+    def _load_latest(self) -> None:
+        """Start from the newest published manifest, so readers see what was published."""
+        names = [n for n in fs.list_files(self.spark, f"{self.work}/_manifests") if n.endswith(".json")]
+        if not names:
+            return
+        state = json.loads(fs.read_text(self.spark, f"{self.work}/_manifests/{max(names)}"))
+        self.current = dict(state.get("datasets", {}))
+        self.slices = {n: dict(r) for n, r in state.get("slices", {}).items()}
 
     def _parquet(self, name: str, path: str) -> DataFrame:
         reader = self.spark.read

@@ -53,3 +53,18 @@ def test_bundle_validation_reports_missing_and_mismatched(spark, tmp_path):
     spark.range(2).write.mode("overwrite").parquet(os.path.join(path, "s.b"))
     bad = {r["dataset"]: r["status"] for r in bundle.validate_bundle(spark, path, routes).collect()}
     assert bad == {"da": "OK", "db": "COUNT_MISMATCH"}
+
+
+def test_a_new_store_sees_what_was_published(spark, tmp_path):
+    from fleetshift.sources.store import VersionedStore
+    base = str(tmp_path / "base")
+    spark.createDataFrame([("US", 1), ("EU", 2)], "region STRING, cfac_id BIGINT") \
+        .write.parquet(f"{base}/tenant_accounts.parquet")
+    work = str(tmp_path / "work")
+    first = VersionedStore(spark, base, work)
+    path = first.stage_region("tenant_accounts", "EU", spark.createDataFrame([("EU", 3)], "region STRING, cfac_id BIGINT"))
+    assert VersionedStore(spark, base, work).read("tenant_accounts").count() == 2
+    first.publish({}, {("tenant_accounts", "EU"): path})
+    again = VersionedStore(spark, base, work)
+    assert sorted(tuple(r) for r in again.read("tenant_accounts").select("region", "cfac_id").collect()) == [
+        ("EU", 3), ("US", 1)]
