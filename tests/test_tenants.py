@@ -199,3 +199,13 @@ def test_remap_and_its_inverse_cancel_and_leave_other_tenants_alone(spark):
     untouched = moved.where("region = 'EU' OR tenant NOT IN (103, 3)")
     assert sorted(map(tuple, untouched.collect())) == sorted(
         map(tuple, df.where("region = 'EU' OR tenant NOT IN (3, 4)").collect()))
+
+
+def test_support_user_sync_adds_and_deactivation_wins(spark):
+    users = spark.createDataFrame([(1, "STAGE", "support", True), (2, "STAGE", "user", True)],
+                                  "cfus_id BIGINT, region STRING, cfus_role STRING, cfus_active BOOLEAN")
+    add = spark.createDataFrame([(3, "STAGE", "support", True), (1, "STAGE", "support", True)],
+                                "cfus_id BIGINT, region STRING, cfus_role STRING, cfus_active BOOLEAN")
+    deactivate = spark.createDataFrame([(1,), (3,)], "cfus_id BIGINT")
+    got = {r["cfus_id"]: r["cfus_active"] for r in tenants.sync_support_users(users, add, deactivate).collect()}
+    assert got == {1: False, 2: True, 3: False}
