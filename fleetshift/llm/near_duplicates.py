@@ -8,13 +8,17 @@ agree in all bins of a band fall into one bucket.
 Within a bucket, only edges from the smallest member to the others are tested
 on full shingle sets, so a bucket of n documents costs n - 1 tests.  Members
 that turn out to belong to another component than their bucket's centre are
-then compared with the rest of the bucket, so that no link is lost; a sketch of
-128 bits rules out pairs that are far from similar before anything is emitted.
+then compared with the rest of the bucket, so that no link is lost.  Bitmaps of
+the sets and sketches of their bins rule out pairs that can't be similar before
+anything is emitted.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ from fleetshift.llm.components import connected_components
 BINS = 128
 BAND_ROWS = 5            # 25 bands: at similarity 0.8 one pair in 20,000 shares no bucket
 BANDS = BINS // BAND_ROWS
+OUTLINE = [f"outline_{k}" for k in range(16)]
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,8 +110,8 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
                                   "bits_a long, bits_b long, buckets array<long>")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
-    """The pairs ``u``, ``v`` whose full shingle sets are similar enough."""
+def shingle_sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """Full shingle set of each document whose ``doc_id`` is in ``keys``, once."""
     def work():
         def step(batch: pa.RecordBatch) -> list:
             sets = [shingle_hashes(t, words) for t in batch.column("text").to_pylist()]
@@ -115,10 +120,30 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int,
             return [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, values)]
         return step
 
+    return map_texts(texts.join(keys, "doc_id", "left_semi"), work,
+                     "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+
+
+def outlines(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """A bitmap of each set, with one bit for every shingle hash modulo its size."""
+    def work():
+        def step(batch: pa.RecordBatch) -> list:
+            bits = np.zeros((batch.num_rows, 64 * len(OUTLINE)), np.uint8)
+            for row, text in zip(bits, batch.column("text").to_pylist()):
+                row[(shingle_hashes(text, words) % np.uint64(bits.shape[1])).astype(np.int64)] = 1
+            packed = np.packbits(bits, axis=1).view("<i8")
+            return [batch.column("doc_id"), *(pa.array(np.ascontiguousarray(c)) for c in packed.T)]
+        return step
+
+    return map_texts(texts.join(keys, "doc_id", "left_semi"), work,
+                     "doc_id long, " + ", ".join(f"{c} long" for c in OUTLINE)).dropDuplicates(["doc_id"])
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """The pairs ``u``, ``v`` whose full shingle sets are similar enough."""
     pairs = stored(pairs, f"{folder}/pairs")
     needed = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    sets = map_texts(texts.join(needed, "doc_id", "left_semi"), work, "doc_id long, shingles array<long>")
-    sets = stored(sets.dropDuplicates(["doc_id"]), f"{folder}/sets")
+    sets = stored(shingle_sets(texts, needed, words), f"{folder}/sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")), "v")
             .join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u"))
     shared = F.size(F.array_intersect("a", "b"))
@@ -127,17 +152,21 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int,
 
 
 def could_be_similar(percent: int) -> F.Column:
-    """Whether sizes and sketches of two sets (``x``, ``y``) allow the similarity.
+    """Whether what is known of two sets (``x``, ``y``) allows the similarity.
 
-    The share of differing bits is half the distance of the sets.  The bound lies
-    six standard deviations off; small sets, whose bins repeat, aren't judged by it.
+    Every bit in which the outlines differ stands for a shingle that only one
+    set has, and similar sets have few of those.  Outlines of large sets are
+    full; for these, the share of differing sketch bits is half the distance of
+    the sets, and its bound lies six standard deviations off.
     """
-    differ = (1 - percent / 100) / 2
-    bound = math.ceil(BINS * differ + 6 * math.sqrt(BINS * differ * (1 - differ)))
-    bits = (F.bit_count(F.col("x.bits_a").bitwiseXOR(F.col("y.bits_a")))
-            + F.bit_count(F.col("x.bits_b").bitwiseXOR(F.col("y.bits_b"))))
-    least, most = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (100 * least >= percent * most) & ((least < 2 * BINS) | (bits <= bound))
+    def differing(columns: Sequence[str]) -> F.Column:
+        return reduce(add, (F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in columns))
+
+    sizes = F.col("x.n_shingles") + F.col("y.n_shingles")
+    apart = (1 - percent / 100) / 2
+    bound = math.ceil(BINS * apart + 6 * math.sqrt(BINS * apart * (1 - apart)))
+    return (((100 + percent) * differing(OUTLINE) <= (100 - percent) * sizes)
+            & ((F.least("x.n_shingles", "y.n_shingles") < 2 * BINS) | (differing(["bits_a", "bits_b"]) <= bound)))
 
 
 def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -177,9 +206,13 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, id_col: st
               .withColumn("of_centre", F.coalesce("of_centre", "centre")))
     strays = stored(placed.where("component <> of_centre").select("bucket", "node", "component"), f"{folder}/strays")
     if not strays.isEmpty():
+        around = stored(placed.join(strays.select("bucket").distinct(), "bucket", "left_semi")
+                        .select("bucket", "node", "component"), f"{folder}/around")
+        concerned = around.select(F.col("node").alias("doc_id")).distinct()
+        traits = stored(traits.join(outlines(texts, concerned, words).withColumnRenamed("doc_id", "node"), "node"),
+                        f"{folder}/traits")
         x = strays.join(traits, "node").alias("x")
-        y = (placed.join(strays.select("bucket").distinct(), "bucket", "left_semi")
-             .where("node <> centre").join(traits, "node").alias("y"))
+        y = around.join(traits.toDF(*traits.columns), "node").alias("y")
         others = (x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
                          & (F.col("x.component") != F.col("y.component")) & could_be_similar(percent))
                   .select(F.least("x.node", "y.node").alias("u"), F.greatest("x.node", "y.node").alias("v")).distinct())
