@@ -116,7 +116,8 @@ class ToxicityModel:
     def offending(self, text: str, threshold: float = 0.5) -> list[str]:
         """The sentences of a text whose own probability reaches ``threshold``."""
         features, starts, _ = self.sentences([text])
-        words, ends = text.split(), np.append(starts[1:], len(words))
+        words = text.split()
+        ends = np.append(starts[1:], len(words))
         toxic = self.evidence(features, starts) >= np.log(threshold / (1 - threshold))
         return [" ".join(words[a:b]) for a, b, bad in zip(starts, ends, toxic) if bad]
 
