@@ -122,7 +122,7 @@ class ToxicityModel:
         return [" ".join(words[a:b]) for a, b, bad in zip(starts, ends, toxic) if bad]
 
 
-def train_toxicity_model(labelled: DataFrame, texts: DataFrame, per_label: int = 4000,
+def train_toxicity_model(labelled: DataFrame, texts: DataFrame, per_label: int = 2000,
                          least_documents: int = 8) -> ToxicityModel:
     """Learn from at most ``per_label`` documents of either label.
 
