@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, distributed numbering, interval lookups."""
+"""Join helpers: distributed numbering, interval lookups, independent steps side by side."""
 
 from __future__ import annotations
 
@@ -7,53 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast after its size has been checked.
-BROADCAST_ROWS = 1_000_000
+from fleetshift import session
 
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
-# Largest side, in bytes of Catalyst's size estimate (compressed file bytes for
-# scans, so rows in memory can be several times larger), broadcast without counting.
-BROADCAST_BYTES = 32 << 20
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan: for file scans an upper bound from file sizes."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:  # an estimate is an optimisation; without one, count instead
-        return None
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is proven small, else leave it.
-
-    The plan's size estimate decides without running anything when it is
-    below ``max_bytes``.  Otherwise at most ``limit + 1`` rows are counted.
-    Beyond the limit the join falls back to a shuffle join that AQE can
-    still turn into a broadcast or split for skew at run time.
-    """
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
-
-def sequence_number(df: DataFrame, order: Sequence[str], out: str,
-                    limit: int = BROADCAST_ROWS) -> DataFrame:
+def sequence_number(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
     """Number the rows 1, 2, ... in ``order`` (a total order) without one-task windows.
 
-    Small inputs use a plain window.  Larger ones are range-partitioned on the
-    order, numbered inside each partition, and shifted by the row counts of the
-    earlier partitions; only one count per partition reaches the driver.
+    The rows are range-partitioned on the order, numbered inside each
+    partition, and shifted by the row counts of the earlier partitions; only
+    one count per partition reaches the driver.
     """
+    session.ensure_checkpoint_dir(df.sparkSession)
     order_cols = [F.col(c) for c in order]
-    if row_count_at_most(df, limit):
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order_cols)))
     ranged = (df.repartitionByRange(*order_cols)
               .withColumn("_seq_part", F.spark_partition_id())
               .checkpoint())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetshift.functions import parsing
-from fleetshift.functions.joins import exists_in_interval, small_side
+from fleetshift.functions.joins import exists_in_interval
 from fleetshift.functions.scans import block_bucket, carry_last, day_bucket
 from fleetshift.functions.text import utc_day, whole_seconds_between
 
@@ -31,7 +31,11 @@ NOTIFYING_KINDS = ("PORT_DOWN", "THREADS", "SHORTFALL", "ROUTER_DOWN", "PROXY_DO
 
 
 def distinct_probes(probes: DataFrame) -> DataFrame:
-    """Probes with redeliveries (same ``probe_id``) kept once."""
+    """Probes with redeliveries (same ``probe_id``) kept once.
+
+    Redeliveries are exact copies, so this comes after filters and parsing:
+    only the rows and columns that are needed get shuffled.
+    """
     return probes.dropDuplicates(["probe_id"])
 
 
@@ -46,9 +50,10 @@ def with_replica_status(probes: DataFrame) -> DataFrame:
 
 def parse_replica_status(probes: DataFrame) -> DataFrame:
     """One row per distinct probe with status text: the replica status fields."""
-    return (with_replica_status(distinct_probes(probes).where(F.col("status_text").isNotNull()))
-            .select("probe_id", "host", "ts", "master_host", "io_running", "sql_running",
-                    "lag_s", "log_file", "exec_pos", "parsed"))
+    return distinct_probes(
+        with_replica_status(probes.where(F.col("status_text").isNotNull()))
+        .select("probe_id", "host", "ts", "master_host", "io_running", "sql_running",
+                "lag_s", "log_file", "exec_pos", "parsed"))
 
 
 def replica_alerts(probes: DataFrame, lag_warning_s: int = LAG_WARNING_S,
@@ -60,8 +65,7 @@ def replica_alerts(probes: DataFrame, lag_warning_s: int = LAG_WARNING_S,
     thread not running: THREADS, WARNING, notify.  Lag above the warning
     threshold: LAG, WARNING, log only.  Otherwise OK, INFO.
     """
-    source = distinct_probes(probes) if deduplicate else probes
-    p = with_replica_status(source.where((F.col("port") == DB_PORT) & F.col("cluster").isNotNull()))
+    p = with_replica_status(probes.where((F.col("port") == DB_PORT) & F.col("cluster").isNotNull()))
     closed = ~F.col("port_open")
     threads_bad = (~F.col("io_running").eqNullSafe("Yes")) | (~F.col("sql_running").eqNullSafe("Yes"))
     kind = (F.when(closed, "PORT_DOWN")
@@ -73,19 +77,20 @@ def replica_alerts(probes: DataFrame, lag_warning_s: int = LAG_WARNING_S,
                     F.when(F.col("role") == "primary", "ERROR").otherwise("WARNING"))
              .when(F.col("kind").isin("THREADS", "LAG"), "WARNING")
              .otherwise("INFO"))
-    return (p.withColumn("kind", kind).where(F.col("kind").isNotNull())
-            .withColumn("level", level)
-            .withColumn("notify", F.col("kind").isin("PORT_DOWN", "THREADS"))
-            .select("probe_id", "ts", "region", "cluster", "host", "level", "kind", "notify", "lag_s"))
+    judged = (p.withColumn("kind", kind).where(F.col("kind").isNotNull())
+              .withColumn("level", level)
+              .withColumn("notify", F.col("kind").isin("PORT_DOWN", "THREADS"))
+              .select("probe_id", "ts", "region", "cluster", "host", "level", "kind", "notify", "lag_s"))
+    return distinct_probes(judged) if deduplicate else judged
 
 
 def replica_shortfall(probes: DataFrame, expected: int = EXPECTED_REPLICAS) -> DataFrame:
     """WARNING for an open database port whose host has some but too few replicas."""
-    return (distinct_probes(probes)
-            .where((F.col("port") == DB_PORT) & F.col("port_open")
-                   & (F.col("slave_hosts") >= 1) & (F.col("slave_hosts") < expected))
-            .select("probe_id", "ts", "region", "cluster", "host", "slave_hosts",
-                    F.lit("WARNING").alias("level"), F.lit(True).alias("notify")))
+    return distinct_probes(
+        probes.where((F.col("port") == DB_PORT) & F.col("port_open")
+                     & (F.col("slave_hosts") >= 1) & (F.col("slave_hosts") < expected))
+        .select("probe_id", "ts", "region", "cluster", "host", "slave_hosts",
+                F.lit("WARNING").alias("level"), F.lit(True).alias("notify")))
 
 
 def proxy_alerts(probes: DataFrame, slot_minutes: int = 30, check_router: bool = True,
@@ -99,7 +104,7 @@ def proxy_alerts(probes: DataFrame, slot_minutes: int = 30, check_router: bool =
     """
     slot = F.timestamp_seconds(
         F.floor(F.unix_seconds("ts") / (slot_minutes * 60)) * (slot_minutes * 60))
-    p = distinct_probes(probes).where(F.col("role") == "proxy").withColumn("slot_start", slot)
+    p = probes.where(F.col("role") == "proxy").withColumn("slot_start", slot)
     runs = p.groupBy("host", "slot_start").agg(
         F.first("region").alias("region"),
         F.bool_or((F.col("port") == DB_PORT) & ~F.col("port_open")).alias("router_down"),
@@ -119,7 +124,7 @@ def proxy_alerts(probes: DataFrame, slot_minutes: int = 30, check_router: bool =
 
 def health_alerts(probes: DataFrame) -> DataFrame:
     """Every alert of one monitor pass, in one shape: database, shortfall and proxy."""
-    p = distinct_probes(probes)
+    p = probes
     shape = ["host", "ts", "region", "level", "kind", "notify"]
     db = replica_alerts(p).select(*shape)
     short = (replica_shortfall(p).withColumn("kind", F.lit("SHORTFALL")).select(*shape))
@@ -149,9 +154,8 @@ def route_alerts(alerts: DataFrame, channels: Sequence[tuple[str, bool]]) -> Dat
 
 def discover_topology(probes: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each cluster's acting primary and a replica from the latest probes before ``as_of``."""
-    p = (distinct_probes(probes)
-         .where((F.col("port") == DB_PORT) & F.col("cluster").isNotNull()
-                & (F.col("ts") < F.lit(as_of))))
+    p = probes.where((F.col("port") == DB_PORT) & F.col("cluster").isNotNull()
+                     & (F.col("ts") < F.lit(as_of)))
     latest = p.groupBy("region", "cluster", "host").agg(
         F.max_by(F.struct("port_open", "slave_hosts", "role"),
                  F.struct("ts", "probe_id")).alias("last"),
@@ -174,14 +178,12 @@ def lag_hysteresis(probes: DataFrame, relax_s: int = LAG_RELAX_S,
     a signal; any other probe holds the mode.  Each host starts in mode 1.
     The running mode is a last-non-NULL scan over (ts, probe_id).
     """
-    p = with_replica_status(distinct_probes(probes)
-                            .where((F.col("role") == "replica") & (F.col("port") == DB_PORT)))
+    p = with_replica_status(probes.where((F.col("role") == "replica") & (F.col("port") == DB_PORT)))
     healthy = (F.col("port_open") & F.col("io_running").eqNullSafe("Yes")
                & F.col("sql_running").eqNullSafe("Yes") & F.col("lag_s").isNotNull())
     signal = (F.when(healthy & (F.col("lag_s") >= relax_s), F.lit(2))
               .when(healthy & (F.col("lag_s") <= restore_s), F.lit(1)))
-    base = p.select("host", "probe_id", "ts", "lag_s", "port_open", "io_running",
-                    "sql_running").withColumn("_signal", signal)
+    base = distinct_probes(p.select("host", "probe_id", "ts", "lag_s", signal.alias("_signal")))
     scanned = carry_last(base, ["host"], ["ts", "probe_id"], F.col("_signal"), "_mode",
                          day_bucket("ts"), before_out="_before")
     return (scanned
@@ -193,7 +195,7 @@ def lag_hysteresis(probes: DataFrame, relax_s: int = LAG_RELAX_S,
 
 def outage_episodes(probes: DataFrame) -> DataFrame:
     """Maximal runs of closed probes per host and port, with the probe that ended each."""
-    p = distinct_probes(probes).select("host", "port", "ts", "probe_id", "port_open")
+    p = distinct_probes(probes.select("host", "port", "ts", "probe_id", "port_open"))
     open_at = F.when(F.col("port_open"), F.struct("ts", "probe_id"))
     keys = ["host", "port"]
     scanned = carry_last(p, keys, ["ts", "probe_id"], open_at, "_opened_before",
@@ -211,7 +213,7 @@ def outage_episodes(probes: DataFrame) -> DataFrame:
 
 def host_availability(probes: DataFrame) -> DataFrame:
     """Share of probes per host, port and UTC day that found the port open."""
-    return (distinct_probes(probes)
+    return (distinct_probes(probes.select("probe_id", "host", "port", "ts", "port_open"))
             .groupBy("host", "port", utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("probes"),
                  F.count(F.when(F.col("port_open"), 1)).alias("open_probes"))
@@ -221,7 +223,7 @@ def host_availability(probes: DataFrame) -> DataFrame:
 def probe_lateness(probes: DataFrame, late_after_s: int = 1800) -> DataFrame:
     """How late probes reach the collector, per region and UTC day of the probe."""
     delay = whole_seconds_between("ts", "collected_at")
-    return (distinct_probes(probes).withColumn("_delay", delay)
+    return (distinct_probes(probes.select("probe_id", "region", "ts", delay.alias("_delay")))
             .groupBy("region", utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("probes"),
                  F.count(F.when(F.col("_delay") > late_after_s, 1)).alias("late_probes"),
@@ -235,7 +237,8 @@ def lag_quantiles(probes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     huge number of probes costs no more memory than a small one; its rank
     error is at most ``1 / accuracy`` of the group size.
     """
-    p = with_replica_status(distinct_probes(probes)).where(F.col("lag_s").isNotNull())
+    p = distinct_probes(with_replica_status(probes.where(F.col("status_text").isNotNull()))
+                        .where(F.col("lag_s").isNotNull()).select("probe_id", "host", "ts", "lag_s"))
     q = F.percentile_approx("lag_s", [0.5, 0.95, 0.99], accuracy)
     return (p.groupBy("host", utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -245,7 +248,7 @@ def lag_quantiles(probes: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def replication_links(probes: DataFrame) -> DataFrame:
     """Each database host's replication source from its latest port-3306 probe."""
-    p = with_replica_status(distinct_probes(probes).where(F.col("port") == DB_PORT))
+    p = with_replica_status(probes.where(F.col("port") == DB_PORT))
     return p.groupBy("host").agg(
         F.max_by("master_host", F.struct("ts", "probe_id")).alias("source"))
 
@@ -418,12 +421,12 @@ def failover_decisions(events: DataFrame, pairs: DataFrame, probes: DataFrame,
     """
     down = (events.where(F.col("event") == "master_down")
             .select("line_id", "event_at", F.col("initiator_host").alias("failed_host")))
-    pair = small_side(pairs.select(F.col("host").alias("failed_host"), "first_host", "second_host"))
+    pair = pairs.select(F.col("host").alias("failed_host"), "first_host", "second_host")
     decided = (down.join(pair, "failed_host", "left")
                .withColumn("promote_host",
                            F.when(F.col("failed_host") == F.col("first_host"), F.col("second_host"))
                            .otherwise(F.col("first_host"))))
-    answered = distinct_probes(probes).where((F.col("port") == DB_PORT) & F.col("port_open"))
+    answered = probes.where((F.col("port") == DB_PORT) & F.col("port_open"))
     grace = F.make_interval(secs=F.lit(grace_s))
     checked = exists_in_interval(decided, answered, "line_id", "failed_host", "host",
                                  F.col("event_at"), F.col("event_at") + grace, "ts",

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetshift.functions.joins import sequence_number, small_side
+from fleetshift.functions.joins import sequence_number
 from fleetshift.functions.scans import carry_last
 from fleetshift.functions.text import name_key
 
@@ -80,7 +80,7 @@ def tenant_key_columns(catalog: DataFrame, overrides: dict[str, str] | None = No
 def accounts_with_ids(directory: DataFrame, accounts: DataFrame) -> DataFrame:
     """Directory rows whose id is an account of the same region."""
     ids = accounts.select("region", F.col("cfac_id").alias("partition_id")).distinct()
-    return directory.join(small_side(ids), ["region", "partition_id"], "left_semi")
+    return directory.join(ids, ["region", "partition_id"], "left_semi")
 
 
 def resolve_tenants(requests: DataFrame, directory: DataFrame, accounts: DataFrame,
@@ -99,7 +99,7 @@ def resolve_tenants(requests: DataFrame, directory: DataFrame, accounts: DataFra
                   .select("region", F.col("partition_id").alias("cfac_id"), "account_name",
                           name_key("account_name").alias("_key"))
                   .join(guid, ["region", "cfac_id"], "left"))
-    per = (asked.join(small_side(candidates), ["region", "_key"], "left")
+    per = (asked.join(candidates, ["region", "_key"], "left")
            .groupBy("region", "requested_name")
            .agg(F.count("cfac_id").alias("_n"),
                 F.min(F.struct("cfac_id", "cfac_guid", "account_name")).alias("_c")))
@@ -137,7 +137,7 @@ def extract_tenant(df: DataFrame, tenant_col: str, region: str, ids: Sequence[in
 def extract_tenants(df: DataFrame, tenant_col: str, tenants: DataFrame) -> DataFrame:
     """Rows of many tenants, given as (region, tenant_id) rows: a semi join."""
     keys = tenants.select("region", F.col("tenant_id").alias(tenant_col)).distinct()
-    return df.join(small_side(keys), ["region", tenant_col], "left_semi")
+    return df.join(keys, ["region", tenant_col], "left_semi")
 
 
 def remap_tenant_id(df: DataFrame, mapping: DataFrame, tenant_col: str) -> DataFrame:
@@ -149,7 +149,7 @@ def remap_tenant_id(df: DataFrame, mapping: DataFrame, tenant_col: str) -> DataF
     m = (mapping.groupBy("region", "old_id").agg(F.min("new_id").alias("_new"))
          .withColumnRenamed("old_id", "_old"))
     cols = df.columns
-    joined = df.join(small_side(m),
+    joined = df.join(m,
                      (df["region"] == m["region"]) & (df[tenant_col] == m["_old"]), "left")
     return joined.select(*[
         F.coalesce(F.col("_new"), df[c]).cast(df.schema[c].dataType).alias(c) if c == tenant_col
@@ -206,7 +206,7 @@ def update_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     u = (latest_per_key(updates.select(*keys, *assignments), keys, keys)
          .select(*keys, *[F.col(c).alias("_set_" + c) for c in assignments])
          .withColumn("_matched", F.lit(True)))
-    joined = target.join(small_side(u), keys, "left")
+    joined = target.join(u, keys, "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     return joined.select(*[
         F.when(matched, F.col("_set_" + c)).otherwise(F.col(c))
@@ -222,7 +222,7 @@ def tombstone_tenants(settings: DataFrame, ids: DataFrame, id_col: str = "cfas_c
     """
     marked = ids.select("region", F.col("tenant_id").alias(id_col)).distinct() \
         .withColumn("_hit", F.lit(True))
-    joined = settings.join(small_side(marked), ["region", id_col], "left")
+    joined = settings.join(marked, ["region", id_col], "left")
     new_id = F.when(F.col("_hit"), F.col(id_col).cast("bigint") * F.lit(factor)) \
         .otherwise(F.col(id_col).cast("bigint"))
     return joined.select(*[new_id.alias(c) if c == id_col else F.col(c) for c in settings.columns])
@@ -253,7 +253,7 @@ def allocate_tenant_ids(requests: DataFrame, directory: DataFrame, accounts: Dat
         F.min("partition_id").alias("_reuse"))
     highest = highest_id(directory, accounts, destination)
     r = (requests.withColumn("_key", name_key("account_name"))
-         .join(small_side(reuse), "_key", "left"))
+         .join(reuse, "_key", "left"))
     fresh = sequence_number(r.where(F.col("_reuse").isNull()), ["_key", "source_id"], "_rank")
     new_ids = fresh.select("source_id", (F.lit(highest) + F.col("_rank")).alias("_new"))
     return (r.join(new_ids, "source_id", "left")
@@ -323,9 +323,9 @@ def preflight_transfers(requests: DataFrame, directory: DataFrame, accounts: Dat
                .withColumn("_on_dest", F.lit(True)))
     blocks = diff_catalogs(catalog).select("source_region", "destination_region", "blocks")
     r = (requests.withColumn("_key", name_key("account_name"))
-         .join(small_side(known), "destination_region", "left")
-         .join(small_side(on_source), ["source_region", "_key"], "left")
-         .join(small_side(on_dest), ["destination_region", "_key"], "left")
+         .join(known, "destination_region", "left")
+         .join(on_source, ["source_region", "_key"], "left")
+         .join(on_dest, ["destination_region", "_key"], "left")
          .join(F.broadcast(blocks), ["source_region", "destination_region"], "left"))
     rewrite = F.col("rewrite")
     verdict = (F.when(F.col("source_region") == F.col("destination_region"), "SAME_REGION")
@@ -388,7 +388,7 @@ def assign_range_partitions(df: DataFrame, id_col: str, bounds: DataFrame) -> Da
     """
     ids = df.select("region", F.col(id_col).alias("id")).distinct()
     labels = range_labels(ids, bounds).withColumnRenamed("id", id_col)
-    return df.join(small_side(labels), ["region", id_col], "left")
+    return df.join(labels, ["region", id_col], "left")
 
 
 def partition_ranges(bounds: DataFrame) -> DataFrame:
@@ -425,7 +425,7 @@ def relabelled_rows(df: DataFrame, id_col: str, old_bounds: DataFrame, new_bound
     old = range_labels(ids, old_bounds).withColumnRenamed("partition_name", "old_partition")
     new = range_labels(ids, new_bounds)
     moved = old.join(new, ["region", "id"]).where(F.col("old_partition") != F.col("partition_name"))
-    return df.join(small_side(moved.withColumnRenamed("id", id_col)), ["region", id_col])
+    return df.join(moved.withColumnRenamed("id", id_col), ["region", id_col])
 
 
 def drop_range_partition(df: DataFrame, id_col: str, bounds: DataFrame, region: str,
@@ -452,7 +452,7 @@ def name_pairs(directory: DataFrame, left_region: str, right_regions: Sequence[s
     right = directory.where(F.col("region").isin(*right_regions)).select(
         F.col("region").alias("right_region"), F.col("account_name").alias("right_name"),
         F.col("partition_id").alias("right_id"), name_key("account_name").alias("name_key"))
-    return left.join(small_side(right), "name_key")
+    return left.join(right, "name_key")
 
 
 # ------------------------------------------------------------ provisioning
@@ -471,7 +471,7 @@ def provision_imports(requests: DataFrame, directory: DataFrame, region: str,
     d = (directory.where(F.col("region") == region)
          .groupBy(name_key("account_name").alias("_key"))
          .agg(F.count(F.lit(1)).alias("_n"), F.min("partition_id").alias("_id")))
-    r = requests.withColumn("_key", name_key("account_name")).join(small_side(d), "_key", "left")
+    r = requests.withColumn("_key", name_key("account_name")).join(d, "_key", "left")
     ok = ((F.col("_n") == 1) & F.col("import_dir").isNotNull() & (F.col("import_dir") != "")
           & (F.col("_id") > 0))
     ok = F.coalesce(ok, F.lit(False))
@@ -494,7 +494,7 @@ def sync_support_users(users: DataFrame, add: DataFrame, deactivate: DataFrame,
     """
     upserted = replace_rows(users, add.select(*users.columns), [key])
     off = deactivate.select(key).distinct().withColumn("_off", F.lit(True))
-    joined = upserted.join(small_side(off), key, "left")
+    joined = upserted.join(off, key, "left")
     return joined.select(*[
         F.when(F.col("_off"), F.lit(False)).otherwise(F.col(c)).alias(c) if c == "cfus_active"
         else F.col(c) for c in users.columns])

@@ -34,7 +34,8 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_lines")
 
 
-def ingest_host_probes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ingest_host_probes(spark: SparkSession, root: str, valid_from: dt.datetime, valid_until: dt.datetime,
+                       out: str | None = None) -> DataFrame:
     """Validate collected probes, quarantine bad rows and write clean ones by day.
 
     Rows already in the clean table (same probe_id) are not added again, so
@@ -42,7 +43,7 @@ def ingest_host_probes(spark: SparkSession, root: str, out: str | None = None) -
     """
     from fleetshift.streaming.jobs import ingest_batch, read_probe_table
     out = out or session.work_path(spark, "ingest_host_probes")
-    ingest_batch(_probes(spark, root), out)
+    ingest_batch(_probes(spark, root), out, valid_from, valid_until)
     return read_probe_table(spark, out)
 
 
@@ -168,31 +169,20 @@ def archive_logs(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                  retention_days: int = 16, out: str | None = None) -> DataFrame:
     """Weekly monitor-log archives (Monday 00:00 UTC) and which have expired.
 
-    Each week's lines go to their own archive partition; partitions this run
-    wrote for expired weeks are removed again, leaving only live archives.
+    Live archives are written by week and host, in place of all earlier ones,
+    so a host's expired week is gone however long other hosts keep theirs.
     """
     out = out or session.work_path(spark, "archive_logs")
     weeks = health.archive_weeks(_lines(spark, root))
-    (weeks.select("host", "week_start", "line_id", "line_no", "line_at", "line")
-     .write.mode("overwrite").partitionBy("week_start").parquet(f"{out}/archive"))
     summary = health.archive_summary(weeks, as_of, retention_days).cache()
-    # A week's partition goes only when every host's archive of it has expired.
-    expired_weeks = [r["week_start"] for r in summary.groupBy("week_start")
-                     .agg(F.bool_and("expired").alias("all_expired"))
-                     .where("all_expired").collect()]
-    _remove_partitions(spark, f"{out}/archive", "week_start", expired_weeks)
+    live = summary.where("not expired").select("host", "week_start")
+    (weeks.join(live, ["host", "week_start"], "left_semi")
+     .select("host", "week_start", "line_id", "line_no", "line_at", "line")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("week_start", "host").parquet(f"{out}/archive"))
     return summary
 
 
-def _remove_partitions(spark: SparkSession, table: str, col: str, values) -> None:
-    """Delete partition folders of a table this run wrote."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for v in values:
-        path = jvm.org.apache.hadoop.fs.Path(f"{table}/{col}={v}")
-        path.getFileSystem(conf).delete(path, True)
-
-
 def recovery_report(spark: SparkSession, root: str) -> DataFrame:
     """Where replication stopped and whether a restart there could succeed."""
     return health.recovery_report(_lines(spark, root), _probes(spark, root))

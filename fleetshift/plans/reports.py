@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetshift import session
-from fleetshift.functions.joins import small_side
 from fleetshift.functions.text import email_key, name_key
 from fleetshift.operators import tenants
 from fleetshift.sources.tables import TENANT_COLUMNS, Tables
@@ -87,7 +86,7 @@ def orphan_tenant_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose tenant has no account in their region, per dataset and id."""
     t = _tables(spark, root)
     accounts = t["tenant_accounts"].select("region", F.col("cfac_id").alias("tenant_id")).distinct()
-    acc = small_side(accounts)
+    acc = accounts
     parts = []
     for ds, col in ORPHAN_DATASETS.items():
         per = (t[ds].groupBy("region", F.col(col).alias("tenant_id"))
@@ -98,7 +97,7 @@ def orphan_tenant_rows(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(p)
     tomb = accounts.select("region", (F.col("tenant_id") * tenants.TOMBSTONE_FACTOR)
                            .alias("tenant_id")).withColumn("tombstone", F.lit(True))
-    return (out.join(small_side(tomb), ["region", "tenant_id"], "left")
+    return (out.join(tomb, ["region", "tenant_id"], "left")
             .select("dataset", "region", "tenant_id", "rows",
                     (F.coalesce("tombstone", F.lit(False)) & (F.col("tenant_id") > 0))
                     .alias("tombstone")))
@@ -180,7 +179,7 @@ def compare_tenant_copies(spark: SparkSession, root: str, source: str = "US",
     """Row counts per dataset of tenants named in two regions, side by side."""
     t = _tables(spark, root)
     pairs = tenants.name_pairs(t["tenant_directory"], source, targets)
-    counts = small_side(tenant_rows(t))
+    counts = tenant_rows(t)
     src = counts.select("dataset", F.col("region").alias("_sr"), F.col("tenant_id").alias("source_id"),
                         F.col("rows").alias("_srows"))
     dst = counts.select("dataset", F.col("region").alias("target_region"),
@@ -208,7 +207,7 @@ def stale_instance_urls(spark: SparkSession, root: str, key: str = "instance.url
     t = _tables(spark, root)
     instance = (t["server_settings"].where(F.col("cfss_key") == key)
                 .groupBy("region").agg(F.min("cfss_value").alias("region_url")))
-    settings = t["account_settings"].join(small_side(instance), "region", "left")
+    settings = t["account_settings"].join(instance, "region", "left")
     stale = F.col("cfas_instance_url").isNull() | ~F.col("cfas_instance_url").eqNullSafe(F.col("region_url"))
     return (settings.where(stale)
             .select("region", "cfas_cfac_id", "cfas_instance_url", "region_url",

@@ -18,9 +18,10 @@ from fleetshift import session
 from fleetshift.functions.joins import in_parallel
 from fleetshift.functions.text import name_key
 from fleetshift.operators import masking, tenants
+from fleetshift.plans.staging import MASKED_EMAIL, MASKED_PASSWORD
 from fleetshift.sources import bundle
 from fleetshift.sources.store import VersionedStore
-from fleetshift.sources.tables import ROW_KEYS, TENANT_COLUMNS, Tables
+from fleetshift.sources.tables import ROW_KEYS, SCHEMAS, TENANT_COLUMNS, Tables
 
 NOW = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
 TRANSFER_SUMMARY = "dataset STRING, source_rows BIGINT, destination_rows BIGINT, new_cfac_id BIGINT"
@@ -77,7 +78,7 @@ class TransferPlan:
         return all(ok for _, ok, _ in self.checks)
 
 
-def plan_transfer(t: Tables, account_name: str, source: str, destination: str,
+def plan_transfer(t: Tables | VersionedStore, account_name: str, source: str, destination: str,
                   rewrite: bool) -> TransferPlan:
     """Run every check of a transfer; nothing is written."""
     directory, accounts, catalog = t["tenant_directory"], t["tenant_accounts"], t["table_catalog"]
@@ -118,15 +119,19 @@ def transfer_tenant(spark: SparkSession, root: str, account_name: str, source: s
 
     Refused transfers return no rows and write nothing.  Every destination
     dataset is replaced by key within the destination region; the source
-    settings row is tombstoned (id x 1,000,000); both regions get an audit
-    message; all new versions are published together at the end.
+    settings row is tombstoned (id x 1,000,000); the destination's directory
+    gets the tenant's name.  All new versions are published together, and only
+    then do both regions get an audit message.  With ``sanitize``, emails,
+    passwords and integrations are masked before any row is written.
+
+    Moves that share a ``work`` folder see each other's published results.
     """
-    t = _tables(spark, root)
+    session.prepare(spark)
+    work = work or session.work_path(spark, "transfer_tenant")
+    t = store = VersionedStore(spark, root, f"{work}/store")
     plan = plan_transfer(t, account_name, source, destination, rewrite)
     if not plan.passed:
         return spark.createDataFrame([], TRANSFER_SUMMARY)
-    work = work or session.work_path(spark, "transfer_tenant")
-    store = VersionedStore(spark, root, f"{work}/store")
     url = (t["server_settings"].where((F.col("region") == destination)
                                       & (F.col("cfss_key") == "instance.url"))
            .select("cfss_value").limit(1).collect())
@@ -143,7 +148,10 @@ def transfer_tenant(spark: SparkSession, root: str, account_name: str, source: s
         if ds == "account_settings" and url and url[0][0] is not None:
             moved = moved.withColumn("cfas_instance_url", F.lit(url[0][0]))
         if sanitize and ds == "tenant_users":
-            moved = masking.suffix_emails(moved, "cfus_email", F.lit(True))
+            moved = masking.mask_constant(
+                moved, {"cfus_email": MASKED_EMAIL, "cfus_password": MASKED_PASSWORD}, F.lit(True))
+        if sanitize and ds == "account_settings":
+            moved = masking.set_constant(moved, "cfas_integration_type", "NONE", F.lit(True))
         source_rows = rows.count()
         # Only the destination region's rows of the dataset are rewritten.
         result = tenants.replace_rows(store.read_region(ds, destination), moved, ["region", *ROW_KEYS[ds]])
@@ -158,12 +166,16 @@ def transfer_tenant(spark: SparkSession, root: str, account_name: str, source: s
     results = in_parallel(move, moved_datasets(t["table_catalog"], source))
     staged = {k: v for part, _ in results for k, v in part.items()}
     summary = [row for _, row in results]
+    if not rewrite:
+        named = spark.createDataFrame([(account_name, destination, plan.new_id, None)], SCHEMAS["tenant_directory"])
+        staged["tenant_directory", destination] = store.stage_region(
+            "tenant_directory", destination, store.read_region("tenant_directory", destination).unionByName(named))
+    store.publish({}, staged)
     audit = tenants.audit_messages(spark.createDataFrame(
         [(account_name, source, destination, plan.source_id, plan.new_id)],
         "account_name STRING, source_region STRING, destination_region STRING, "
         "old_cfac_id BIGINT, new_cfac_id BIGINT"), now)
     audit.write.mode("append").parquet(f"{work}/log_messages")
-    store.publish({}, staged)
     return spark.createDataFrame(summary, TRANSFER_SUMMARY)
 
 

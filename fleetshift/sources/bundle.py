@@ -2,10 +2,10 @@
 
 Layout of a bundle folder::
 
-    _START                       written before any data
+    _START                       written before any data, holds the export's id
     <schema_name>.<table_name>/  one Parquet dataset per table (data only)
     _manifest/                   (schema_name, table_name, dataset, rows)
-    _END                         written last; a bundle without it is incomplete
+    _END                         written last, with the same id; else the bundle is incomplete
 
 Row counts come from ``DataFrame.observe`` during the write, so exporting a
 dataset reads it once.
@@ -13,6 +13,7 @@ dataset reads it once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -45,7 +46,8 @@ def export_bundle(spark: SparkSession, tables: list[BundleTable], path: str,
     reader can tell a finished bundle from one still being written.
     """
     path = path.rstrip("/")
-    fs.write_text(spark, f"{path}/_START", "")
+    export_id = uuid.uuid4().hex
+    fs.write_text(spark, f"{path}/_START", export_id)
 
     def export(t: BundleTable):
         obs = Observation(f"export_{t.dataset}_{id(t)}")
@@ -57,7 +59,7 @@ def export_bundle(spark: SparkSession, tables: list[BundleTable], path: str,
     manifest = in_parallel(export, tables)
     spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1) \
         .write.mode("overwrite").parquet(f"{path}/_manifest")
-    fs.write_text(spark, f"{path}/_END", "")
+    fs.write_text(spark, f"{path}/_END", export_id)
     return spark.read.parquet(f"{path}/_manifest")
 
 
@@ -70,6 +72,13 @@ def bundle_datasets(spark: SparkSession, path: str) -> dict[str, str]:
     return {name: f"{path.rstrip('/')}/{name}" for name in fs.list_dirs(spark, path)}
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the export that began last has also ended."""
+    markers = [f"{path.rstrip('/')}/{name}" for name in ("_START", "_END")]
+    return (all(fs.exists(spark, m) for m in markers)
+            and fs.read_text(spark, markers[0]) == fs.read_text(spark, markers[1]))
+
+
 def validate_bundle(spark: SparkSession, path: str, file_to_dataset: Mapping[str, str]) -> DataFrame:
     """Check every dataset of a bundle against its manifest.
 
@@ -78,14 +87,15 @@ def validate_bundle(spark: SparkSession, path: str, file_to_dataset: Mapping[str
     COUNT_MISMATCH or OK.  ``valid`` is true on every row only when all are OK
     and the end marker exists.
     """
-    present = bundle_datasets(spark, path)
+    present = {name: folder for name, folder in bundle_datasets(spark, path).items()
+               if any(f.endswith(".parquet") for f in fs.list_files(spark, folder))}
     found = in_parallel(lambda item: (file_to_dataset.get(item[0], item[0]), spark.read.parquet(item[1]).count()),
                         present.items())
     found_df = spark.createDataFrame(found, "dataset STRING, found_rows BIGINT")
     manifest = (read_manifest(spark, path).select("dataset", F.col("rows").alias("manifest_rows"))
                 if fs.exists(spark, f"{path.rstrip('/')}/_manifest")
                 else spark.createDataFrame([], "dataset STRING, manifest_rows BIGINT"))
-    complete = fs.exists(spark, f"{path.rstrip('/')}/_END")
+    complete = is_complete(spark, path)
     status = (F.when(F.col("found_rows").isNull(), "MISSING")
               .when(F.col("manifest_rows").isNull(), "UNLISTED")
               .when(F.col("found_rows") != F.col("manifest_rows"), "COUNT_MISMATCH")

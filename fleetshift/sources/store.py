@@ -63,6 +63,8 @@ class VersionedStore:
             out = out.unionByName(self.spark.read.parquet(region_path), allowMissingColumns=True)
         return out
 
+    __getitem__ = read  # a store can stand in for a folder of tables
+
     def read_region(self, name: str, region: str) -> DataFrame:
         """One region's rows of a dataset (a pushed-down filter on the base)."""
         path = self.slices.get(name, {}).get(region)

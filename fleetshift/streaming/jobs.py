@@ -30,9 +30,6 @@ from fleetshift.sources import fs
 from fleetshift.sources.tables import SCHEMAS, schema_of
 from fleetshift.streaming.sinks import BucketedTable, append_new
 
-FLEET_FROM = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
-FLEET_UNTIL = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
-LATENESS = "5 days"
 LATENESS_S = 5 * 86_400
 
 
@@ -57,9 +54,11 @@ def _paths(spark: SparkSession, out: str | None, job: str) -> tuple[str, str]:
 
 # ---------------------------------------------------------------- probe ingest
 
-def probe_problems(probes: DataFrame, valid_from: dt.datetime = FLEET_FROM,
-                   valid_until: dt.datetime = FLEET_UNTIL) -> DataFrame:
-    """Add ``reason``: why a probe row is invalid, or NULL when it is valid."""
+def probe_problems(probes: DataFrame, valid_from: dt.datetime, valid_until: dt.datetime) -> DataFrame:
+    """Add ``reason``: why a probe row is invalid, or NULL when it is valid.
+
+    A probe's time must lie from ``valid_from`` up to but not at ``valid_until``.
+    """
     role = F.col("role")
     reason = (F.when(~F.col("port").isin(health.DB_PORT, health.PROXY_PORT), "BAD_PORT")
               .when(~role.isin("primary", "replica", "proxy"), "BAD_ROLE")
@@ -69,9 +68,9 @@ def probe_problems(probes: DataFrame, valid_from: dt.datetime = FLEET_FROM,
     return probes.withColumn("reason", reason)
 
 
-def ingest_batch(batch: DataFrame, out: str) -> None:
+def ingest_batch(batch: DataFrame, out: str, valid_from: dt.datetime, valid_until: dt.datetime) -> None:
     """Validate one batch of probes and append it once: clean by day, bad to quarantine."""
-    checked = probe_problems(batch.dropDuplicates(["probe_id"])).cache()
+    checked = probe_problems(batch.dropDuplicates(["probe_id"]), valid_from, valid_until).cache()
     clean = checked.where(F.col("reason").isNull()).drop("reason").withColumn("probe_day", utc_day("ts"))
     append_new(clean, f"{out}/probes", ["probe_id"], partition_by=["probe_day"])
     append_new(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine", ["probe_id"])
@@ -83,10 +82,12 @@ def read_probe_table(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out}/probes").select(*schema.names)
 
 
-def ingest_probes_stream(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
+def ingest_probes_stream(spark: SparkSession, landing: str, valid_from: dt.datetime,
+                         valid_until: dt.datetime, out: str | None = None) -> DataFrame:
     """Validate probes as they land; append clean rows by day, quarantine the rest."""
     out, ckpt = _paths(spark, out, "ingest_probes_stream")
-    run_batches(read_stream(spark, landing, "host_probes"), lambda df, _: ingest_batch(df, out), ckpt)
+    run_batches(read_stream(spark, landing, "host_probes"),
+                lambda df, _: ingest_batch(df, out, valid_from, valid_until), ckpt)
     return read_probe_table(spark, out)
 
 
@@ -106,34 +107,33 @@ def replica_alerts_stream(spark: SparkSession, landing: str, out: str | None = N
 ALERT_COUNTS = "region STRING, window_start TIMESTAMP, level STRING, alerts BIGINT, notifying BIGINT"
 
 
-def alert_counts_stream(spark: SparkSession, landing: str, out: str | None = None,
-                        lateness: str = "6 days") -> DataFrame:
+def alert_counts_stream(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
     """Alerts per region, level and UTC hour, kept current as probes land.
 
-    A streaming aggregation keyed by the hour window keeps the counts in the
-    state store (bounded by the watermark); every batch upserts the windows it
-    changed into a bucketed table, so the table always holds final counts for
-    everything read so far.
+    Alerts are stored once each, by day.  A batch counts the hours it touches
+    again from the stored alerts of those days, so a probe counts however late
+    it arrives.
     """
     out, ckpt = _paths(spark, out, "alert_counts_stream")
-    table = BucketedTable(spark, f"{out}/counts", StructType.fromDDL(ALERT_COUNTS),
-                          ["region", "window_start", "level"], 16)
-    probes = (read_stream(spark, landing, "host_probes").withWatermark("ts", lateness)
-              .dropDuplicatesWithinWatermark(["probe_id"]))
-    counts = (health.replica_alerts(probes, deduplicate=False)
-              .groupBy("region", F.window("ts", "1 hour").alias("w"), "level")
-              .agg(F.count(F.lit(1)).alias("alerts"), F.count(F.when(F.col("notify"), 1)).alias("notifying"))
-              .select("region", F.col("w.start").alias("window_start"), "level", "alerts", "notifying"))
+    keys = ["region", "window_start", "level"]
+    table = BucketedTable(spark, f"{out}/counts", StructType.fromDDL(ALERT_COUNTS), keys, 16)
+    alerts_at = f"{out}/alerts"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.cache()
-        if df.limit(1).count():
-            table.replace_keys(batch_id, df, df)
-        df.unpersist()
+        alerts = (health.replica_alerts(df)
+                  .select("probe_id", "region", F.date_trunc("hour", "ts").alias("window_start"), "level",
+                          "notify", utc_day("ts").alias("day")).cache())
+        days = [r["day"] for r in alerts.select("day").distinct().collect()]
+        if days:
+            append_new(alerts, alerts_at, ["probe_id"], partition_by=["day"])
+            touched = alerts.select(*keys).distinct()
+            counts = (spark.read.schema(alerts.schema).parquet(alerts_at).where(F.col("day").isin(days))
+                      .join(touched, keys, "left_semi").groupBy(*keys)
+                      .agg(F.count(F.lit(1)).alias("alerts"), F.count(F.when(F.col("notify"), 1)).alias("notifying")))
+            table.replace_keys(batch_id, counts, touched)
+        alerts.unpersist()
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(batch)
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_batches(read_stream(spark, landing, "host_probes"), batch, ckpt)
     return table.read()
 
 
@@ -346,13 +346,14 @@ OUTBOX = "channel STRING, host STRING, ts TIMESTAMP, kind STRING, level STRING,
 
 
 def route_alerts_stream(spark: SparkSession, landing: str, channels, out: str | None = None,
-                        lateness_s: int = LATENESS_S) -> DataFrame:
+                        lateness_s: int = LATENESS_S, end_of_input: bool = False) -> DataFrame:
     """Notifications appended to the outbox exactly once as probes land.
 
     Database and shortfall alerts depend on one probe and go out with its
     batch.  A proxy run depends on both of its ports, so it goes out once
-    both probes are in, or once no probe of its slot can still arrive; at
-    the end of the input every remaining run goes out.
+    both probes are in, or once no probe of its slot can still arrive.  The
+    runs that still wait go out only when the caller says with
+    ``end_of_input`` that nothing more will land.
     """
     out, ckpt = _paths(spark, out, "route_alerts_stream")
     outbox, proxies, sent = f"{out}/outbox", f"{out}/proxy_probes", f"{out}/proxy_runs_sent"
@@ -388,7 +389,7 @@ def route_alerts_stream(spark: SparkSession, landing: str, channels, out: str |
         p.unpersist()
 
     run_batches(read_stream(spark, landing, "host_probes"), batch, ckpt)
-    if fs.exists(spark, proxies):
+    if end_of_input and fs.exists(spark, proxies):
         flush_proxies(None)
     return spark.read.schema(OUTBOX).parquet(outbox)
 
@@ -400,13 +401,14 @@ DECISIONS = "line_id BIGINT, event_at TIMESTAMP, failed_host STRING, promote_hos
 
 def failover_decisions_stream(spark: SparkSession, log_landing: str, probe_landing: str,
                               pairs: DataFrame, out: str | None = None, grace_s: int = 0,
-                              lateness_s: int = LATENESS_S) -> DataFrame:
+                              lateness_s: int = LATENESS_S, end_of_input: bool = False) -> DataFrame:
     """Failover decisions from the hook and probe streams, each emitted once.
 
     Both streams are merged into one; each batch stores new primary-down
     events and open database probes, then decides every stored event whose
     grace period ended more than the allowed lateness before the newest time
-    seen.  When the input ends, the remaining events are decided.
+    seen.  The remaining events are decided only when the caller says with
+    ``end_of_input`` that nothing more will land.
     """
     out, ckpt = _paths(spark, out, "failover_decisions_stream")
     events_at, probes_at, decided = f"{out}/events", f"{out}/probes", f"{out}/decisions"
@@ -450,7 +452,8 @@ def failover_decisions_stream(spark: SparkSession, log_landing: str, probe_landi
             decide(newest - dt.timedelta(seconds=lateness_s))
 
     run_batches(merged, batch, ckpt)
-    decide(None)
+    if end_of_input:
+        decide(None)
     if not fs.exists(spark, decided):
         return spark.createDataFrame([], DECISIONS)
     return spark.read.schema(DECISIONS).parquet(decided)
@@ -475,7 +478,7 @@ def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, landing: str,
     out, ckpt = _paths(spark, out, "apply_changes_stream")
     if buckets is None:
         # A batch rewrites whole buckets, so their size bounds its cost.
-        buckets = max(8, min(4096, -(-snapshot.count() // rows_per_bucket)))
+        buckets = max(8, -(-snapshot.count() // rows_per_bucket))
     stored_schema = (StructType(list(snapshot.schema.fields)).add("change_seq", LongType())
                      .add("deleted", BooleanType()))
     table = BucketedTable(spark, f"{out}/table", stored_schema, ["uvli_id"], buckets)

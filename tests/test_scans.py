@@ -38,9 +38,9 @@ def test_carry_last_matches_brute_force(spark, inclusive, descending):
     assert {r["pos"]: r["out"] for r in got.collect()} == brute(rows, inclusive, descending)
 
 
-def test_sequence_number_distributed_path(spark):
+def test_sequence_number_counts_across_partitions(spark):
     df = spark.range(0, 500).withColumn("key", (F.col("id") * 7919) % 500)
-    out = sequence_number(df, ["key"], "n", limit=10)
+    out = sequence_number(df, ["key"], "n")
     got = sorted((r["key"], r["n"]) for r in out.collect())
     assert got == [(k, k + 1) for k in range(500)]
 
