@@ -15,7 +15,7 @@ from fleetshift.llm.jobs import bpe_tokenizer, language_model, read_documents
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose language can't be told, and name those that lacked one."""
     return language.keep_identified(docs, language_model(docs))
 
 

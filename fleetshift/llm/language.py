@@ -225,11 +225,13 @@ def identify_language(df: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                    least_score: float = 0.5) -> DataFrame:
-    """The documents whose language the model can tell; columns stay as they are.
+                    lang_col: str = "lang") -> DataFrame:
+    """The documents whose language can be told, with missing languages filled in.
 
-    Texts that are null, have no letter or fit no language better than the
-    others together go.  A model without languages keeps every text with a letter.
+    Undetermined texts (null or without a letter) go.  Every other text has a
+    likeliest language and stays, also a short one that fits several.  A null
+    in ``lang_col``, if there is such a column, becomes the predicted language;
+    a model without languages fills in nothing.
     """
     shared = prepare(docs.sparkSession).broadcast(model)
 
@@ -241,7 +243,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
                 texts = [t or "" for t in part.column(text_col).to_pylist()]
                 if model.languages:
                     logs, keep = model.scores(texts)
-                    keep &= 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1) >= least_score
+                    if lang_col in part.schema.names:
+                        known = part.column(lang_col).to_pylist()
+                        filled = [model.languages[k] if was is None else was for k, was in zip(logs.argmax(1), known)]
+                        place = part.schema.get_field_index(lang_col)
+                        part = part.set_column(place, part.schema.field(place), pa.array(filled, part.schema.types[place]))
                 else:
                     keep = np.array([any(map(str.isalpha, t)) for t in texts], bool)
                 yield part.filter(pa.array(keep))

@@ -153,7 +153,9 @@ def test_texts_without_letters_are_undetermined(docs, sf01, spark):
     table = docs([(1, None), (2, ""), (3, "12 - 34!"), (4, "the of and " * 9000), (4, "ñ"), (None, "x" * 3000)])
     found = [(r["doc_id"], r["lang_pred"]) for r in language.identify_language(table, model).collect()]
     assert found[:4] == [(1, "und"), (2, "und"), (3, "und"), (4, "en")] and len(found) == 6
-    assert language.keep_identified(table, model).where("doc_id in (1, 2, 3)").count() == 0
+    kept = language.keep_identified(table.withColumn("lang", F.lit(None).cast("string")), model).collect()
+    assert [(r["doc_id"], r["lang"]) for r in kept[:1]] == [(4, "en")] and len(kept) == 3
+    assert all(r["lang"] in model.languages for r in kept)
 
 
 def test_a_word_sums_over_all_its_segmentations():
