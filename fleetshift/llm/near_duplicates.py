@@ -111,39 +111,30 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
 
 
 def shingle_sets(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """Full shingle set of each document whose ``doc_id`` is in ``keys``, once."""
+    """Full shingle set of each document whose ``doc_id`` is in ``keys``, once, with its outline.
+
+    The outline is a bitmap with one bit for every shingle hash modulo its size.
+    """
     def work():
         def step(batch: pa.RecordBatch) -> list:
             sets = [shingle_hashes(t, words) for t in batch.column("text").to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-            return [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, values)]
-        return step
-
-    return map_texts(texts.join(keys, "doc_id", "left_semi"), work,
-                     "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
-
-
-def outlines(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """A bitmap of each set, with one bit for every shingle hash modulo its size."""
-    def work():
-        def step(batch: pa.RecordBatch) -> list:
-            bits = np.zeros((batch.num_rows, 64 * len(OUTLINE)), np.uint8)
-            for row, text in zip(bits, batch.column("text").to_pylist()):
-                row[(shingle_hashes(text, words) % np.uint64(bits.shape[1])).astype(np.int64)] = 1
+            bits = np.zeros((len(sets), 64 * len(OUTLINE)), np.uint8)
+            for row, hashes in zip(bits, sets):
+                row[(hashes % np.uint64(bits.shape[1])).astype(np.int64)] = 1
             packed = np.packbits(bits, axis=1).view("<i8")
-            return [batch.column("doc_id"), *(pa.array(np.ascontiguousarray(c)) for c in packed.T)]
+            return [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, values),
+                    *(pa.array(np.ascontiguousarray(c)) for c in packed.T)]
         return step
 
-    return map_texts(texts.join(keys, "doc_id", "left_semi"), work,
-                     "doc_id long, " + ", ".join(f"{c} long" for c in OUTLINE)).dropDuplicates(["doc_id"])
+    # The keys grow with the documents, so they are hashed by partition and never broadcast.
+    needed = texts.join(keys.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return map_texts(needed, work, "doc_id long, shingles array<long>, " + ", ".join(f"{c} long" for c in OUTLINE))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``u``, ``v`` whose full shingle sets are similar enough."""
-    pairs = stored(pairs, f"{folder}/pairs")
-    needed = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(texts, needed, words), f"{folder}/sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")), "v")
             .join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u"))
     shared = F.size(F.array_intersect("a", "b"))
@@ -195,7 +186,10 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, id_col: st
                      .where("n > 1").drop("n"), f"{folder}/centres")
     shared = stored(members.join(centres, "bucket"), f"{folder}/shared")
     stars = shared.where("node <> centre").select(F.col("centre").alias("u"), F.col("node").alias("v")).distinct()
-    links = stored(similar_pairs(stars, texts, words, percent, f"{folder}/stars"), f"{folder}/links")
+    # Every node of a shared bucket is in a star: the texts are read once for all tests.
+    compared = shared.select(F.explode(F.array("centre", "node")).alias("doc_id")).distinct()
+    sets = stored(shingle_sets(texts, compared, words), f"{folder}/sets")
+    links = stored(similar_pairs(stars, sets, percent), f"{folder}/links")
     found = stored(connected_components(links, f"{folder}/first"), f"{folder}/found")
 
     # Members outside their centre's component may still be linked to other members.
@@ -208,15 +202,15 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, id_col: st
     if not strays.isEmpty():
         around = stored(placed.join(strays.select("bucket").distinct(), "bucket", "left_semi")
                         .select("bucket", "node", "component"), f"{folder}/around")
-        concerned = around.select(F.col("node").alias("doc_id")).distinct()
-        traits = stored(traits.join(outlines(texts, concerned, words).withColumnRenamed("doc_id", "node"), "node"),
+        outlines = sets.select(F.col("doc_id").alias("node"), *OUTLINE)
+        traits = stored(traits.join(around.select("node").distinct(), "node", "left_semi").join(outlines, "node"),
                         f"{folder}/traits")
         x = strays.join(traits, "node").alias("x")
         y = around.join(traits.toDF(*traits.columns), "node").alias("y")
         others = (x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
                          & (F.col("x.component") != F.col("y.component")) & could_be_similar(percent))
                   .select(F.least("x.node", "y.node").alias("u"), F.greatest("x.node", "y.node").alias("v")).distinct())
-        more = similar_pairs(others, texts, words, percent, f"{folder}/others")
+        more = similar_pairs(stored(others, f"{folder}/others"), sets, percent)
         found = stored(connected_components(links.unionByName(more), f"{folder}/second"), f"{folder}/all")
 
     classes = (nodes.join(found, "node", "left")
