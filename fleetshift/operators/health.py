@@ -410,6 +410,39 @@ def recovery_report(lines: DataFrame, probes: DataFrame) -> DataFrame:
                     F.coalesce(fixed, F.lit(False)).alias("fixed")))
 
 
+def promotion_plan(events: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Whom to promote, and which replicas to point there, for every host that went down.
+
+    ``hosts`` holds each ``host`` with its ``cluster`` and ``pair_position`` (1
+    or 2 in the cluster's promotion pair, else NULL); of several hosts at one
+    position the smallest name counts.  ``in_pair`` tells whether the failed
+    host was one of the pair.  Only a lost primary has the columns after it: the
+    pair's other host, whether that was among the live nodes, and the cluster's
+    remaining hosts.  An unknown failed host has no cluster and nothing after it.
+    """
+    down = (events.where(F.col("event").isin("master_down", "slave_down"))
+            .select("line_id", "event_at", "event", F.col("initiator_host").alias("failed_host"), "live_nodes"))
+    # A cluster is a handful of machines, so its list of hosts stays short.
+    clusters = hosts.groupBy("cluster").agg(
+        F.min(F.when(F.col("pair_position") == 1, F.col("host"))).alias("_first"),
+        F.min(F.when(F.col("pair_position") == 2, F.col("host"))).alias("_second"),
+        F.array_sort(F.collect_set("host")).alias("_hosts"))
+    failed = F.col("failed_host")
+    promote = F.when(failed.eqNullSafe(F.col("_first")), F.col("_second")).otherwise(F.col("_first"))
+    involved = F.array_compact(F.array("_first", "_second", "failed_host"))
+    chosen = F.col("promote_host").isNotNull()
+    return (down.join(hosts.select(F.col("host").alias("failed_host"), "cluster"), "failed_host", "left")
+            .join(clusters, "cluster", "left")
+            .withColumn("promote_host", F.when((F.col("event") == "master_down") & F.col("cluster").isNotNull(), promote))
+            .select("line_id", "event_at", "event", "failed_host", "cluster",
+                    F.when(F.col("cluster").isNotNull(), failed.eqNullSafe(F.col("_first"))
+                           | failed.eqNullSafe(F.col("_second"))).alias("in_pair"),
+                    "promote_host",
+                    F.when(chosen, F.coalesce(F.array_contains("live_nodes", F.col("promote_host")), F.lit(False)))
+                    .alias("promote_alive"),
+                    F.when(chosen, F.array_except("_hosts", involved)).alias("repoint_hosts")))
+
+
 def failover_decisions(events: DataFrame, pairs: DataFrame, probes: DataFrame,
                        grace_s: int = 0) -> DataFrame:
     """Which host of the fixed pair to promote for every ``master_down`` event.

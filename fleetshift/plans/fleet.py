@@ -193,3 +193,9 @@ def failover_decisions(spark: SparkSession, root: str, pairs: DataFrame,
     """Promotion decision for every primary-down event, given the cluster pairs."""
     events, _ = health.parse_failover_events(_lines(spark, root))
     return health.failover_decisions(events, pairs, _probes(spark, root), grace_s)
+
+
+def proxy_failover_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """For every host-down event, the host to promote by the cluster's stored pair."""
+    events, _ = health.parse_failover_events(_lines(spark, root))
+    return health.promotion_plan(events, read_table(spark, root, "cluster_hosts"))

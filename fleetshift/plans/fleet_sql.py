@@ -199,6 +199,29 @@ FROM (SELECT *, regexp_replace(line, '\\r$', '') AS t FROM {DISTINCT_LINES} WHER
 WHERE regexp_matches(t, '{HOOK}')
 """
 
+PROXY_FAILOVER_PAIRS = f"""
+WITH pairs AS (
+  SELECT cluster, min(host) FILTER (WHERE pair_position = 1) AS a,
+         min(host) FILTER (WHERE pair_position = 2) AS b
+  FROM cluster_hosts GROUP BY cluster),
+events AS (
+  SELECT e.line_id, e.event_at, e.event, e.initiator_host AS failed_host, e.live_nodes, h.cluster, p.a, p.b,
+         CASE WHEN e.event = 'master_down' AND e.initiator_host IS NOT DISTINCT FROM p.a THEN p.b
+              WHEN e.event = 'master_down' THEN p.a END AS promote_host
+  FROM ({PARSE_FAILOVER_EVENTS}) e
+  LEFT JOIN cluster_hosts h ON h.host = e.initiator_host LEFT JOIN pairs p ON p.cluster = h.cluster
+  WHERE e.event IN ('master_down', 'slave_down'))
+SELECT line_id, event_at, event, failed_host, cluster,
+       CASE WHEN cluster IS NOT NULL THEN coalesce(failed_host = a, false) OR coalesce(failed_host = b, false) END AS in_pair,
+       promote_host,
+       CASE WHEN promote_host IS NOT NULL THEN coalesce(list_contains(live_nodes, promote_host), false) END AS promote_alive,
+       CASE WHEN promote_host IS NOT NULL THEN coalesce((
+         SELECT list(o.host ORDER BY o.host) FROM cluster_hosts o
+         WHERE o.cluster = events.cluster AND o.host <> failed_host
+           AND o.host IS DISTINCT FROM events.a AND o.host IS DISTINCT FROM events.b), []) END AS repoint_hosts
+FROM events
+"""
+
 LOG_LEVEL_COUNTS = f"""
 SELECT source, host, CAST(timezone('UTC', line_at) AS DATE) AS day, level, count(*) AS lines
 FROM (
@@ -309,6 +332,7 @@ FLEET_SQL = {
     "replication_chains": REPLICATION_CHAINS,
     "parse_monitor_log": PARSE_MONITOR_LOG,
     "parse_failover_events": PARSE_FAILOVER_EVENTS,
+    "proxy_failover_pairs": PROXY_FAILOVER_PAIRS,
     "log_level_counts": LOG_LEVEL_COUNTS,
     "run_durations": RUN_DURATIONS,
     "archive_logs": ARCHIVE_LOGS,

@@ -220,10 +220,20 @@ def change_feed_lateness(spark: SparkSession, root: str, late_after_s: int = 300
 
     Exact redeliveries count once; delay is whole seconds from changed_at to
     captured_at.  The maximum bounds how long a streaming merge must keep
-    waiting for a key's changes.
+    waiting for a key's changes.  A delete names no region: it counts for the
+    one that the row's newest other change names, or else the stored row.
     """
     from fleetshift.functions.text import utc_day, whole_seconds_between
-    changes = _tables(spark, root)["line_changes"].dropDuplicates(["change_seq"])
+    t = _tables(spark, root)
+    changes = (t["line_changes"].select("change_seq", "uvli_id", "region", "changed_at", "captured_at")
+               .dropDuplicates(["change_seq"]))
+    nameless = changes.where("region is null").select("uvli_id").distinct()
+    regions = (changes.where("region is not null").select("uvli_id", "region", "change_seq")
+               .unionByName(t["quote_lines"].select("uvli_id", "region", F.lit(None).cast("long").alias("change_seq")))
+               .join(nameless, "uvli_id", "left_semi")
+               .groupBy("uvli_id").agg(F.max_by("region", F.struct("change_seq")).alias("_region")))
+    changes = (changes.join(regions, "uvli_id", "left")
+               .withColumn("region", F.coalesce("region", "_region")))
     delay = whole_seconds_between("changed_at", "captured_at")
     return (changes.withColumn("_delay", delay)
             .groupBy("region", utc_day("changed_at").alias("day"))

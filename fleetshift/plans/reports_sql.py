@@ -122,10 +122,14 @@ WHERE s.cfas_instance_url IS NULL OR s.cfas_instance_url IS DISTINCT FROM i.regi
 """
 
 CHANGE_FEED_LATENESS = """
-SELECT region, CAST(timezone('UTC', changed_at) AS DATE) AS day, count(*) AS changes,
+WITH named AS (
+  SELECT uvli_id, region, change_seq FROM line_changes WHERE region IS NOT NULL
+  UNION ALL SELECT uvli_id, region, -1 FROM quote_lines),
+last_named AS (SELECT uvli_id, arg_max(region, change_seq) AS last_region FROM named GROUP BY 1)
+SELECT coalesce(region, last_region) AS region, CAST(timezone('UTC', changed_at) AS DATE) AS day, count(*) AS changes,
        count(*) FILTER (WHERE d > 300) AS late_changes, max(d) AS max_delay_s
 FROM (SELECT *, CAST(floor((epoch_us(captured_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS d
-      FROM (SELECT DISTINCT * FROM line_changes))
+      FROM (SELECT DISTINCT * FROM line_changes)) LEFT JOIN last_named USING (uvli_id)
 GROUP BY 1, 2
 """
 

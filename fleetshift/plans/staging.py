@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetshift import session
 from fleetshift.operators import masking
-from fleetshift.sources.tables import Tables
+from fleetshift.sources.store import VersionedStore
+from fleetshift.sources.tables import SCHEMAS, Tables
 
 MASKED_EMAIL = "masked@example.test"
 MASKED_PASSWORD = "MASKED"
@@ -82,7 +83,7 @@ def sanitize_staging_region(spark: SparkSession, root: str, region: str = "STAGE
     for name, df in (("tenant_users", users), ("server_settings", settings),
                      ("account_settings", accounts)):
         df.where(scope).write.mode("overwrite").parquet(f"{out}/{region}/{name}")
-    empty = spark.createDataFrame([], "region STRING")
+    empty = spark.createDataFrame([], SCHEMAS["service_rows"])
     for table in WEBHOOK_TABLES:
         empty.write.mode("overwrite").parquet(f"{out}/{region}/{table}")
     return sanitize_changes(t, region, email, password)
@@ -103,3 +104,27 @@ def unsanitized_rows_check(spark: SparkSession, root: str, region: str = "STAGE"
         "live_integration": (accounts, scope & F.col("cfas_integration_type").isNotNull()
                              & (F.col("cfas_integration_type") != "NONE")),
     })
+
+
+def webhook_tables(spark: SparkSession, root: str, region: str = "STAGE", work: str | None = None) -> DataFrame:
+    """Empty a region's webhook tables, so that copied webhooks can't call real systems.
+
+    Only the region's own slice of the stored service rows is written anew; it
+    keeps every column, even without rows.  Reports the rows of each table and
+    region before, removed and after.  With the same ``work`` folder, a second
+    run removes nothing.
+    """
+    session.prepare(spark)
+    store = VersionedStore(spark, root, work or session.work_path(spark, "webhook_tables"))
+    rows = store.read("service_rows")
+    webhooks = F.col("dataset").isin("webhooks", "webhook_events")
+    before = rows.where(webhooks).groupBy("dataset", "region").agg(F.count("*").alias("rows_before"))
+    cleared = spark.createDataFrame([(d, region, 0) for d in ("webhooks", "webhook_events")],
+                                    "dataset STRING, region STRING, rows_before BIGINT")
+    staged = store.stage_region("service_rows", region,
+                                store.read_region("service_rows", region).where(~F.coalesce(webhooks, F.lit(False))))
+    store.publish({}, {("service_rows", region): staged})
+    removed = F.when(F.col("region") == region, F.col("rows_before")).otherwise(F.lit(0))
+    return (before.unionByName(cleared).groupBy("dataset", "region").agg(F.sum("rows_before").alias("rows_before"))
+            .select("dataset", "region", "rows_before", removed.cast("long").alias("rows_removed"),
+                    (F.col("rows_before") - removed).alias("rows_after")))

@@ -57,10 +57,20 @@ SELECT check_name, offending_rows, offending_rows = 0 AS passed FROM (
          AND cfas_integration_type <> 'NONE') FROM account_settings)
 """
 
+WEBHOOK_TABLES = """
+SELECT dataset, region, count(id) AS rows_before,
+       CASE WHEN region = 'STAGE' THEN count(id) ELSE 0 END AS rows_removed,
+       CASE WHEN region = 'STAGE' THEN 0 ELSE count(id) END AS rows_after
+FROM (SELECT dataset, region, id FROM service_rows WHERE dataset IN ('webhooks', 'webhook_events')
+      UNION ALL VALUES ('webhooks', 'STAGE', NULL), ('webhook_events', 'STAGE', NULL))
+GROUP BY dataset, region
+"""
+
 STAGING_SQL = {
     "mask_constant": MASK_CONSTANT,
     "suffix_emails": SUFFIX_EMAILS,
     "blank_secrets": BLANK_SECRETS,
     "sanitize_staging_region": SANITIZE_STAGING_REGION,
+    "webhook_tables": WEBHOOK_TABLES,
     "unsanitized_rows_check": UNSANITIZED_ROWS_CHECK,
 }

@@ -21,7 +21,7 @@ from fleetshift.operators import masking, tenants
 from fleetshift.plans.staging import MASKED_EMAIL, MASKED_PASSWORD
 from fleetshift.sources import bundle
 from fleetshift.sources.store import VersionedStore
-from fleetshift.sources.tables import ROW_KEYS, SCHEMAS, TENANT_COLUMNS, Tables
+from fleetshift.sources.tables import ROW_KEYS, ROW_TIMES, SCHEMAS, TENANT_COLUMNS, Tables
 
 NOW = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
 TRANSFER_SUMMARY = "dataset STRING, source_rows BIGINT, destination_rows BIGINT, new_cfac_id BIGINT"
@@ -234,8 +234,8 @@ def import_bundle(spark: SparkSession, root: str, path: str, work: str | None =
     """Load every dataset of a valid bundle with replace semantics.
 
     A file is routed by the text before its first dot to the schema and by the
-    rest to the table; the catalog names the dataset.  An invalid bundle is
-    refused before anything is written.
+    rest to the table; the catalog names the dataset.  Of rows with one key the
+    latest counts.  An invalid bundle is refused before anything is written.
     """
     t = _tables(spark, root)
     routes = file_routes(t["table_catalog"])
@@ -250,7 +250,7 @@ def import_bundle(spark: SparkSession, root: str, path: str, work: str | None =
         if ds is None:
             continue
         incoming = spark.read.parquet(file_path)
-        result = tenants.replace_rows(store.read(ds), incoming, ["region", *ROW_KEYS[ds]])
+        result = tenants.replace_rows(store.read(ds), incoming, ["region", *ROW_KEYS[ds]], [ROW_TIMES[ds]])
         staged[ds] = store.stage(ds, result)
         out.append((schema_name, table_name, ds, incoming.count(),
                     spark.read.parquet(staged[ds]).count()))
@@ -287,7 +287,7 @@ def import_tenant_bundle(spark: SparkSession, root: str, path: str, region: str,
         after = before
         if valid:
             result = tenants.replace_rows(store.read(ds), spark.read.parquet(present[ds]),
-                                          ["region", *ROW_KEYS[ds]])
+                                          ["region", *ROW_KEYS[ds]], [ROW_TIMES[ds]])
             staged[ds] = store.stage(ds, result)
             after = tenant_rows(spark.read.parquet(staged[ds]))
         out.append((ds, n, before, after, valid))

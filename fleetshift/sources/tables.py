@@ -34,6 +34,13 @@ SCHEMAS: dict[str, str] = {
     "table_catalog": "region STRING, schema_name STRING, table_name STRING, skip_table BOOLEAN, dataset STRING",
     "server_settings": "region STRING, cfss_key STRING, cfss_value STRING",
     "migration_scripts": "script_name STRING, committed_at TIMESTAMP, script_text STRING",
+    "service_rows": (
+        "dataset STRING, region STRING, id BIGINT, parent_id BIGINT, cfim_import_dir STRING, "
+        "cfim_default_product_assignment STRING, cfim_default_pricing_rule STRING, cfim_in_process INT, "
+        "event_type STRING, target_url STRING, auth_key STRING, active BOOLEAN, payload STRING, "
+        "http_status INT, created_at TIMESTAMP"),
+    "cluster_hosts": (
+        "host STRING, region STRING, cluster STRING, pair_position INT, flush_mode INT, set_at TIMESTAMP"),
     "host_probes": (
         "probe_id BIGINT, ts TIMESTAMP, collected_at TIMESTAMP, region STRING, cluster STRING, "
         "host STRING, role STRING, port INT, port_open BOOLEAN, slave_hosts INT, status_text STRING"),
@@ -59,6 +66,14 @@ ROW_KEYS: dict[str, list[str]] = {
     "shared_quotes": ["uvsq_id"],
     "server_settings": ["cfss_key"],
 }
+# When a row was last written: of several incoming rows with one key the latest counts.
+ROW_TIMES: dict[str, str] = {
+    "tenant_accounts": "cfac_created_at",
+    "account_settings": "cfas_updated_at",
+    "tenant_users": "cfus_updated_at",
+    "quote_lines": "uvli_updated_at",
+    "shared_quotes": "uvsq_created_at",
+}
 
 
 def schema_of(name: str) -> StructType:
