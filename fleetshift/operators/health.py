@@ -170,6 +170,16 @@ def discover_topology(probes: DataFrame, as_of: dt.datetime) -> DataFrame:
                 F.col("primary_host") == F.col("declared_primary"), F.lit(False))))
 
 
+def flush_signals(probes: DataFrame, relax_s: int = LAG_RELAX_S, restore_s: int = LAG_RESTORE_S) -> DataFrame:
+    """The flush mode that each replica probe asks for (``_signal``), NULL where it holds the mode."""
+    p = with_replica_status(probes.where((F.col("role") == "replica") & (F.col("port") == DB_PORT)))
+    healthy = (F.col("port_open") & F.col("io_running").eqNullSafe("Yes")
+               & F.col("sql_running").eqNullSafe("Yes") & F.col("lag_s").isNotNull())
+    signal = (F.when(healthy & (F.col("lag_s") >= relax_s), F.lit(2))
+              .when(healthy & (F.col("lag_s") <= restore_s), F.lit(1)))
+    return distinct_probes(p.select("host", "probe_id", "ts", "lag_s", signal.alias("_signal")))
+
+
 def lag_hysteresis(probes: DataFrame, relax_s: int = LAG_RELAX_S,
                    restore_s: int = LAG_RESTORE_S) -> DataFrame:
     """Flush-mode changes per replica: mode 2 at high lag, mode 1 at low lag.
@@ -178,12 +188,7 @@ def lag_hysteresis(probes: DataFrame, relax_s: int = LAG_RELAX_S,
     a signal; any other probe holds the mode.  Each host starts in mode 1.
     The running mode is a last-non-NULL scan over (ts, probe_id).
     """
-    p = with_replica_status(probes.where((F.col("role") == "replica") & (F.col("port") == DB_PORT)))
-    healthy = (F.col("port_open") & F.col("io_running").eqNullSafe("Yes")
-               & F.col("sql_running").eqNullSafe("Yes") & F.col("lag_s").isNotNull())
-    signal = (F.when(healthy & (F.col("lag_s") >= relax_s), F.lit(2))
-              .when(healthy & (F.col("lag_s") <= restore_s), F.lit(1)))
-    base = distinct_probes(p.select("host", "probe_id", "ts", "lag_s", signal.alias("_signal")))
+    base = flush_signals(probes, relax_s, restore_s)
     scanned = carry_last(base, ["host"], ["ts", "probe_id"], F.col("_signal"), "_mode",
                          day_bucket("ts"), before_out="_before")
     return (scanned
@@ -193,6 +198,32 @@ def lag_hysteresis(probes: DataFrame, relax_s: int = LAG_RELAX_S,
             .select("host", "probe_id", "ts", "lag_s", "previous_mode", "mode"))
 
 
+def flush_mode_state(hosts: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each replica's flush mode after all probes since its stored mode was set.
+
+    ``hosts`` holds ``host``, ``flush_mode`` and ``set_at``; a host without a
+    stored mode starts in mode 1 and looks at all of its probes.  Applied to
+    its own result, with the same probes, it changes nothing.
+    """
+    start = hosts.where("flush_mode is not null").select(
+        "host", F.col("flush_mode").alias("_start"), F.col("set_at").alias("_start_at"))
+    signals = flush_signals(probes)
+    since = (signals.where("_signal is not null").join(start, "host", "left")
+             .where(F.col("_start_at").isNull() | (F.col("ts") > F.col("_start_at"))))
+    scanned = carry_last(since, ["host"], ["ts", "probe_id"], F.col("_signal"), "_before",
+                         day_bucket("ts"), inclusive=False)
+    changed = F.col("_signal") != F.coalesce("_before", "_start", F.lit(1))
+    after = scanned.groupBy("host").agg(
+        F.max_by("_signal", F.struct("ts", "probe_id")).alias("_last"),
+        F.count(F.when(changed, 1)).alias("_changes"), F.max(F.when(changed, F.col("ts"))).alias("_changed_at"))
+    return (signals.select("host").unionByName(start.select("host")).distinct()
+            .join(start, "host", "left").join(after, "host", "left")
+            .select("host", F.coalesce("_start", F.lit(1)).alias("start_mode"),
+                    F.coalesce("_last", "_start", F.lit(1)).alias("flush_mode"),
+                    F.coalesce("_changes", F.lit(0).cast("long")).alias("changes"),
+                    F.coalesce("_changed_at", "_start_at").alias("set_at")))
+
+
 def outage_episodes(probes: DataFrame) -> DataFrame:
     """Maximal runs of closed probes per host and port, with the probe that ended each."""
     p = distinct_probes(probes.select("host", "port", "ts", "probe_id", "port_open"))

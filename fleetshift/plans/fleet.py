@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetshift import session
 from fleetshift.operators import health
+from fleetshift.sources.store import VersionedStore
 from fleetshift.sources.tables import read_table
 from fleetshift.streaming.sinks import append_new
 
@@ -199,3 +200,23 @@ def proxy_failover_pairs(spark: SparkSession, root: str) -> DataFrame:
     """For every host-down event, the host to promote by the cluster's stored pair."""
     events, _ = health.parse_failover_events(_lines(spark, root))
     return health.promotion_plan(events, read_table(spark, root, "cluster_hosts"))
+
+
+def flush_mode_state(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Bring every replica's stored flush mode up to date and publish it for the next run.
+
+    Replicas that no stored row names are added with the region and cluster of their probes.
+    """
+    probes = _probes(spark, root)
+    store = VersionedStore(spark, root, work or session.work_path(spark, "flush_mode_state"))
+    hosts = store.read("cluster_hosts")
+    state = spark.read.parquet(store.stage("flush_modes", health.flush_mode_state(hosts, probes)))
+    probed = probes.groupBy("host").agg(F.max("region").alias("_region"), F.max("cluster").alias("_cluster"))
+    current = (hosts.join(state.select("host", F.col("flush_mode").alias("_mode"), F.col("set_at").alias("_set_at")),
+                          "host", "full").join(probed, "host", "left")
+               .select("host", F.coalesce("region", "_region").alias("region"),
+                       F.coalesce("cluster", "_cluster").alias("cluster"), "pair_position",
+                       F.coalesce("_mode", "flush_mode").alias("flush_mode"),
+                       F.when(F.col("_mode").isNull(), F.col("set_at")).otherwise(F.col("_set_at")).alias("set_at")))
+    store.publish({"cluster_hosts": store.stage("cluster_hosts", current)})
+    return state

@@ -117,6 +117,22 @@ c AS (SELECT *, coalesce(lag(mode) OVER (PARTITION BY host ORDER BY ts, probe_id
 SELECT host, probe_id, ts, lag_s, previous_mode, mode FROM c WHERE mode <> previous_mode
 """
 
+FLUSH_MODE_STATE = f"""
+WITH start AS (SELECT host, flush_mode AS mode, set_at FROM cluster_hosts WHERE flush_mode IS NOT NULL),
+s AS (SELECT * FROM ({status_columns(DISTINCT_PROBES)}) WHERE role = 'replica' AND port = 3306),
+d AS (SELECT s.host, ts, probe_id, coalesce(start.mode, 1) AS mode,
+        CASE WHEN lag_s >= 100 THEN 2 ELSE 1 END AS sig
+      FROM s LEFT JOIN start USING (host)
+      WHERE port_open AND io_running = 'Yes' AND sql_running = 'Yes' AND (lag_s >= 100 OR lag_s <= 10)
+        AND (set_at IS NULL OR ts > set_at)),
+c AS (SELECT *, sig <> coalesce(lag(sig) OVER (PARTITION BY host ORDER BY ts, probe_id), mode) AS changed FROM d),
+a AS (SELECT host, arg_max(sig, (ts, probe_id)) AS last_mode, count(*) FILTER (WHERE changed) AS changes,
+             max(ts) FILTER (WHERE changed) AS changed_at FROM c GROUP BY host)
+SELECT host, coalesce(start.mode, 1) AS start_mode, coalesce(last_mode, start.mode, 1) AS flush_mode,
+       coalesce(changes, 0) AS changes, coalesce(changed_at, set_at) AS set_at
+FROM (SELECT host FROM s UNION SELECT host FROM start) LEFT JOIN start USING (host) LEFT JOIN a USING (host)
+"""
+
 OUTAGE_EPISODES = f"""
 WITH o AS (SELECT host, port, ts, probe_id, port_open,
              sum(CASE WHEN port_open THEN 1 ELSE 0 END) OVER (PARTITION BY host, port ORDER BY ts, probe_id
@@ -333,6 +349,7 @@ FLEET_SQL = {
     "parse_monitor_log": PARSE_MONITOR_LOG,
     "parse_failover_events": PARSE_FAILOVER_EVENTS,
     "proxy_failover_pairs": PROXY_FAILOVER_PAIRS,
+    "flush_mode_state": FLUSH_MODE_STATE,
     "log_level_counts": LOG_LEVEL_COUNTS,
     "run_durations": RUN_DURATIONS,
     "archive_logs": ARCHIVE_LOGS,

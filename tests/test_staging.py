@@ -1,10 +1,10 @@
-"""Clearing webhooks and loading bundles; all rows are made up for the tests."""
+"""Clearing webhooks, loading bundles, promotions and flush modes; all rows are made up for the tests."""
 
 from __future__ import annotations
 
 from fleetshift.operators.health import promotion_plan
 from fleetshift.operators.tenants import replace_rows
-from fleetshift.plans import staging
+from fleetshift.plans import fleet, staging
 from fleetshift.sources.store import VersionedStore
 from fleetshift.sources.tables import ROW_TIMES, SCHEMAS
 
@@ -40,3 +40,12 @@ def test_promotion_of_incomplete_pairs_and_unknown_hosts(spark):
     found = {r["line_id"]: tuple(r)[4:] for r in promotion_plan(events, hosts).collect()}
     assert found == {1: ("c", True, None, None, None), 2: ("c", False, "a", True, ["d"]),
                      3: ("e", True, "y", False, []), 4: ("e", True, None, None, None), 5: (None,) * 5}
+
+
+def test_flush_modes_stay_when_the_same_probes_come_again(spark, sf01, tmp_path):
+    work = str(tmp_path / "modes")
+    first = {r["host"]: r for r in fleet.flush_mode_state(spark, sf01, work).collect()}
+    second = {r["host"]: r for r in fleet.flush_mode_state(spark, sf01, work).collect()}
+    assert sum(r["changes"] for r in first.values()) > 0
+    assert {h: (r["flush_mode"], r["set_at"], 0) for h, r in first.items()} == \
+        {h: (r["flush_mode"], r["set_at"], r["changes"]) for h, r in second.items()}
