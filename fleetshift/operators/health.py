@@ -524,3 +524,24 @@ def error_sessions(parsed: DataFrame, gap_minutes: int = 60) -> DataFrame:
     return (started.groupBy("host", "session_start")
             .agg(F.max("logged_at").alias("session_end"), F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(F.col("level") == "ERROR", 1)).alias("errors")))
+
+
+def schema_change_windows(probes: DataFrame, max_lag_s: int = 60, slot_minutes: int = 30) -> DataFrame:
+    """Per cluster and UTC hour of the day, how often all probed replicas kept up.
+
+    An online schema change copies rows only while replicas follow.  A slot is
+    clear if every replica probe in it has its port open, both threads running
+    and a known lag of at most ``max_lag_s``.  Redelivered probes can't change
+    that, so they need no removal.
+    """
+    p = with_replica_status(probes.where(
+        (F.col("role") == "replica") & (F.col("port") == DB_PORT) & F.col("cluster").isNotNull() & F.col("ts").isNotNull()))
+    follows = (F.col("port_open") & (F.col("io_running") == "Yes") & (F.col("sql_running") == "Yes")
+               & (F.col("lag_s") <= max_lag_s))
+    slot = F.floor(F.unix_seconds("ts") / (60 * slot_minutes))
+    slots = (p.groupBy("cluster", slot.alias("slot"))
+             .agg(F.bool_and(F.coalesce(follows, F.lit(False))).alias("clear")))
+    hour = F.floor(F.col("slot") * slot_minutes / 60) % 24
+    return (slots.groupBy("cluster", hour.cast("int").alias("hour_of_day"))
+            .agg(F.count("*").alias("slots"), F.count_if("clear").alias("clear_slots"))
+            .withColumn("clear_share", F.col("clear_slots") / F.col("slots")))

@@ -511,3 +511,57 @@ def partition_sharing(tenant_ids: DataFrame, bounds: DataFrame, line_rows: DataF
             .agg(F.array_sort(F.collect_set("id")).alias("tenant_ids"),
                  F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("line_rows"))
             .where(F.size("tenant_ids") >= 2))
+
+
+def range_layout(partitions: DataFrame, tenant_rows: DataFrame) -> DataFrame:
+    """Each range partition's place in its table, with the tenants and rows it holds.
+
+    ``partitions`` has region, schema_name, table_name, partition_name and an
+    exclusive ``upper_bound`` (NULL: none); ``tenant_rows`` has region,
+    schema_name, table_name, tenant_id and rows, one row per tenant.  Tenants
+    and bounds share one axis, and each tenant takes the first bound after it;
+    those above all bounds, and rows without a tenant, take the first partition
+    that has none.  Rows that no partition covers aren't counted.
+    """
+    table = ["region", "schema_name", "table_name"]
+    bounds = partitions.where(F.col("upper_bound").isNotNull()).select(
+        *table, F.col("upper_bound").alias("_v"), F.lit(0).alias("_side"), F.col("partition_name").alias("_name"))
+    known = tenant_rows.where(F.col("tenant_id").isNotNull()).select(
+        *table, F.col("tenant_id").alias("_v"), F.lit(1).alias("_side"), "rows")
+    scanned = carry_last(bounds.unionByName(known, allowMissingColumns=True), table, ["_v", "_side", "_name"],
+                         F.col("_name"), "_label", F.floor(F.col("_v") / F.lit(1 << 20)), inclusive=False,
+                         descending=True)
+    labelled = (scanned.where(F.col("_side") == 1).select(*table, "_label", F.lit(1).alias("_tenant"), "rows")
+                .unionByName(tenant_rows.where(F.col("tenant_id").isNull())
+                             .select(*table, F.lit(None).cast("string").alias("_label"), F.lit(0).alias("_tenant"), "rows")))
+    unbounded = (partitions.where(F.col("upper_bound").isNull())
+                 .groupBy(*table).agg(F.min("partition_name").alias("_rest")))
+    held = (labelled.join(unbounded, table, "left")
+            .groupBy(*table, F.coalesce("_label", "_rest").alias("partition_name"))
+            .agg(F.sum("_tenant").alias("tenants"), F.sum("rows").alias("rows")))
+    place = Window.partitionBy(*table).orderBy(F.col("upper_bound").asc_nulls_last(), "partition_name")
+    return (partitions.withColumn("lower_bound", F.lag("upper_bound").over(place))
+            .withColumn("ordinal", F.row_number().over(place))
+            .join(held, [*table, "partition_name"], "left")
+            .select(*table, "partition_name", "lower_bound", "upper_bound", "ordinal",
+                    F.coalesce("tenants", F.lit(0)).cast("bigint").alias("tenants"),
+                    F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+def provision_import_settings(settings: DataFrame, decided: DataFrame, region: str) -> DataFrame:
+    """All import settings after provisioning, each with its earlier folder and what happened.
+
+    ``decided`` is the result of ``provision_imports``.  A provisioned tenant's
+    row in ``region`` is replaced whole, or added; all other rows stay as they are.
+    """
+    values = {"cfim_import_dir": "import_dir", "cfim_default_product_assignment": "default_product_assignment",
+              "cfim_default_pricing_rule": "default_pricing_rule", "cfim_in_process": "in_process"}
+    new = (decided.where("provisioned").groupBy(F.lit(region).alias("region"), F.col("cfac_id").alias("cfim_cfac_id"))
+           .agg(F.max(F.struct(*values.values())).alias("_new")))
+    old = settings.select("region", "cfim_cfac_id", *values, F.lit(True).alias("_stored"))
+    replaced = F.col("_new").isNotNull()
+    return old.join(new, ["region", "cfim_cfac_id"], "full_outer").select(
+        "region", "cfim_cfac_id",
+        *[F.when(replaced, F.col(f"_new.{b}")).otherwise(F.col(a)).alias(a) for a, b in values.items()],
+        F.col("cfim_import_dir").alias("previous_import_dir"),
+        F.when(~replaced, "KEPT").when(F.col("_stored"), "REPLACED").otherwise("ADDED").alias("change"))

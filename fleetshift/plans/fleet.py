@@ -19,7 +19,6 @@ from fleetshift.sources.store import VersionedStore
 from fleetshift.sources.tables import read_table
 from fleetshift.streaming.sinks import append_new
 
-AS_OF = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
 
 # The notification channels of a default monitor configuration.
 DEFAULT_CHANNELS = (("chat", True), ("messenger", False))
@@ -69,9 +68,9 @@ def proxy_alerts(spark: SparkSession, root: str, first_only: bool = False) -> Da
     return health.proxy_alerts(_probes(spark, root), first_only=first_only)
 
 
-def discover_topology(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def discover_topology(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Acting primary and a replica of each cluster from the latest probes."""
-    return health.discover_topology(_probes(spark, root), as_of)
+    return health.discover_topology(_probes(spark, root), as_of or dt.datetime.now(dt.timezone.utc))
 
 
 def lag_hysteresis(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +165,7 @@ def run_durations(spark: SparkSession, root: str) -> DataFrame:
     return health.run_durations(ok)
 
 
-def archive_logs(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+def archive_logs(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                  retention_days: int = 16, out: str | None = None) -> DataFrame:
     """Weekly monitor-log archives (Monday 00:00 UTC) and which have expired.
 
@@ -175,7 +174,7 @@ def archive_logs(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
     """
     out = out or session.work_path(spark, "archive_logs")
     weeks = health.archive_weeks(_lines(spark, root))
-    summary = health.archive_summary(weeks, as_of, retention_days).cache()
+    summary = health.archive_summary(weeks, as_of or dt.datetime.now(dt.timezone.utc), retention_days).cache()
     live = summary.where("not expired").select("host", "week_start")
     (weeks.join(live, ["host", "week_start"], "left_semi")
      .select("host", "week_start", "line_id", "line_no", "line_at", "line")
@@ -184,6 +183,11 @@ def archive_logs(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
     return summary
 
 
+def schema_change_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of the day in which an online schema change need not wait for replicas."""
+    return health.schema_change_windows(_probes(spark, root))
+
+
 def recovery_report(spark: SparkSession, root: str) -> DataFrame:
     """Where replication stopped and whether a restart there could succeed."""
     return health.recovery_report(_lines(spark, root), _probes(spark, root))

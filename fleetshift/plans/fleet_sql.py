@@ -355,3 +355,17 @@ FLEET_SQL = {
     "archive_logs": ARCHIVE_LOGS,
     "recovery_report": RECOVERY_REPORT,
 }
+
+SCHEMA_CHANGE_WINDOWS = f"""
+WITH slots AS (
+  SELECT p.cluster, time_bucket(INTERVAL 30 MINUTE, timezone('UTC', p.ts)) AS slot,
+         bool_and(coalesce(p.port_open AND s.io_running = 'Yes' AND s.sql_running = 'Yes' AND s.lag_s <= 60, false)) AS clear
+  FROM {DISTINCT_PROBES} p LEFT JOIN ({PARSE_REPLICA_STATUS}) s USING (probe_id)
+  WHERE p.role = 'replica' AND p.port = 3306 AND p.cluster IS NOT NULL AND p.ts IS NOT NULL
+  GROUP BY 1, 2)
+SELECT cluster, CAST(hour(slot) AS INTEGER) AS hour_of_day, count(*) AS slots,
+       count(*) FILTER (WHERE clear) AS clear_slots, count(*) FILTER (WHERE clear) / count(*) AS clear_share
+FROM slots GROUP BY 1, 2
+"""
+
+FLEET_SQL["schema_change_windows"] = SCHEMA_CHANGE_WINDOWS

@@ -240,3 +240,21 @@ def change_feed_lateness(spark: SparkSession, root: str, late_after_s: int = 300
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.count(F.when(F.col("_delay") > late_after_s, 1)).alias("late_changes"),
                  F.max("_delay").alias("max_delay_s")))
+
+
+# Where each tenant dataset's rows live in the fleet's databases.
+TENANT_TABLES = {
+    "tenant_accounts": ("configuration", "cfac_accounts"),
+    "account_settings": ("configuration", "cfas_account_settings"),
+    "tenant_users": ("configuration", "cfus_users"),
+    "quote_lines": ("quoting", "uvli_line_items"),
+    "shared_quotes": ("quoting", "uvsq_shared_quotes"),
+}
+
+
+def range_bounds_table(spark: SparkSession, root: str) -> DataFrame:
+    """The range-partition layout of every region and tenant table, with what each partition holds."""
+    t = _tables(spark, root)
+    names = spark.createDataFrame([(d, *n) for d, n in TENANT_TABLES.items()],
+                                  "dataset STRING, schema_name STRING, table_name STRING")
+    return tenants.range_layout(t["range_partitions"], tenant_rows(t).join(names, "dataset"))

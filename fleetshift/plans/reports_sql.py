@@ -137,3 +137,27 @@ REPORTS_SQL.update({
     "stale_instance_urls": STALE_INSTANCE_URLS,
     "change_feed_lateness": CHANGE_FEED_LATENESS,
 })
+
+RANGE_BOUNDS_TABLE = """
+WITH parts AS (
+  SELECT *, lag(upper_bound) OVER w AS lower_bound, CAST(row_number() OVER w AS INTEGER) AS ordinal
+  FROM range_partitions
+  WINDOW w AS (PARTITION BY region, schema_name, table_name ORDER BY upper_bound NULLS LAST, partition_name)),
+ids AS (
+  SELECT region, 'configuration' AS schema_name, 'cfac_accounts' AS table_name, cfac_id AS id FROM tenant_accounts
+  UNION ALL SELECT region, 'configuration', 'cfas_account_settings', cfas_cfac_id FROM account_settings
+  UNION ALL SELECT region, 'configuration', 'cfus_users', cfus_cfac_id FROM tenant_users
+  UNION ALL SELECT region, 'quoting', 'uvli_line_items', uvli_cfac_id FROM quote_lines
+  UNION ALL SELECT region, 'quoting', 'uvsq_shared_quotes', uvsq_guid FROM shared_quotes),
+sized AS (SELECT region, schema_name, table_name, id, count(*) AS n FROM ids GROUP BY ALL),
+placed AS (
+  SELECT region, schema_name, table_name, id, n, min(ordinal) AS ordinal
+  FROM sized JOIN parts USING (region, schema_name, table_name)
+  WHERE upper_bound > id OR upper_bound IS NULL GROUP BY ALL)
+SELECT region, schema_name, table_name, partition_name, lower_bound, upper_bound, ordinal,
+       count(id) AS tenants, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows
+FROM parts LEFT JOIN placed USING (region, schema_name, table_name, ordinal)
+GROUP BY ALL
+"""
+
+REPORTS_SQL["range_bounds_table"] = RANGE_BOUNDS_TABLE

@@ -23,7 +23,6 @@ from fleetshift.sources import bundle
 from fleetshift.sources.store import VersionedStore
 from fleetshift.sources.tables import ROW_KEYS, ROW_TIMES, SCHEMAS, TENANT_COLUMNS, Tables
 
-NOW = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
 TRANSFER_SUMMARY = "dataset STRING, source_rows BIGINT, destination_rows BIGINT, new_cfac_id BIGINT"
 CHECKS_SCHEMA = "check_name STRING, passed BOOLEAN, source_only ARRAY<STRING>"
 
@@ -113,7 +112,7 @@ def dry_run_transfer(spark: SparkSession, root: str, account_name: str, source:
 
 def transfer_tenant(spark: SparkSession, root: str, account_name: str, source: str = "US",
                     destination: str = "STAGE", rewrite: bool = False, disable: bool = True,
-                    sanitize: bool = False, now: dt.datetime = NOW,
+                    sanitize: bool = False, now: dt.datetime | None = None,
                     work: str | None = None) -> DataFrame:
     """Move one tenant to another region under a new id, audit it, disable the source.
 
@@ -174,7 +173,7 @@ def transfer_tenant(spark: SparkSession, root: str, account_name: str, source: s
     audit = tenants.audit_messages(spark.createDataFrame(
         [(account_name, source, destination, plan.source_id, plan.new_id)],
         "account_name STRING, source_region STRING, destination_region STRING, "
-        "old_cfac_id BIGINT, new_cfac_id BIGINT"), now)
+        "old_cfac_id BIGINT, new_cfac_id BIGINT"), now or dt.datetime.now(dt.timezone.utc))
     audit.write.mode("append").parquet(f"{work}/log_messages")
     return spark.createDataFrame(summary, TRANSFER_SUMMARY)
 
@@ -328,7 +327,7 @@ def read_sql_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def transfer_tenant_v1(spark: SparkSession, root: str, account_name: str, bounds: DataFrame,
-                       source: str = "US", destination: str = "EU", now: dt.datetime = NOW,
+                       source: str = "US", destination: str = "EU", now: dt.datetime | None = None,
                        work: str | None = None) -> DataFrame:
     """Older move: keep the tenant id, split the destination's range partition, drop the source's.
 
@@ -391,7 +390,18 @@ def transfer_tenant_v1(spark: SparkSession, root: str, account_name: str, bounds
          (destination, f"Account {account_name}, cfac_id={tenant_id} transferred from {source}")],
         "region STRING, log_msg STRING")
     (msgs.select("region", F.lit("ACCOUNT TRANSFER").alias("logger"),
-                 F.lit(now).cast("timestamp").alias("msg_date"), "log_msg")
+                 F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("msg_date"), "log_msg")
      .write.mode("append").parquet(f"{work}/log_messages"))
     store.publish({}, staged)
     return spark.createDataFrame(summary, summary_schema)
+
+
+def import_settings(spark: SparkSession, root: str, decided: DataFrame, region: str,
+                    out: str | None = None) -> DataFrame:
+    """Write the import settings with the provisioned tenants' rows replaced; returns every row's change."""
+    out = out or session.work_path(spark, "import_settings")
+    stored = (_tables(spark, root)["service_rows"].where(F.col("dataset") == "cfim_import_settings")
+              .withColumnRenamed("id", "cfim_cfac_id"))
+    path = f"{out}/cfim_import_settings"
+    tenants.provision_import_settings(stored, decided, region).write.parquet(path)
+    return spark.read.parquet(path)

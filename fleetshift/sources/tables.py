@@ -39,6 +39,8 @@ SCHEMAS: dict[str, str] = {
         "cfim_default_product_assignment STRING, cfim_default_pricing_rule STRING, cfim_in_process INT, "
         "event_type STRING, target_url STRING, auth_key STRING, active BOOLEAN, payload STRING, "
         "http_status INT, created_at TIMESTAMP"),
+    "range_partitions": (
+        "region STRING, schema_name STRING, table_name STRING, partition_name STRING, upper_bound BIGINT"),
     "cluster_hosts": (
         "host STRING, region STRING, cluster STRING, pair_position INT, flush_mode INT, set_at TIMESTAMP"),
     "host_probes": (

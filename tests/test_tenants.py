@@ -209,3 +209,36 @@ def test_support_user_sync_adds_and_deactivation_wins(spark):
     deactivate = spark.createDataFrame([(1,), (3,)], "cfus_id BIGINT")
     got = {r["cfus_id"]: r["cfus_active"] for r in tenants.sync_support_users(users, add, deactivate).collect()}
     assert got == {1: False, 2: True, 3: False}
+
+
+def test_range_layout_places_ties_missing_ids_and_uncovered_rows(spark):
+    parts = spark.createDataFrame(
+        [("R", "s", "t", "b", 5), ("R", "s", "t", "a", 5), ("R", "s", "t", "low", 3), ("R", "s", "t", "rest", None),
+         ("R", "s", "u", "only", 3)],
+        "region STRING, schema_name STRING, table_name STRING, partition_name STRING, upper_bound BIGINT")
+    rows = spark.createDataFrame(
+        [("R", "s", "t", 2, 10), ("R", "s", "t", 3, 20), ("R", "s", "t", 4, 1), ("R", "s", "t", 5, 7),
+         ("R", "s", "t", None, 2), ("R", "s", "u", 3, 9)],
+        "region STRING, schema_name STRING, table_name STRING, tenant_id BIGINT, rows BIGINT")
+    got = {(r["table_name"], r["partition_name"]): (r["lower_bound"], r["ordinal"], r["tenants"], r["rows"])
+           for r in tenants.range_layout(parts, rows).collect()}
+    assert got == {("t", "low"): (None, 1, 1, 10), ("t", "a"): (3, 2, 2, 21), ("t", "b"): (5, 3, 0, 0),
+                   ("t", "rest"): (5, 4, 1, 9), ("u", "only"): (None, 1, 0, 0)}
+
+
+def test_provisioning_import_settings_twice_gives_the_same_table(spark):
+    settings = spark.createDataFrame(
+        [("EU", 1, "/old", "X", None, 1), ("EU", 2, None, None, None, None), ("US", 1, "/us", "X", "Y", 0)],
+        "region STRING, cfim_cfac_id BIGINT, cfim_import_dir STRING, cfim_default_product_assignment STRING, "
+        "cfim_default_pricing_rule STRING, cfim_in_process INT")
+    directory = spark.createDataFrame([("a", "EU", 1), ("c", "EU", 3), ("d", "EU", 4), ("D ", "EU", 5)],
+                                      "account_name STRING, region STRING, partition_id BIGINT")
+    requests = spark.createDataFrame([("A", "/n1"), ("c", "/n3"), ("d", "/n4")], "account_name STRING, import_dir STRING")
+    decided = tenants.provision_imports(requests, directory, "EU")
+    once = tenants.provision_import_settings(settings, decided, "EU")
+    got = {(r["region"], r["cfim_cfac_id"]): (r["cfim_import_dir"], r["previous_import_dir"], r["change"])
+           for r in once.collect()}
+    assert got == {("EU", 1): ("/n1", "/old", "REPLACED"), ("EU", 3): ("/n3", None, "ADDED"),
+                   ("EU", 2): (None, None, "KEPT"), ("US", 1): ("/us", "/us", "KEPT")}
+    twice = tenants.provision_import_settings(once, decided, "EU")
+    assert sorted(map(str, once.select(settings.columns).collect())) == sorted(map(str, twice.select(settings.columns).collect()))
