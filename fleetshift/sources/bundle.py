@@ -4,11 +4,12 @@ Layout of a bundle folder::
 
     _START                       written before any data, holds the export's id
     <schema_name>.<table_name>/  one Parquet dataset per table (data only)
-    _manifest/                   (schema_name, table_name, dataset, rows)
+    _manifest/                   (schema_name, table_name, dataset, rows, checksum)
     _END                         written last, with the same id; else the bundle is incomplete
 
-Row counts come from ``DataFrame.observe`` during the write, so exporting a
-dataset reads it once.
+Row counts and checksums come from ``DataFrame.observe`` during the write, so
+exporting a dataset reads it once.  A checksum is a sum over row hashes: it
+doesn't depend on the order of rows or files.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetshift.functions.joins import in_parallel
 from fleetshift.sources import fs
 
-MANIFEST_SCHEMA = "schema_name STRING, table_name STRING, dataset STRING, rows BIGINT"
+MANIFEST_SCHEMA = "schema_name STRING, table_name STRING, dataset STRING, rows BIGINT, checksum STRING"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,14 @@ class BundleTable:
         return f"{self.schema_name}.{self.table_name}"
 
 
+def checksum(df: DataFrame) -> Column:
+    """Aggregate of ``df``'s rows that any changed, missing or added value alters."""
+    columns = [df[f"`{c}`"] for c in df.columns]
+    # Hashing skips nulls, so their places are hashed as well.
+    row = F.xxhash64(*columns, F.concat(*[c.isNull().cast("int").cast("string") for c in columns]))
+    return F.coalesce(F.sum(row.cast("decimal(20,0)")), F.lit(0)).cast("string")
+
+
 def export_bundle(spark: SparkSession, tables: list[BundleTable], path: str,
                   max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write each table's rows as its own dataset, replacing earlier exports.
@@ -51,16 +60,16 @@ def export_bundle(spark: SparkSession, tables: list[BundleTable], path: str,
 
     def export(t: BundleTable):
         obs = Observation(f"export_{t.dataset}_{id(t)}")
-        (t.rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        (t.rows.observe(obs, F.count(F.lit(1)).alias("rows"), checksum(t.rows).alias("checksum"))
          .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
          .parquet(f"{path}/{t.file_name}"))
-        return (t.schema_name, t.table_name, t.dataset, int(obs.get["rows"]))
+        return (t.schema_name, t.table_name, t.dataset, int(obs.get["rows"]), obs.get["checksum"])
 
     manifest = in_parallel(export, tables)
     spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1) \
         .write.mode("overwrite").parquet(f"{path}/_manifest")
     fs.write_text(spark, f"{path}/_END", export_id)
-    return spark.read.parquet(f"{path}/_manifest")
+    return read_manifest(spark, path).drop("checksum")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -84,21 +93,26 @@ def validate_bundle(spark: SparkSession, path: str, file_to_dataset: Mapping[str
 
     One row per dataset named in the manifest or present in the bundle:
     manifest_rows, found_rows and a status of MISSING, UNLISTED,
-    COUNT_MISMATCH or OK.  ``valid`` is true on every row only when all are OK
+    COUNT_MISMATCH, CHECKSUM_MISMATCH or OK.  ``valid`` is true on every row only when all are OK
     and the end marker exists.
     """
     present = {name: folder for name, folder in bundle_datasets(spark, path).items()
                if any(f.endswith(".parquet") for f in fs.list_files(spark, folder))}
-    found = in_parallel(lambda item: (file_to_dataset.get(item[0], item[0]), spark.read.parquet(item[1]).count()),
-                        present.items())
-    found_df = spark.createDataFrame(found, "dataset STRING, found_rows BIGINT")
-    manifest = (read_manifest(spark, path).select("dataset", F.col("rows").alias("manifest_rows"))
+
+    def measure(item: tuple[str, str]) -> tuple:
+        rows = spark.read.parquet(item[1])
+        return file_to_dataset.get(item[0], item[0]), *rows.agg(F.count("*"), checksum(rows)).first()
+
+    found_df = spark.createDataFrame(in_parallel(measure, present.items()),
+                                     "dataset STRING, found_rows BIGINT, found_checksum STRING")
+    manifest = (read_manifest(spark, path).select("dataset", F.col("rows").alias("manifest_rows"), "checksum")
                 if fs.exists(spark, f"{path.rstrip('/')}/_manifest")
-                else spark.createDataFrame([], "dataset STRING, manifest_rows BIGINT"))
+                else spark.createDataFrame([], "dataset STRING, manifest_rows BIGINT, checksum STRING"))
     complete = is_complete(spark, path)
     status = (F.when(F.col("found_rows").isNull(), "MISSING")
               .when(F.col("manifest_rows").isNull(), "UNLISTED")
               .when(F.col("found_rows") != F.col("manifest_rows"), "COUNT_MISMATCH")
+              .when(F.col("found_checksum") != F.col("checksum"), "CHECKSUM_MISMATCH")
               .otherwise("OK"))
     checked = manifest.join(found_df, "dataset", "full_outer").withColumn("status", status).cache()
     all_ok = (checked.where(F.col("status") != "OK").limit(1).count() == 0

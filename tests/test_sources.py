@@ -53,6 +53,9 @@ def test_bundle_validation_reports_missing_and_mismatched(spark, tmp_path):
     spark.range(2).write.mode("overwrite").parquet(os.path.join(path, "s.b"))
     bad = {r["dataset"]: r["status"] for r in bundle.validate_bundle(spark, path, routes).collect()}
     assert bad == {"da": "OK", "db": "COUNT_MISMATCH"}
+    b.withColumn("id", F.when(F.col("id") > 0, F.col("id"))).write.mode("overwrite").parquet(os.path.join(path, "s.b"))
+    bad = {r["dataset"]: r["status"] for r in bundle.validate_bundle(spark, path, routes).collect()}
+    assert bad == {"da": "OK", "db": "CHECKSUM_MISMATCH"}
 
 
 def test_a_new_store_sees_what_was_published(spark, tmp_path):
