@@ -13,6 +13,7 @@ catalog, mappings) are broadcast only after their size has been checked.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -565,3 +566,34 @@ def provision_import_settings(settings: DataFrame, decided: DataFrame, region: s
         *[F.when(replaced, F.col(f"_new.{b}")).otherwise(F.col(a)).alias(a) for a, b in values.items()],
         F.col("cfim_import_dir").alias("previous_import_dir"),
         F.when(~replaced, "KEPT").when(F.col("_stored"), "REPLACED").otherwise("ADDED").alias("change"))
+
+
+def requested_support_users(requests: DataFrame) -> DataFrame:
+    """Per region and email of all requests: the last wish, and whether any was to activate.
+
+    Requests count by time, then id.  An email in both lists of one request is
+    deactivated.  Null lists and null or blank emails are ignored.
+    """
+    order = ["requested_at", "request_id"]
+    named = reduce(DataFrame.unionByName, [
+        requests.select("region", *order, F.explode(emails).alias("email"), F.lit(wish).alias("wish"))
+        for emails, wish in (("new_users", True), ("inactivate_users", False))])
+    return (named.withColumn("email", F.lower(F.trim("email"))).where("email <> ''")
+            .groupBy("region", "email", *order).agg(F.bool_and("wish").alias("wish"))
+            .groupBy("region", "email").agg(F.max_by("wish", F.struct(*order)).alias("wish"),
+                                            F.bool_or("wish").alias("wanted")))
+
+
+def support_user_states(users: DataFrame, requested: DataFrame) -> DataFrame:
+    """What applying ``requested_support_users`` does to each named support user."""
+    stored = (users.where(F.col("cfus_role") == "support")
+              .withColumn("email", F.lower(F.trim("cfus_email"))).join(requested, ["region", "email"])
+              .groupBy("region", "email")
+              .agg(F.count("*").alias("stored_users"),
+                   F.count_if(~F.col("cfus_active").eqNullSafe(F.col("wish"))).alias("changed_users")))
+    zero = F.lit(0).cast("bigint")
+    created = F.col("stored_users").isNull() & F.col("wanted")
+    return requested.join(stored, ["region", "email"], "left").select(
+        "region", "email", F.coalesce("stored_users", zero).alias("stored_users"), created.alias("created"),
+        F.when(F.col("stored_users").isNotNull() | created, F.col("wish")).alias("active"),
+        F.coalesce("changed_users", zero).alias("changed_users"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetshift import session
-from fleetshift.functions.joins import in_parallel
+from fleetshift.functions.joins import in_parallel, sequence_number
 from fleetshift.functions.text import name_key
 from fleetshift.operators import masking, tenants
 from fleetshift.plans.staging import MASKED_EMAIL, MASKED_PASSWORD
@@ -229,6 +229,18 @@ def file_routes(catalog: DataFrame) -> dict[str, str]:
     return {f"{r[0]}.{r[1]}": r[2] for r in rows}
 
 
+def stage_loaded(store: VersionedStore, dataset: str, incoming: DataFrame) -> dict[tuple[str, str], str]:
+    """Stage a dataset's rows with ``incoming`` loaded over them, for the regions it names alone."""
+    staged = {}
+    for (region,) in incoming.select("region").distinct().collect():
+        if region is None:
+            raise tenants.TransferRefused(f"{dataset}: rows without a region")
+        result = tenants.replace_rows(store.read_region(dataset, region), incoming.where(F.col("region") == region),
+                                      ["region", *ROW_KEYS[dataset]], [ROW_TIMES[dataset]])
+        staged[dataset, region] = store.stage_region(dataset, region, result)
+    return staged
+
+
 def import_bundle(spark: SparkSession, root: str, path: str, work: str | None = None) -> DataFrame:
     """Load every dataset of a valid bundle with replace semantics.
 
@@ -249,13 +261,11 @@ def import_bundle(spark: SparkSession, root: str, path: str, work: str | None =
         if ds is None:
             continue
         incoming = spark.read.parquet(file_path)
-        result = tenants.replace_rows(store.read(ds), incoming, ["region", *ROW_KEYS[ds]], [ROW_TIMES[ds]])
-        staged[ds] = store.stage(ds, result)
-        out.append((schema_name, table_name, ds, incoming.count(),
-                    spark.read.parquet(staged[ds]).count()))
-    store.publish(staged)
+        staged |= stage_loaded(store, ds, incoming)
+        out.append((schema_name, table_name, ds, incoming.count()))
+    store.publish({}, staged)
     return spark.createDataFrame(
-        out, "schema_name STRING, table_name STRING, dataset STRING, rows_loaded BIGINT, "
+        [(*row, store.read(row[2]).count()) for row in out], "schema_name STRING, table_name STRING, dataset STRING, rows_loaded BIGINT, "
              "rows_after BIGINT")
 
 
@@ -266,7 +276,7 @@ def import_tenant_bundle(spark: SparkSession, root: str, path: str, region: str,
     Reports, per manifest table, the bundle's rows and the destination rows of
     the tenant before and after.  An invalid bundle loads nothing.
     """
-    t = _tables(spark, root)
+    session.prepare(spark)
     listed = bundle.read_manifest(spark, path).collect()
     manifest = {r["dataset"]: r["rows"] for r in listed}
     folders = bundle.bundle_datasets(spark, path)
@@ -280,18 +290,16 @@ def import_tenant_bundle(spark: SparkSession, root: str, path: str, region: str,
         tcol = TENANT_COLUMNS[ds]
 
         def tenant_rows(df: DataFrame) -> int:
-            return df.where((F.col("region") == region) & (F.col(tcol) == tenant_id)).count()
+            return df.where(F.col(tcol) == tenant_id).count()
 
-        before = tenant_rows(t[ds])
-        after = before
+        before = after = tenant_rows(store.read_region(ds, region))
         if valid:
-            result = tenants.replace_rows(store.read(ds), spark.read.parquet(present[ds]),
-                                          ["region", *ROW_KEYS[ds]], [ROW_TIMES[ds]])
-            staged[ds] = store.stage(ds, result)
-            after = tenant_rows(spark.read.parquet(staged[ds]))
+            staged |= stage_loaded(store, ds, spark.read.parquet(present[ds]))
+            if (ds, region) in staged:
+                after = tenant_rows(spark.read.parquet(staged[ds, region]))
         out.append((ds, n, before, after, valid))
     if valid:
-        store.publish(staged)
+        store.publish({}, staged)
     return spark.createDataFrame(
         out, "dataset STRING, bundle_rows BIGINT, rows_before BIGINT, rows_after BIGINT, "
              "loaded BOOLEAN")
@@ -405,3 +413,27 @@ def import_settings(spark: SparkSession, root: str, decided: DataFrame, region:
     path = f"{out}/cfim_import_settings"
     tenants.provision_import_settings(stored, decided, region).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def support_user_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply all requests for support users, write the user table, and report each named user.
+
+    Created users belong to no tenant and have no password yet; their ids follow the highest.
+    """
+    t = _tables(spark, root)
+    users = t["tenant_users"]
+    out = out or session.work_path(spark, "support_user_lists")
+    tenants.support_user_states(users, tenants.requested_support_users(t["support_user_requests"])) \
+        .write.parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    wishes = report.where("stored_users > 0").select("region", F.col("email").alias("_email"), F.col("active").alias("_wish"))
+    support = F.when(F.col("cfus_role") == "support", F.lower(F.trim("cfus_email")))
+    changed = (users.withColumn("_email", support).join(wishes, ["region", "_email"], "left")
+               .withColumn("cfus_active", F.when(F.col("_wish").isNotNull(), F.col("_wish")).otherwise(F.col("cfus_active")))
+               .select(users.columns))
+    top = users.agg(F.max("cfus_id")).first()[0] or 0
+    created = sequence_number(report.where("created"), ["region", "email"], "_n").select(
+        (F.col("_n") + top).alias("cfus_id"), "region", F.col("email").alias("cfus_email"),
+        F.lit("support").alias("cfus_role"), F.col("active").alias("cfus_active"))
+    changed.unionByName(created, allowMissingColumns=True).write.parquet(f"{out}/tenant_users")
+    return report

@@ -91,3 +91,23 @@ TENANCY_SQL = {
     "export_region_bundle": EXPORT_REGION_BUNDLE,
     "write_sql_dump": WRITE_SQL_DUMP,
 }
+
+SUPPORT_USER_LISTS = """
+WITH named AS (
+  SELECT region, requested_at, request_id, lower(trim(unnest(new_users))) AS email, true AS wish FROM support_user_requests
+  UNION ALL
+  SELECT region, requested_at, request_id, lower(trim(unnest(inactivate_users))), false FROM support_user_requests),
+steps AS (SELECT region, email, requested_at, request_id, bool_and(wish) AS wish
+          FROM named WHERE email <> '' GROUP BY ALL),
+last AS (SELECT region, email, wish, bool_or(wish) OVER p AS wanted,
+                row_number() OVER (p ORDER BY requested_at DESC, request_id DESC) AS n
+         FROM steps WINDOW p AS (PARTITION BY region, email)),
+users AS (SELECT region, lower(trim(cfus_email)) AS email, cfus_id, cfus_active FROM tenant_users WHERE cfus_role = 'support')
+SELECT region, email, count(cfus_id) AS stored_users, count(cfus_id) = 0 AND wanted AS created,
+       CASE WHEN count(cfus_id) > 0 OR wanted THEN wish END AS active,
+       count(cfus_id) FILTER (WHERE cfus_active IS DISTINCT FROM wish) AS changed_users
+FROM last LEFT JOIN users USING (region, email) WHERE n = 1
+GROUP BY region, email, wish, wanted
+"""
+
+TENANCY_SQL["support_user_lists"] = SUPPORT_USER_LISTS

@@ -57,7 +57,7 @@ class VersionedStore:
         slices = self.slices.get(name, {})
         if not slices:
             return whole
-        out = whole.where(~F.col("region").isin(*slices))
+        out = whole.where(~F.col("region").isin(*slices) | F.col("region").isNull())
         for region_path in slices.values():
             # A region whose schema has changed may carry other columns.
             out = out.unionByName(self.spark.read.parquet(region_path), allowMissingColumns=True)

@@ -39,6 +39,9 @@ SCHEMAS: dict[str, str] = {
         "cfim_default_product_assignment STRING, cfim_default_pricing_rule STRING, cfim_in_process INT, "
         "event_type STRING, target_url STRING, auth_key STRING, active BOOLEAN, payload STRING, "
         "http_status INT, created_at TIMESTAMP"),
+    "support_user_requests": (
+        "request_id BIGINT, region STRING, requested_at TIMESTAMP, new_users ARRAY<STRING>, "
+        "inactivate_users ARRAY<STRING>"),
     "range_partitions": (
         "region STRING, schema_name STRING, table_name STRING, partition_name STRING, upper_bound BIGINT"),
     "cluster_hosts": (

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("tenant_directory", "tenant_accounts", "account_settings", "tenant_users", "quote_lines",
           "shared_quotes", "line_changes", "table_catalog", "server_settings", "migration_scripts",
-          "host_probes", "log_lines", "service_rows", "cluster_hosts", "range_partitions")
+          "host_probes", "log_lines", "service_rows", "cluster_hosts", "range_partitions", "support_user_requests")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

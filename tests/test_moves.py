@@ -59,6 +59,6 @@ def test_a_stopped_export_and_an_empty_dataset_are_invalid(spark):
     fs.write_text(spark, f"{path}/_START", "a later export that never ended")
     assert not bundle.is_valid(bundle.validate_bundle(spark, path, {"s.a": "a", "s.b": "b"}))
     fs.write_text(spark, f"{path}/s.c/_SUCCESS", "")
-    spark.createDataFrame([("s", "c", "c", 1)], bundle.MANIFEST_SCHEMA).write.mode("append").parquet(f"{path}/_manifest")
+    spark.createDataFrame([("s", "c", "c", 1, None)], bundle.MANIFEST_SCHEMA).write.mode("append").parquet(f"{path}/_manifest")
     status = {r["dataset"]: r["status"] for r in bundle.validate_bundle(spark, path, {"s.a": "a", "s.b": "b", "s.c": "c"}).collect()}
     assert status == {"a": "OK", "b": "OK", "c": "MISSING"}

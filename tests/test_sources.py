@@ -71,3 +71,24 @@ def test_a_new_store_sees_what_was_published(spark, tmp_path):
     again = VersionedStore(spark, base, work)
     assert sorted(tuple(r) for r in again.read("tenant_accounts").select("region", "cfac_id").collect()) == [
         ("EU", 3), ("US", 1)]
+
+
+def test_importing_a_region_rewrites_only_that_region_and_the_latest_row_wins(spark, tmp_path):
+    import datetime as dt
+    from fleetshift.plans import tenancy
+    from fleetshift.sources.store import VersionedStore
+    from fleetshift.sources.tables import schema_of
+    root, path, work = (str(tmp_path / name) for name in ("root", "bundle", "work"))
+    day = [dt.datetime(2026, 1, d) for d in (1, 2, 3)]
+    accounts = schema_of("tenant_accounts")
+    spark.createDataFrame([(1, "EU", "old", day[0]), (2, "EU", "kept", day[0]), (1, "US", "us", day[0]),
+                           (3, None, "nowhere", day[0])], accounts).write.parquet(f"{root}/tenant_accounts.parquet")
+    spark.createDataFrame([("EU", "c", "accounts", False, "tenant_accounts")], schema_of("table_catalog")) \
+        .write.parquet(f"{root}/table_catalog.parquet")
+    incoming = spark.createDataFrame([(1, "EU", "late", day[2]), (1, "EU", "early", day[1])], accounts)
+    bundle.export_bundle(spark, [bundle.BundleTable("c", "accounts", "tenant_accounts", incoming)], path)
+    report = tenancy.import_bundle(spark, root, path, work).collect()
+    assert [(r["rows_loaded"], r["rows_after"]) for r in report] == [(2, 4)]
+    store = VersionedStore(spark, root, work)
+    assert not store.current and set(store.slices["tenant_accounts"]) == {"EU"}
+    assert sorted(r["cfac_guid"] for r in store.read("tenant_accounts").collect()) == ["kept", "late", "nowhere", "us"]

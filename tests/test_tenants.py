@@ -242,3 +242,25 @@ def test_provisioning_import_settings_twice_gives_the_same_table(spark):
                    ("EU", 2): (None, None, "KEPT"), ("US", 1): ("/us", "/us", "KEPT")}
     twice = tenants.provision_import_settings(once, decided, "EU")
     assert sorted(map(str, once.select(settings.columns).collect())) == sorted(map(str, twice.select(settings.columns).collect()))
+
+
+def test_support_user_requests_apply_in_order(spark, tmp_path):
+    import datetime as dt
+    from fleetshift.plans import tenancy
+    from fleetshift.sources.tables import schema_of
+    root, out = str(tmp_path / "root"), str(tmp_path / "out")
+    day = [dt.datetime(2026, 1, d) for d in (1, 2)]
+    spark.createDataFrame(  # emails made up for the test
+        [(2, "EU", day[0], ["new@x.test", None, " "], None), (1, "EU", day[0], [" A@x.test"], ["new@x.test", "gone@x.test"]),
+         (3, "EU", day[1], ["a@x.test"], ["a@x.test"])], schema_of("support_user_requests")) \
+        .write.parquet(f"{root}/support_user_requests.parquet")
+    spark.createDataFrame(
+        [(1, 7, "EU", "a@X.test ", None, "support", None, None), (2, 7, "EU", "a@x.test", None, "admin", True, None),
+         (3, 7, "US", "a@x.test", None, "support", True, None)], schema_of("tenant_users")) \
+        .write.parquet(f"{root}/tenant_users.parquet")
+    report = tenancy.support_user_lists(spark, root, out).collect()
+    assert sorted(tuple(r) for r in report if r["email"] != "gone@x.test") == [
+        ("EU", "a@x.test", 1, False, False, 1), ("EU", "new@x.test", 0, True, True, 0)]
+    assert [tuple(r) for r in report if r["email"] == "gone@x.test"] == [("EU", "gone@x.test", 0, False, None, 0)]
+    users = spark.read.parquet(f"{out}/tenant_users").orderBy("cfus_id").collect()
+    assert [(r["cfus_id"], r["cfus_active"]) for r in users] == [(1, False), (2, True), (3, True), (4, True)]
