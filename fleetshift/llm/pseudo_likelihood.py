@@ -4,7 +4,12 @@ The network hides one word and predicts it from the two words on either side.
 Its inputs and outputs are word classes: words hashed to one of 4,096 numbers.
 A class is predicted digit by digit, to the base 16 and given the digits before,
 which gives a proper distribution over all classes from three small softmaxes.
-A document's score is the sum of the log probabilities of its words.
+Within its class, a word has its share of the class's uses in the corpus; all
+words that the corpus lacks count together as one more use.  A document's score
+is the sum of the log probabilities of its words.
+
+Words are counted over the whole corpus, and the counts stay a distributed
+table.  Tasks look up common words in a bounded copy; the others are joined.
 
 Training covers the whole corpus.  A start model is fitted on the driver to a
 bounded sample.  From it, every task trains on all documents it reads, masking
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +29,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetshift.llm.batches import ROWS, id_and_text, map_texts, prepare, texts_of
+from fleetshift import session
+from fleetshift.llm.batches import ROWS, id_and_text, map_texts, prepare, stored, texts_of
 
 BASE, DIGITS = 16, 3
 CLASSES = BASE ** DIGITS
@@ -34,17 +41,24 @@ STEP_WORDS = 4096
 MASKED = 4                        # in training, one word in so many is masked and predicted
 
 
-def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word classes, the classes around each, and the number of words of each text."""
+COMMON = 1 << 20                  # a word is common if at least one use in so many is its own
+
+
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes that stand for the words of all texts, and the number of words of each text."""
     split = [t.split() for t in texts]
     sizes = np.fromiter(map(len, split), np.int64, len(split))
-    hashes = map(xxhash.xxh32_intdigest, chain.from_iterable(split))
-    words = (np.fromiter(hashes, np.uint32, sizes.sum()) % CLASSES).astype(np.int32)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, sizes.sum()), sizes
+
+
+def windows(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word classes and the classes around each."""
+    words = (hashes % np.uint64(CLASSES)).astype(np.int32)
     gap = max(CONTEXT)
-    padded = np.full(len(words) + gap * (len(texts) + 1), EDGE, np.int32)
-    at = np.arange(len(words)) + gap * (1 + np.repeat(np.arange(len(texts)), sizes))
+    padded = np.full(len(words) + gap * (len(sizes) + 1), EDGE, np.int32)
+    at = np.arange(len(words)) + gap * (1 + np.repeat(np.arange(len(sizes)), sizes))
     padded[at] = words
-    return words, np.stack([padded[at + k] for k in CONTEXT], 1), sizes
+    return words, np.stack([padded[at + k] for k in CONTEXT], 1)
 
 
 class WindowNetwork:
@@ -121,8 +135,7 @@ def start_network(texts: DataFrame, documents: int = 500) -> WindowNetwork:
     picked = texts.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     sample = texts.join(F.broadcast(picked), "doc_id").orderBy("doc_id", "text").select("text").toPandas()
     network = WindowNetwork()
-    words, around, _ = windows(sample["text"].fillna("").tolist())
-    network.learn(words, around)
+    network.learn(*windows(*hashed_words(sample["text"].fillna("").tolist())))
     return network
 
 
@@ -136,7 +149,7 @@ def train_network(texts: DataFrame) -> WindowNetwork:
         network.weights = {k: v.copy() for k, v in shared.value.weights.items()}
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
-                words, around, _ = windows(texts_of(batch.slice(at, ROWS)))
+                words, around = windows(*hashed_words(texts_of(batch.slice(at, ROWS))))
                 masked = slice(len(words) % MASKED, None, MASKED)
                 network.learn(words[masked], around[masked])
                 total += len(words)
@@ -170,26 +183,83 @@ def train_network(texts: DataFrame) -> WindowNetwork:
     return network
 
 
-def score_documents(df: DataFrame, network: WindowNetwork | None = None, id_col: str = "doc_id",
+class WordShares(NamedTuple):
+    """Uses of the corpus's words, for the chance of a word within its class."""
+
+    uses: DataFrame         # every word (its hash) and its uses
+    totals: np.ndarray      # uses of each class, with one more for words that the corpus lacks
+    common: np.ndarray      # sorted hashes of the common words, closed by the largest number
+    common_uses: np.ndarray
+
+
+def count_words(texts: DataFrame) -> WordShares:
+    """Count every word of the corpus."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                words, uses = np.unique(hashed_words(texts_of(batch.slice(at, ROWS)))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(uses)], ["word", "uses"])
+
+    spark = texts.sparkSession
+    prepare(spark)
+    uses = stored(texts.select("text").mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses")),
+                  session.work_path(spark, "word_uses"))
+    totals = np.ones(CLASSES)
+    for row in uses.groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.sum("uses").alias("uses")).collect():
+        totals[row["class"]] += row["uses"]
+    # At most COMMON words can have so large a share.
+    common = uses.where(F.col("uses") >= (totals.sum() - CLASSES) / COMMON).toPandas()
+    hashes = np.append(common["word"].to_numpy(np.int64).view(np.uint64), np.uint64(2 ** 64 - 1))
+    order = np.argsort(hashes, kind="stable")
+    return WordShares(uses, totals, hashes[order], np.append(common["uses"].to_numpy(np.int64), 1)[order])
+
+
+class CorpusModel(NamedTuple):
+    network: WindowNetwork
+    shares: WordShares
+
+
+def train_model(texts: DataFrame) -> CorpusModel:
+    """Learn from all of ``texts``, which has the columns ``doc_id`` and ``text``."""
+    return CorpusModel(train_network(texts), count_words(texts))
+
+
+def score_documents(df: DataFrame, model: CorpusModel | None = None, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (summed) and ``per_word`` (its mean).
 
-    Without a ``network``, one is trained on the documents themselves.  Null and
+    Without a ``model``, one is trained on the documents themselves.  Null and
     blank texts have no words, a sum of 0 and a null mean.  Repeated rows and
     rows with a null key each give a row; an empty table gives none.
     """
+    spark = df.sparkSession
     texts = id_and_text(df, id_col, text_col)
-    shared = prepare(df.sparkSession).broadcast(network or train_network(texts))
+    network, shares = model or train_model(texts)
+    shared = prepare(spark).broadcast((network, np.log(shares.totals), shares.common, np.log(shares.common_uses)))
 
     def work():
-        network = shared.value
+        network, totals, common, common_uses = shared.value
 
         def step(batch: pa.RecordBatch) -> list:
-            words, around, sizes = windows(texts_of(batch))
-            logs = network.log_probabilities(words, around)
-            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
-            return [batch.column("doc_id"), pa.array(sizes), pa.array(sums),
-                    [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]]
+            hashes, sizes = hashed_words(texts_of(batch))
+            words, around = windows(hashes, sizes)
+            at = np.searchsorted(common, hashes)
+            rare = common[at] != hashes
+            logs = network.log_probabilities(words, around) - totals[words] + np.where(rare, 0, common_uses[at])
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            ends = np.cumsum(np.bincount(text[rare], minlength=len(sizes)))
+            return [batch.column("row"), batch.column("doc_id"), pa.array(sizes), pa.array(np.bincount(text, logs, len(sizes))),
+                    pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), hashes[rare].view(np.int64))]
         return step
 
-    return map_texts(texts, work, "doc_id long, n_words long, log_likelihood double, per_word double")
+    # Stored, so that the row numbers stay as they are.
+    scored = stored(map_texts(texts.withColumn("row", F.monotonically_increasing_id()), work,
+                              "row long, doc_id long, n_words long, common double, rare array<long>"),
+                    session.work_path(spark, "likelihood"))
+    # A word used once or never adds log 1.
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(shares.uses.where("uses > 1"), "word")
+            .groupBy("row").agg(F.sum(F.log("uses")).alias("rare")))
+    return (scored.drop("rare").join(rare, "row", "left")
+            .withColumn("log_likelihood", F.col("common") + F.coalesce("rare", F.lit(0.0)))
+            .select("doc_id", "n_words", "log_likelihood",
+                    F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("per_word")))

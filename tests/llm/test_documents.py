@@ -192,6 +192,21 @@ def test_pseudo_likelihood_prefers_what_the_corpus_repeats(docs):
     assert all((found[i]["n_words"], found[i]["log_likelihood"], found[i]["per_word"]) == (0, 0, None) for i in (101, 102))
 
 
+def test_likelihood_tells_words_of_one_class_apart(docs, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "COMMON", 8)  # some words are looked up, others joined
+    classes: dict[int, list[str]] = {}
+    for i in range(20_000):  # invented words
+        hashes, _ = pseudo_likelihood.hashed_words([f"w{i}"])
+        classes.setdefault(int(hashes[0]) % pseudo_likelihood.CLASSES, []).append(f"w{i}")
+    often, seldom, once, unseen = next(c for c in classes.values() if len(c) > 3)[:4]
+    corpus = docs([(1, f"{often} " * 90), (2, f"{seldom} " * 8), (3, f"{once} other words")])
+    model = pseudo_likelihood.train_model(id_and_text(corpus))
+    table = docs([(1, often), (2, seldom), (3, once), (4, unseen), (None, f"{seldom} {seldom}")])
+    found = {r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_documents(table, model).collect()}
+    assert [found[1] - found[i] for i in (2, 3, 4)] == pytest.approx([np.log(90 / 8), np.log(90), np.log(90)])
+    assert len(found) == 5
+
+
 def test_word_probabilities_sum_to_one():
     network = pseudo_likelihood.WindowNetwork()
     words = np.arange(pseudo_likelihood.CLASSES, dtype=np.int32)
