@@ -13,8 +13,8 @@ table.  Tasks look up common words in a bounded copy; the others are joined.
 
 Training covers the whole corpus.  A start model is fitted on the driver to a
 bounded sample.  From it, every task trains on all documents it reads, masking
-a quarter of their words.  The tasks' parameters are averaged block by block in
-a shuffle, weighted by words.
+a quarter of their words at a time until each was predicted once.  The tasks'
+parameters are averaged block by block in a shuffle, weighted by words.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ CONTEXT = (-2, -1, 1, 2)
 EMBEDDING, HIDDEN = 8, 24
 EDGE = CLASSES                    # stands for what lies beyond a text's ends
 STEP_WORDS = 4096
-MASKED = 4                        # in training, one word in so many is masked and predicted
+MASKED = 4                        # in training, one word in so many is masked at a time
 
 
 COMMON = 1 << 20                  # a word is common if at least one use in so many is its own
@@ -150,8 +150,8 @@ def train_network(texts: DataFrame) -> WindowNetwork:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 words, around = windows(*hashed_words(texts_of(batch.slice(at, ROWS))))
-                masked = slice(len(words) % MASKED, None, MASKED)
-                network.learn(words[masked], around[masked])
+                for first in range(MASKED):
+                    network.learn(words[first::MASKED], around[first::MASKED])
                 total += len(words)
         if total:
             for name, values in network.weights.items():

@@ -192,6 +192,16 @@ def test_pseudo_likelihood_prefers_what_the_corpus_repeats(docs):
     assert all((found[i]["n_words"], found[i]["log_likelihood"], found[i]["per_word"]) == (0, 0, None) for i in (101, 102))
 
 
+def test_every_word_is_predicted_in_training(docs):
+    # Made-up text: each word follows from the one before, and stands at one offset of the mask.
+    table = docs([(i, "north east south west " * 100) for i in range(400)]).repartition(1)
+    network = pseudo_likelihood.train_network(id_and_text(table))
+    start = pseudo_likelihood.start_network(id_and_text(table))
+    words, around = pseudo_likelihood.windows(*pseudo_likelihood.hashed_words(["north east south west " * 9]))
+    gain = network.log_probabilities(words, around) - start.log_probabilities(words, around)
+    assert gain.reshape(-1, 4).mean(0).min() > 0
+
+
 def test_likelihood_tells_words_of_one_class_apart(docs, monkeypatch):
     monkeypatch.setattr(pseudo_likelihood, "COMMON", 8)  # some words are looked up, others joined
     classes: dict[int, list[str]] = {}
