@@ -10,7 +10,8 @@ a vector closer than the ones in hand would have been met with the probability
 asked for.
 
 A query first searches its own cell.  The distance found there bounds which
-other cells the test still allows, and only those are searched.
+other cells the test still allows, and only those are searched.  Many queries
+can reach one cell, so a task gets a part of a cell and a block of its queries.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from fleetshift.llm.batches import prepare, stored
 
 DIMENSIONS = 8        # even, which gives the chi-square law a closed form
 CELL_VECTORS = 20_000
+BLOCK_QUERIES = 20_000  # queries that a task searches a cell part for at a time
 SAMPLE = 20_000       # projected vectors that place the cells
 LEAF = 64
 SLACK = 1e-5          # rounding of projected distances
@@ -226,12 +228,19 @@ def nearest_neighbours(df: DataFrame, every: int = 50, k: int = 5, confidence: f
     asking = stored(placed.join(asking, "node", "left_semi"), f"{folder}/queries")
 
     def run(queries: DataFrame) -> DataFrame:
-        spread = (queries.join(parts.toDF("cell", "parts"), "cell")
+        """Search for each ``node`` with its ``bound`` in the ``cell`` beside it."""
+        blocks = F.broadcast(queries.groupBy("cell")  # a row per cell
+                             .agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks")))
+        spread = (queries.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+                  .join(asking.select("node", "vector"), "node").join(parts.toDF("cell", "parts"), "cell")
                   .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-        return (stock.groupBy("cell", "part").cogroup(spread.groupBy("cell", "part"))
+        copies = (stock.join(blocks.toDF("cell", "blocks"), "cell")
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+        key = ["cell", "part", "block"]
+        return (copies.groupBy(*key).cogroup(spread.groupBy(*key))
                 .applyInPandas(lambda a, b: search(a, b, k + 1, ratio), "query long, node long, score double"))
 
-    home = stored(best_of(run(asking.withColumn("bound", F.lit(-1.0))), k + 1), f"{folder}/home")
+    home = stored(best_of(run(asking.select("node", F.lit(-1.0).alias("bound"), "cell")), k + 1), f"{folder}/home")
     bounds = home.groupBy("query").agg(F.when(F.count("*") > k, F.min("score")).otherwise(-1.0).alias("bound"))
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,15 +252,13 @@ def nearest_neighbours(df: DataFrame, every: int = 50, k: int = 5, confidence: f
                 row = np.repeat(np.arange(batch.num_rows), [len(s) for s in seen])
                 near = np.concatenate(seen)
                 keep = near != batch.column("cell").to_numpy()[row]
-                moved = batch.take(pa.array(row[keep]))
-                yield pa.RecordBatch.from_arrays(
-                    [moved.column("node"), moved.column("vector"), moved.column("bound"), pa.array(near[keep])],
-                    ["node", "vector", "bound", "cell"])
+                moved = batch.select(["node", "bound"]).take(pa.array(row[keep]))
+                yield pa.RecordBatch.from_arrays([*moved.columns, pa.array(near[keep])], ["node", "bound", "cell"])
 
     others = (asking.join(bounds.withColumnRenamed("query", "node"), "node")
               .select("node", "vector", "bound", "cell")
-              .mapInArrow(visits, "node long, vector array<double>, bound double, cell int"))
-    found = best_of(home.unionByName(run(others)), k + 1)
+              .mapInArrow(visits, "node long, bound double, cell int"))
+    found = best_of(home.unionByName(run(stored(others, f"{folder}/others"))), k + 1)
 
     # Back from distinct vectors to rows; a query never finds itself.
     keys = few.select("node", "keys")

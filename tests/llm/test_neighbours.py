@@ -36,6 +36,25 @@ def test_answers_equal_brute_force_with_odd_rows(spark, monkeypatch):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_queries_of_a_cell_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 300)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
+    search = neighbours.search
+
+    def bounded(cell, queries, k, ratio):
+        assert len(queries) <= 50, "more queries than a block holds"  # blocks are dealt by a hash
+        return search(cell, queries, k, ratio)
+
+    monkeypatch.setattr(neighbours, "search", bounded)
+    vectors = np.random.default_rng(4).standard_normal((900, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_neighbours(table, every=2).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit @ unit.T - 3 * np.eye(900)
+    expected = {(q, int(v)) for q in range(0, 900, 2) for v in np.argsort(-scores[q])[:5]}
+    assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)
+
+
 def test_few_or_no_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(empty).count() == 0
