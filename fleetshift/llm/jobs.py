@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetshift.llm import (bpe_codec, decontamination, language, near_duplicates, neighbours, personal_data,
+from fleetshift.llm import (bpe_codec, collocations, decontamination, language, near_duplicates, neighbours, personal_data,
                             pseudo_likelihood, token_counts, toxicity, training_order)
 from fleetshift.llm.batches import id_and_text, read_documents
 
@@ -85,6 +85,11 @@ def document_pseudo_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return pseudo_likelihood.score_documents(read_documents(spark, root))
 
 
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_documents(spark, root))
+
+
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return neighbours.nearest_neighbours(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"))
