@@ -27,8 +27,8 @@ from fleetshift.llm.batches import prepare, stored
 
 BREAK = b"."                                         # stands for every mark between pieces
 MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
-BLOCK_WORDS = 4_000_000  # words that a task packs into a block
-READ_BYTES = 8_000_000   # bytes of text that a task splits at a time
+BLOCK_WORDS = 2_000_000  # words that a task packs into a block
+READ_BYTES = 4_000_000   # bytes of text that a task splits at a time
 TILE = 1024              # ids on a side of a tile
 HEAD = 4                 # tiles on a side that can be dense
 SCALE = 2_000_000
