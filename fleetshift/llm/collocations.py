@@ -3,7 +3,7 @@
 Words get ids by falling frequency, so the pairs that matter most lie in few
 square tiles of the table of all pairs.  A task counts such dense tiles by
 direct address and the rest as sorted coordinates; Spark adds up the tasks'
-counts.  Frequent pairs are then ranked and become the ids of the next round,
+counts.  Frequent pairs are then ranked in turn and get ids for the next round,
 where a pair of overlapping phrases is a phrase of one word more.
 
 Texts are read once.  Each task packs them into blocks of word numbers, and a
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -94,58 +95,71 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "block long, lang string, words array<string>, counts array<long>, codes binary")
 
 
-def stream(block: int, at: np.ndarray, ids: np.ndarray, units: np.ndarray) -> pa.Table:
-    """Where a block has frequent words or phrases (``at``), and which: places in ``units``, sorted ids."""
-    return pa.table({"block": [block], "at": [at.astype(np.int32).tobytes()],
-                     "ids": [ids.astype(np.int32).tobytes()], "units": [units.tobytes()]})
+def stream(block: int, length: int, at: np.ndarray, ids: np.ndarray, units: np.ndarray) -> pa.Table:
+    """Where a block of ``length`` words has frequent phrases, and which: places in ``units``.
+
+    A row of ``units`` holds the ids of a phrase's words; the most frequent phrase comes first.
+    """
+    marked = np.zeros(length, bool)
+    marked[at] = True
+    return pa.table({"block": [block], "length": [length], "marked": [np.packbits(marked).tobytes()],
+                     "ids": [ids.astype(np.int32).tobytes()], "units": [units.astype(np.int64).tobytes()]})
 
 
-STREAM = "block long, at binary, ids binary, units binary"
+STREAM = "block long, length long, marked binary, ids binary, units binary"
 
 
 def label_words(block: pa.Table, known: pa.Table) -> pa.Table:
     """Positions and ids of the frequent words of a block; ``known`` has ``place`` and ``id``."""
     codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
     units, ranks = np.unique(known["id"].to_numpy(), return_inverse=True)
-    ids = np.full(codes.max() + 1, -1)
+    ids = np.full(codes.max() + 1, -1, np.int32)
     ids[known["place"].to_numpy()] = ranks
     ids = ids[codes]
     at = np.flatnonzero(ids >= 0)
-    return stream(block["block"][0].as_py(), at, ids[at], units)
+    return stream(block["block"][0].as_py(), len(codes), at, ids[at], units)
 
 
-def neighbours(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Positions where one unit follows another directly, both of them, and all ids."""
-    at, ids = (np.frombuffer(row[c], np.int32) for c in ("at", "ids"))
+def neighbours(row: dict, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions where a phrase of so many words starts right after another, their pair's code, and all units."""
+    at = np.flatnonzero(np.unpackbits(np.frombuffer(row["marked"], np.uint8), count=row["length"]))
+    ids = np.frombuffer(row["ids"], np.int32)
     pairs = np.flatnonzero(np.diff(at) == 1)
-    return at[pairs], ids[pairs].astype(np.int64), ids[pairs + 1].astype(np.int64), np.frombuffer(row["units"], np.int64)
+    units = np.frombuffer(row["units"], np.int64).reshape(-1, words)
+    return at[pairs], ids[pairs].astype(np.int64) * len(units) + ids[pairs + 1], units
+
+
+def label_phrases(words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The same for phrases of ``words`` words: ``known`` has the ``code`` of each pair, its words and ``a``."""
+    def label(block: pa.Table, known: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        at, codes, _ = neighbours(row, words - 1)
+        units = np.stack([known[c].to_numpy() for c in word_columns(words)], 1)
+        falling = np.lexsort([*units.T[::-1], -known["a"].to_numpy()])
+        ranks = np.argsort(falling)
+        frequent = known["code"].to_numpy()
+        order = np.argsort(frequent)
+        place = np.searchsorted(frequent, codes, sorter=order)
+        found = place < len(order)
+        found[found] = frequent[order[place[found]]] == codes[found]
+        return stream(row["block"], row["length"], at[found], ranks[order[place[found]]], units[falling])
+    return label
 
 
-def label_phrases(block: pa.Table, known: pa.Table) -> pa.Table:
-    """The same for phrases of one word more; ``known`` has ``left``, ``right`` and ``id``."""
-    row = block.to_pylist()[0]
-    at, left, right, units = neighbours(row)
-    new, ranks = np.unique(known["id"].to_numpy(), return_inverse=True)
-    codes = (np.searchsorted(units, known["left"].to_numpy()) * len(units)
-             + np.searchsorted(units, known["right"].to_numpy()))
-    order = np.argsort(codes)
-    wanted = left * len(units) + right
-    place = np.searchsorted(codes[order], wanted)
-    found = place < len(codes)
-    found[found] = codes[order][place[found]] == wanted[found]
-    return stream(row["block"], at[found], ranks[order][place[found]], new)
+def word_columns(words: int, first: int = 1) -> list[str]:
+    return [f"w{k}" for k in range(first, first + words)]
 
 
 def labelled(blocks: DataFrame, known: DataFrame, label: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-    """Bring together each block and the ids ``known`` for it."""
+    """Bring together each block and what is ``known`` for it."""
     renewed = known.toDF(*known.columns)  # both may stem from one table, whose columns would be ambiguous
     return blocks.groupBy("block").cogroup(renewed.groupBy("block")).applyInArrow(label, STREAM)
 
 
-def pair_counts(left: np.ndarray, right: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def pair_counts(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs, as ``left * width + right``, and how often each occurs."""
-    row, column = left // TILE, right // TILE
-    tile = np.where((row < HEAD) & (column < HEAD), row * HEAD + column, HEAD * HEAD)
+    left, right = np.divmod(codes, max(width, 1))
+    tile = np.where((left < HEAD * TILE) & (right < HEAD * TILE), left // TILE * HEAD + right // TILE, HEAD * HEAD)
     pairs, counts = [], []
     for dense in np.flatnonzero(np.bincount(tile, minlength=HEAD * HEAD + 1)[:-1] >= TILE * TILE // 16):
         inside = tile == dense
@@ -154,31 +168,28 @@ def pair_counts(left: np.ndarray, right: np.ndarray, width: int) -> tuple[np.nda
         pairs.append((dense // HEAD * TILE + used // TILE) * width + dense % HEAD * TILE + used % TILE)
         counts.append(cells[used])
         tile[inside] = -1
-    rest = tile >= 0
-    found = np.unique(left[rest] * width + right[rest], return_counts=True)
+    found = np.unique(codes[tile >= 0], return_counts=True)
     return np.concatenate([*pairs, found[0]]), np.concatenate([*counts, found[1]])
 
 
-def count_pairs(streams: DataFrame) -> DataFrame:
-    """``block``, ``left``, ``right`` and ``n`` of all units that follow each other directly."""
+def count_pairs(streams: DataFrame, words: int) -> DataFrame:
+    """Phrases of ``words`` words in each block, as pairs of shorter ones, with their number ``n``."""
+    names = word_columns(words)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                _, left, right, units = neighbours(row)
-                pairs, n = pair_counts(left, right, len(units))
+                _, codes, units = neighbours(row, words - 1)
+                pairs, n = pair_counts(codes, len(units))
                 for start in range(0, len(pairs), 100_000):
                     part = pairs[start:start + 100_000]
+                    left, right = np.divmod(part, len(units))
+                    columns = [*units[left].T, units[right, -1]]
                     yield pa.RecordBatch.from_pydict({
-                        "block": np.full(len(part), row["block"]), "left": units[part // len(units)],
-                        "right": units[part % len(units)], "n": n[start:start + 100_000]})
-
-    return streams.mapInArrow(run, "block long, left long, right long, n long")
-
+                        "block": np.full(len(part), row["block"]), "code": part,
+                        **{k: np.ascontiguousarray(c) for k, c in zip(names, columns)}, "n": n[start:start + 100_000]})
 
-def ranked(units: DataFrame, order: list[str]) -> DataFrame:
-    """Number units from 0 by falling ``a``; ties by ``order``."""
-    numbered = sequence_number(units.withColumn("falling", -F.col("a")), ["falling", *order], "id")
-    return numbered.withColumn("id", F.col("id") - 1).drop("falling")
+    return streams.mapInArrow(run, f"block long, code long, {', '.join(f'{c} long' for c in names)}, n long")
 
 
 def best_cut() -> F.Column:
@@ -210,39 +221,39 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, covered: in
     totals = stored(listed.where(F.col("word") != BREAK.decode()).groupBy("lang", "word").agg(F.sum("n").alias("a")),
                     f"{folder}/totals")
     sizes = totals.groupBy("lang").agg(F.sum("a").alias("n"))
-    words = stored(ranked(totals.where(F.col("a") >= least), ["lang", "word"]), f"{folder}/words")
+    common = totals.where(F.col("a") >= least).withColumn("falling", -F.col("a"))
+    words = stored(sequence_number(common, ["falling", "lang", "word"], "id").drop("falling"), f"{folder}/words")
 
     places = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).select("block", "place", "id")
     streams = stored(labelled(blocks.select("block", "codes"), places, label_words), f"{folder}/streams1")
-    units = words.select("id", "lang", F.col("word").alias("first"), F.col("word").alias("phrase"), "a",
-                         F.array("a").alias("heads"), F.array("a").alias("tails"))
+    units = words.select(F.col("id").alias("w1"), "lang", F.col("word").alias("first"), F.col("word").alias("phrase"),
+                         "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
     candidates = []
     for length in range(2, longest + 1):
-        everywhere = Window.partitionBy("left", "right")  # a row for each block that has the pair
-        frequent = stored(count_pairs(streams).withColumn("a", F.sum("n").over(everywhere))
+        names, shorter = word_columns(length), word_columns(length - 1)
+        everywhere = Window.partitionBy(*names)  # a row for each block that has the phrase
+        frequent = stored(count_pairs(streams, length).withColumn("a", F.sum("n").over(everywhere))
                           .where(F.col("a") >= least).drop("n"), f"{folder}/frequent{length}")
-        pairs = stored(ranked(frequent.select("left", "right", "a").distinct(), ["left", "right"]),
-                       f"{folder}/pairs{length}")
+        phrases = frequent.select(*names, "a").distinct()
         if length > 2:
-            inside = (pairs.select(F.explode(F.array("left", "right")).alias("id"), "a")
-                      .groupBy("id").agg(F.max("a").alias("longer")))
-            candidates.append(units.join(inside, "id", "left")
-                              .where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True))).drop("longer"))
+            parts = [phrases.select(*(F.col(c).alias(k) for c, k in zip(word_columns(length - 1, at), shorter)), "a")
+                     for at in (1, 2)]
+            around = parts[0].unionByName(parts[1]).groupBy(*shorter).agg(F.max("a").alias("longer"))
+            candidates.append(units.join(around, shorter, "left")
+                              .where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True))))
         if length < longest:
-            known = frequent.join(pairs.drop("a"), ["left", "right"]).select("block", "left", "right", "id")
-            streams = stored(labelled(streams, known, label_phrases), f"{folder}/streams{length}")
-        start = units.select(F.col("id").alias("left"), "lang", "first", "heads")
-        end = units.select(F.col("id").alias("right"), F.col("phrase").alias("rest"), "tails")
-        units = stored(pairs.join(start, "left").join(end, "right").select(
-            "id", "lang", "first", F.concat_ws(" ", "first", "rest").alias("phrase"), "a",
+            streams = stored(labelled(streams, frequent, label_phrases(length)), f"{folder}/streams{length}")
+        start = units.select(*shorter, "lang", "first", "heads")
+        end = units.select(*(F.col(c).alias(k) for c, k in zip(shorter, word_columns(length - 1, 2))),
+                           F.col("phrase").alias("rest"), "tails")
+        units = stored(phrases.join(start, shorter).join(end, word_columns(length - 1, 2)).select(
+            *names, "lang", "first", F.concat_ws(" ", "first", "rest").alias("phrase"), "a",
             F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails")),
             f"{folder}/units{length}")
     candidates.append(units)
 
-    scored = candidates[0]
-    for more in candidates[1:]:
-        scored = scored.unionByName(more)
-    scored = scored.select("lang", "phrase", "a", best_cut().alias("cut")).select("lang", "phrase", "a", "cut.*")
+    scored = reduce(DataFrame.unionByName, (c.select("lang", "phrase", "a", best_cut().alias("cut")) for c in candidates))
+    scored = scored.select("lang", "phrase", "a", "cut.*")
     best = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
     some = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SPREAD))).orderBy(*best)
     return (scored.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= top)

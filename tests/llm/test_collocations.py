@@ -56,7 +56,7 @@ def test_no_documents_give_no_phrases(spark):
 def test_dense_tiles_and_sorted_pairs_give_the_same_counts():
     rng = np.random.default_rng(2)
     left, right = (np.minimum(rng.zipf(1.3, 400_000), 9000) - 1 for _ in range(2))
-    pairs, counts = pair_counts(left, right, 9000)
+    pairs, counts = pair_counts(left * 9000 + right, 9000)
     order = np.argsort(pairs)
     expected = np.unique(left * 9000 + right, return_counts=True)
     assert (pairs[order] == expected[0]).all() and (counts[order] == expected[1]).all()
