@@ -62,6 +62,18 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return joined.drop("_scan_bucket", "_scan_value", "_scan_local", "_scan_carry")
 
 
+def sessions(df: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str], gap_minutes: int) -> DataFrame:
+    """Add ``session_start``: rows at most ``gap_minutes`` after the previous one of their group share it.
+
+    ``time`` and ``ties`` order a group.  It is split by day, so a busy one is not one task.
+    """
+    order = [time, *ties]
+    prev = carry_last(df, keys, order, F.col(time), "_upto", day_bucket(time), before_out="_prev").drop("_upto")
+    opens = F.col("_prev").isNull() | (F.col(time) > F.col("_prev") + F.make_interval(mins=F.lit(gap_minutes)))
+    return carry_last(prev.withColumn("_open", opens), keys, order, F.when(F.col("_open"), F.col(time)),
+                      "session_start", day_bucket(time)).drop("_prev", "_open")
+
+
 def day_bucket(ts: str) -> Column:
     """Bucket of a timestamp ordering: its UTC day as a number."""
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(86_400))

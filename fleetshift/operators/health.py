@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetshift.functions import parsing
 from fleetshift.functions.joins import exists_in_interval
-from fleetshift.functions.scans import block_bucket, carry_last, day_bucket
+from fleetshift.functions.scans import block_bucket, carry_last, day_bucket, sessions
 from fleetshift.functions.text import utc_day, whole_seconds_between
 
 # Monitor thresholds (the monitor's configuration defaults).
@@ -508,24 +508,58 @@ def error_sessions(parsed: DataFrame, gap_minutes: int = 60) -> DataFrame:
 
     Lines in ``logged_at`` order (ties by line_id) join the session of the
     previous line when at most ``gap_minutes`` later; a longer gap opens a new
-    session.  The previous line's time and each session's start are running
-    scans, split by day so a chatty host is not one task.
+    session.
     """
     lines = (parsed.where(F.col("level").isin("WARNING", "ERROR"))
              .select("host", "line_id", "logged_at", "level"))
-    order = ["logged_at", "line_id"]
-    prev = carry_last(lines, ["host"], order, F.col("logged_at"), "_upto", day_bucket("logged_at"),
-                      before_out="_prev").drop("_upto")
-    opens = (F.col("_prev").isNull()
-             | (F.col("logged_at") > F.col("_prev") + F.make_interval(mins=F.lit(gap_minutes))))
-    started = carry_last(prev.withColumn("_open", opens), ["host"], order,
-                         F.when(F.col("_open"), F.col("logged_at")), "session_start",
-                         day_bucket("logged_at"))
-    return (started.groupBy("host", "session_start")
+    return (sessions(lines, ["host"], "logged_at", ["line_id"], gap_minutes)
+            .groupBy("host", "session_start")
             .agg(F.max("logged_at").alias("session_end"), F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(F.col("level") == "ERROR", 1)).alias("errors")))
 
 
+def cluster_incidents(probes: DataFrame, events: DataFrame, gap_minutes: int = 60, lead_minutes: int = 30,
+                      bucket_s: int = 21_600) -> DataFrame:
+    """Alerts of all hosts of a cluster joined into incidents, with the failovers they led to.
+
+    A notifying alert belongs to the incident of the cluster's previous one if
+    it comes at most ``gap_minutes`` later.  ``events`` are parsed failover hook
+    lines; a host that went down counts for each incident it has alerts in, from
+    ``lead_minutes`` before its start to its end.  Incidents and events meet in
+    buckets of time, so a host's whole history is never paired.
+    """
+    shape = ["probe_id", "ts", "cluster", "host", "level", "kind"]
+    alerts = (replica_alerts(probes).where("notify").select(*shape)
+              .unionByName(replica_shortfall(probes).where("notify AND cluster IS NOT NULL")
+                           .withColumn("kind", F.lit("SHORTFALL")).select(*shape)))
+    # One row per host of an incident; few even where a host sends most alerts.
+    first = F.struct("ts", "probe_id", "host", "kind")
+    by_host = (sessions(alerts, ["cluster"], "ts", ["probe_id"], gap_minutes)
+               .groupBy("cluster", F.col("session_start").alias("started_at"), "host")
+               .agg(F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("alerts"), F.min(first).alias("first"),
+                    F.bool_or(F.col("level") == "ERROR").alias("down")))
+    incidents = by_host.groupBy("cluster", "started_at").agg(
+        F.max("ended_at").alias("ended_at"), F.sum("alerts").alias("alerts"), F.count(F.lit(1)).alias("hosts"),
+        F.min("first").alias("first"), F.bool_or("down").alias("primary_down"))
+
+    def bucket(ts: Column) -> Column:
+        return F.floor(F.unix_seconds(ts) / bucket_s)
+
+    begins = F.col("started_at") - F.make_interval(mins=F.lit(lead_minutes))
+    watched = (by_host.select("cluster", "started_at", "host")
+               .join(incidents.select("cluster", "started_at", "ended_at"), ["cluster", "started_at"])
+               .withColumn("bucket", F.explode(F.sequence(bucket(begins), bucket(F.col("ended_at"))))))
+    downs = events.where(F.col("event") == "master_down").select(
+        F.col("initiator_host").alias("host"), "event_at", bucket(F.col("event_at")).alias("bucket"))
+    failovers = (watched.join(downs, ["host", "bucket"])
+                 .where((F.col("event_at") >= begins) & (F.col("event_at") <= F.col("ended_at")))
+                 .groupBy("cluster", "started_at").agg(F.count(F.lit(1)).alias("failovers")))
+    return (incidents.join(failovers, ["cluster", "started_at"], "left")
+            .select("cluster", "started_at", "ended_at", "alerts", "hosts", F.col("first.host").alias("first_host"),
+                    F.col("first.kind").alias("first_kind"), "primary_down",
+                    F.coalesce("failovers", F.lit(0)).cast("bigint").alias("failovers")))
+
+
 def schema_change_windows(probes: DataFrame, max_lag_s: int = 60, slot_minutes: int = 30) -> DataFrame:
     """Per cluster and UTC hour of the day, how often all probed replicas kept up.
 

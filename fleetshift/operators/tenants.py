@@ -263,6 +263,62 @@ def allocate_tenant_ids(requests: DataFrame, directory: DataFrame, accounts: Dat
                     F.col("_reuse").isNotNull().alias("reused")))
 
 
+def claim_moves(requests: DataFrame, directory: DataFrame, accounts: DataFrame, source: str,
+                destination: str) -> DataFrame:
+    """Status and new id of many moves, as if made one after the other by name and id.
+
+    ``requests`` has (account_name, source_id).  NO_ACCOUNT: the id is no account of
+    the source.  NAME_TAKEN: the destination has the name, or an earlier move takes
+    it.  All others are MOVED and get the ids above the highest in use.
+    """
+    known = accounts.where(F.col("region") == source).select(F.col("cfac_id").alias("source_id")).distinct()
+    taken = (directory.where(F.col("region") == destination).select(name_key("account_name").alias("_key")).distinct()
+             .withColumn("_taken", F.lit(True)))
+    asked = requests.select("account_name", "source_id").withColumn("_key", name_key("account_name"))
+    movable = asked.join(known, "source_id", "left_semi")
+    movers = (movable.join(taken, "_key", "left_anti").groupBy("_key")
+              .agg(F.min(F.struct("source_id", "account_name")).alias("_first")).select("_key", "_first.*"))
+    highest = highest_id(directory, accounts, destination)
+    numbered = sequence_number(movers, ["_key"], "_rank").select(
+        "account_name", "source_id", (F.col("_rank") + highest).cast("bigint").alias("new_id"))
+    status = (F.when(F.col("new_id").isNotNull(), "MOVED").when(F.col("_known"), "NAME_TAKEN").otherwise("NO_ACCOUNT"))
+    return (asked.join(numbered, ["account_name", "source_id"], "left")
+            .join(known.withColumn("_known", F.lit(True)), "source_id", "left")
+            .select("account_name", "source_id", status.alias("status"), "new_id"))
+
+
+def copied_tenants(directory: DataFrame, accounts: DataFrame, source: str, destination: str) -> DataFrame:
+    """``account_name``, ``source_id`` and ``stage_id`` of tenants named once in both regions, with accounts."""
+    def once(region: str, out: str) -> DataFrame:
+        named = (directory.where(F.col("region") == region).groupBy(name_key("account_name").alias("_key"))
+                 .agg(F.count(F.lit(1)).alias("_n"), F.min("account_name").alias("account_name"),
+                      F.min("partition_id").alias(out)).where("_n = 1").drop("_n"))
+        held = accounts.where(F.col("region") == region).select(F.col("cfac_id").alias(out)).distinct()
+        return named.join(held, out, "left_semi")
+    return (once(source, "source_id").join(once(destination, "stage_id").drop("account_name"), "_key")
+            .select("account_name", "source_id", "stage_id"))
+
+
+def moved_away(directory: DataFrame, accounts: DataFrame, settings: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """``region``, ``account_name`` and ``cfac_id`` of tenants disabled there whose name lives in another region.
+
+    A tenant is disabled if its settings carry its multiplied id, which is no
+    account's, and not its own.
+    """
+    listed = directory.where(F.col("region").isin(*regions)).select(
+        "region", "account_name", F.col("partition_id").alias("cfac_id"), name_key("account_name").alias("_key"))
+    live = (accounts_with_ids(directory, accounts).where(F.col("region").isin(*regions))
+            .select(F.col("region").alias("_other"), name_key("account_name").alias("_key")).distinct())
+    marked = F.col("cfac_id") * TOMBSTONE_FACTOR
+    ids = settings.select("region", F.col("cfas_cfac_id").alias("_id")).distinct()
+    used = accounts.select("region", F.col("cfac_id").alias("_id")).distinct()
+    disabled = (listed.withColumn("_id", marked).join(ids, ["region", "_id"], "left_semi")
+                .join(used, ["region", "_id"], "left_anti").drop("_id")
+                .join(ids.withColumnRenamed("_id", "cfac_id"), ["region", "cfac_id"], "left_anti"))
+    return (disabled.join(live, "_key").where(F.col("region") != F.col("_other"))
+            .select("region", "account_name", "cfac_id").distinct())
+
+
 def highest_id(directory: DataFrame, accounts: DataFrame, region: str) -> int:
     """Largest tenant id in use in a region's directory and accounts (0 when none)."""
     used = (directory.where(F.col("region") == region).select(F.col("partition_id").alias("_id"))
@@ -514,15 +570,15 @@ def partition_sharing(tenant_ids: DataFrame, bounds: DataFrame, line_rows: DataF
             .where(F.size("tenant_ids") >= 2))
 
 
-def range_layout(partitions: DataFrame, tenant_rows: DataFrame) -> DataFrame:
-    """Each range partition's place in its table, with the tenants and rows it holds.
+def held_tenants(partitions: DataFrame, tenant_rows: DataFrame) -> DataFrame:
+    """The range partition of each table's tenants: ``tenant_rows`` with ``partition_name``, null for none.
 
     ``partitions`` has region, schema_name, table_name, partition_name and an
     exclusive ``upper_bound`` (NULL: none); ``tenant_rows`` has region,
     schema_name, table_name, tenant_id and rows, one row per tenant.  Tenants
     and bounds share one axis, and each tenant takes the first bound after it;
     those above all bounds, and rows without a tenant, take the first partition
-    that has none.  Rows that no partition covers aren't counted.
+    that has none.
     """
     table = ["region", "schema_name", "table_name"]
     bounds = partitions.where(F.col("upper_bound").isNotNull()).select(
@@ -532,14 +588,24 @@ def range_layout(partitions: DataFrame, tenant_rows: DataFrame) -> DataFrame:
     scanned = carry_last(bounds.unionByName(known, allowMissingColumns=True), table, ["_v", "_side", "_name"],
                          F.col("_name"), "_label", F.floor(F.col("_v") / F.lit(1 << 20)), inclusive=False,
                          descending=True)
-    labelled = (scanned.where(F.col("_side") == 1).select(*table, "_label", F.lit(1).alias("_tenant"), "rows")
+    labelled = (scanned.where(F.col("_side") == 1).select(*table, "_label", F.col("_v").alias("tenant_id"), "rows")
                 .unionByName(tenant_rows.where(F.col("tenant_id").isNull())
-                             .select(*table, F.lit(None).cast("string").alias("_label"), F.lit(0).alias("_tenant"), "rows")))
+                             .select(*table, F.lit(None).cast("string").alias("_label"), "tenant_id", "rows")))
     unbounded = (partitions.where(F.col("upper_bound").isNull())
                  .groupBy(*table).agg(F.min("partition_name").alias("_rest")))
-    held = (labelled.join(unbounded, table, "left")
-            .groupBy(*table, F.coalesce("_label", "_rest").alias("partition_name"))
-            .agg(F.sum("_tenant").alias("tenants"), F.sum("rows").alias("rows")))
+    return (labelled.join(unbounded, table, "left")
+            .select(*table, "tenant_id", "rows", F.coalesce("_label", "_rest").alias("partition_name")))
+
+
+def range_layout(partitions: DataFrame, tenant_rows: DataFrame) -> DataFrame:
+    """Each range partition's place in its table, with the tenants and rows it holds.
+
+    The inputs are those of ``held_tenants``.  Rows that no partition covers
+    aren't counted.
+    """
+    table = ["region", "schema_name", "table_name"]
+    held = held_tenants(partitions, tenant_rows).groupBy(*table, "partition_name").agg(
+        F.count("tenant_id").alias("tenants"), F.sum("rows").alias("rows"))
     place = Window.partitionBy(*table).orderBy(F.col("upper_bound").asc_nulls_last(), "partition_name")
     return (partitions.withColumn("lower_bound", F.lag("upper_bound").over(place))
             .withColumn("ordinal", F.row_number().over(place))
@@ -549,6 +615,24 @@ def range_layout(partitions: DataFrame, tenant_rows: DataFrame) -> DataFrame:
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
+def isolated_partitions(partitions: DataFrame, directory: DataFrame, accounts: DataFrame,
+                        tables: Sequence[tuple[str, str]]) -> DataFrame:
+    """``partitions`` with one more, marked ``added``, for each tenant and table that lacks a bound at id + 1.
+
+    ``tables`` lists (schema_name, table_name).  Of several names of one id the smallest counts.
+    """
+    table = ["region", "schema_name", "table_name"]
+    named = (accounts_with_ids(directory, accounts).groupBy("region", "partition_id")
+             .agg(F.min("account_name").alias("account_name")))
+    names = F.array(*(F.struct(F.lit(s).alias("schema_name"), F.lit(t).alias("table_name")) for s, t in tables))
+    wanted = named.select("region", F.inline(names), F.concat_ws("_", "account_name", "partition_id").alias("partition_name"),
+                          (F.col("partition_id") + 1).alias("upper_bound"))
+    new = wanted.join(partitions.select(*table, "upper_bound"), [*table, "upper_bound"], "left_anti")
+    columns = [*table, "partition_name", "upper_bound"]
+    return (partitions.select(*columns).withColumn("added", F.lit(False))
+            .unionByName(new.select(*columns).withColumn("added", F.lit(True))))
+
+
 def provision_import_settings(settings: DataFrame, decided: DataFrame, region: str) -> DataFrame:
     """All import settings after provisioning, each with its earlier folder and what happened.
 

@@ -200,6 +200,12 @@ def failover_decisions(spark: SparkSession, root: str, pairs: DataFrame,
     return health.failover_decisions(events, pairs, _probes(spark, root), grace_s)
 
 
+def cluster_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents of each cluster: where they began, how far they spread, and failovers they led to."""
+    events, _ = health.parse_failover_events(_lines(spark, root))
+    return health.cluster_incidents(_probes(spark, root), events)
+
+
 def proxy_failover_pairs(spark: SparkSession, root: str) -> DataFrame:
     """For every host-down event, the host to promote by the cluster's stored pair."""
     events, _ = health.parse_failover_events(_lines(spark, root))

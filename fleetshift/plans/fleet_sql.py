@@ -369,3 +369,24 @@ FROM slots GROUP BY 1, 2
 """
 
 FLEET_SQL["schema_change_windows"] = SCHEMA_CHANGE_WINDOWS
+
+CLUSTER_INCIDENTS = f"""
+WITH a AS (
+  SELECT cluster, ts, probe_id, host, kind, level FROM ({REPLICA_ALERTS}) WHERE notify AND cluster IS NOT NULL
+  UNION ALL
+  SELECT cluster, ts, probe_id, host, 'SHORTFALL', level FROM ({REPLICA_SHORTFALL}) WHERE cluster IS NOT NULL),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY cluster ORDER BY ts, probe_id) AS prev FROM a),
+s AS (SELECT *, count(*) FILTER (WHERE prev IS NULL OR ts > prev + INTERVAL 60 MINUTE)
+                OVER (PARTITION BY cluster ORDER BY ts, probe_id ROWS UNBOUNDED PRECEDING) AS incident FROM g),
+i AS (SELECT cluster, incident, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS alerts,
+             count(DISTINCT host) AS hosts, arg_min(host, (ts, probe_id)) AS first_host,
+             arg_min(kind, (ts, probe_id)) AS first_kind, bool_or(level = 'ERROR') AS primary_down, list(host) AS names
+      FROM s GROUP BY cluster, incident)
+SELECT cluster, started_at, ended_at, alerts, hosts, first_host, first_kind, primary_down,
+       (SELECT count(*) FROM ({PARSE_FAILOVER_EVENTS}) e
+        WHERE e.event = 'master_down' AND list_contains(names, e.initiator_host)
+          AND e.event_at BETWEEN started_at - INTERVAL 30 MINUTE AND ended_at) AS failovers
+FROM i
+"""
+
+FLEET_SQL["cluster_incidents"] = CLUSTER_INCIDENTS

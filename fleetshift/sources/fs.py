@@ -33,6 +33,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file unless it exists; returns whether it was created."""
+    from py4j.protocol import Py4JJavaError
+    fs, p = _fs(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as e:
+        if fs.exists(p):
+            return False
+        raise e
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return True
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a path this run created."""
     fs, p = _fs(spark, path)

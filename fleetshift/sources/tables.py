@@ -90,7 +90,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` under its declared schema when there is one."""
+    """Read ``<root>/<name>.parquet`` under its declared schema when there is one.
+
+    ``root`` may also be the folder of a versioned store; then what it has
+    published is read.
+    """
+    from fleetshift.sources.store import VersionedStore
+    if store := VersionedStore.published(spark, root):
+        return store.read(name)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

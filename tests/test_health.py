@@ -126,3 +126,31 @@ def test_replication_chains_find_roots_and_cycles(spark):
            health.replication_chains(spark.createDataFrame(rows, SCHEMAS["host_probes"])).collect()}
     assert out == {"a": ("a", 0, False), "b": ("a", 1, False), "c": ("a", 2, False),
                    "x": (None, None, True), "y": (None, None, True), "z": ("outside", 1, False)}
+
+
+def test_incidents_join_alerts_of_a_cluster_across_hosts(spark):
+    """Touching, nested and late alerts, and failovers at the edges of an incident; all made up for the test."""
+    def at(minutes):
+        return dt.datetime(2026, 11, 5, 12, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+
+    def probe(i, minutes, host, cluster="c1", role="replica", is_open=False, attached=None, arrives=0):
+        return (i, at(minutes), at(minutes + arrives), "US", cluster, host, role, 3306, is_open, attached, None)
+
+    probes = spark.createDataFrame([
+        probe(7, 0, "b"), probe(1, 0, "a", role="primary"),      # two hosts at once: the smaller probe is first
+        probe(2, 60, "a"), probe(2, 60, "a"),                    # touches, and is delivered twice
+        probe(3, 30, "c", arrives=4000),                         # inside, but arrives days later
+        probe(4, 121, "a"),                                      # a minute too late to belong
+        probe(5, 10, "z", cluster="c2", is_open=True, attached=1),
+        probe(6, 11, "y", cluster=None), probe(8, 12, "z", cluster="c2", is_open=True, attached=3),
+    ], SCHEMAS["host_probes"])
+    events = spark.createDataFrame([
+        ("a", at(-30), "master_down"), ("a", at(-31), "master_down"), ("b", at(60), "master_down"),
+        ("c", at(61), "master_down"), ("z", at(5), "master_down"), ("a", at(5), "slave_down"), ("q", at(5), "master_down"),
+    ], "initiator_host STRING, event_at TIMESTAMP, event STRING")
+    found = {(r.cluster, r.started_at.replace(tzinfo=dt.timezone.utc) if r.started_at.tzinfo is None else r.started_at): r
+             for r in health.cluster_incidents(probes, events).collect()}
+    assert {k: tuple(v)[3:] for k, v in found.items()} == {
+        ("c1", at(0)): (4, 3, "a", "PORT_DOWN", True, 2),
+        ("c1", at(121)): (1, 1, "a", "PORT_DOWN", False, 0),
+        ("c2", at(10)): (1, 1, "z", "SHORTFALL", False, 1)}
