@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetshift import session
 from fleetshift.operators import health
+from fleetshift.plans.runs import Run
 from fleetshift.sources.store import VersionedStore
 from fleetshift.sources.tables import read_table
 from fleetshift.streaming.sinks import append_new
@@ -165,21 +166,45 @@ def run_durations(spark: SparkSession, root: str) -> DataFrame:
     return health.run_durations(ok)
 
 
+ARCHIVE = "host STRING, line_id BIGINT, line_no BIGINT, line_at TIMESTAMP, line STRING, week_start DATE, run INT"
+WEEKS = "archived_weeks"  # what each live archive holds
+
+
+def archived_lines(store: VersionedStore) -> DataFrame:
+    """Lines of all live archives; filters on week_start and host skip other folders."""
+    if WEEKS not in store.current:
+        return store.spark.createDataFrame([], ARCHIVE)
+    lines = store.spark.read.schema(ARCHIVE).parquet(f"{store.work}/archive")
+    return (lines.where(F.col("run") <= int(store.notes["archived_run"]))
+            .join(store[WEEKS].select("host", "week_start"), ["host", "week_start"], "left_semi"))
+
+
 def archive_logs(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                  retention_days: int = 16, out: str | None = None) -> DataFrame:
-    """Weekly monitor-log archives (Monday 00:00 UTC) and which have expired.
+    """Add monitor log lines to weekly archives (Monday 00:00 UTC), and end those that have expired.
 
-    Live archives are written by week and host, in place of all earlier ones,
-    so a host's expired week is gone however long other hosts keep theirs.
+    Only lines that an archive doesn't hold yet are written, in folders by week
+    and host.  Runs with the same ``out`` add to the same archives, however few
+    lines each brings.  An expired archive is taken off the list of live ones and
+    is never read again; its files are left to the storage's own clean-up.
+    Returns every archive that was live or has new lines, and whether it has expired.
     """
-    out = out or session.work_path(spark, "archive_logs")
-    weeks = health.archive_weeks(_lines(spark, root))
-    summary = health.archive_summary(weeks, as_of or dt.datetime.now(dt.timezone.utc), retention_days).cache()
-    live = summary.where("not expired").select("host", "week_start")
-    (weeks.join(live, ["host", "week_start"], "left_semi")
-     .select("host", "week_start", "line_id", "line_no", "line_at", "line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("week_start", "host").parquet(f"{out}/archive"))
+    store = VersionedStore(spark, root, out or session.work_path(spark, "archive_logs"))
+    run = Run(store, "archive")
+    week = ["host", "week_start"]
+    lines = health.archive_weeks(_lines(spark, root)).select(*week, "line_id", "line_no", "line_at", "line")
+    held = archived_lines(store).select(lines.columns)
+    touched = held.join(lines.select(*week).distinct(), week, "left_semi")
+    new = lines.join(touched.select(*week, "line_id"), [*week, "line_id"], "left_anti").select(lines.columns)
+    summary = run.decided("summary", lambda: health.archive_summary(
+        held.unionByName(new), as_of or dt.datetime.now(dt.timezone.utc), retention_days))
+    if not run.published("lines"):
+        live = summary.where("not expired").select(*week, "lines", "last_line_at")
+        (new.join(live.select(*week), week, "left_semi").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("week_start", "host")
+         .parquet(f"{store.work}/archive/run={run.number}"))
+        run.publish("lines", {WEEKS: store.stage(WEEKS, live)}, {"archived_run": str(run.number)})
+    run.end()
     return summary
 
 

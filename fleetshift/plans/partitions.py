@@ -47,7 +47,7 @@ def isolate_tenants(spark: SparkSession, root: str, work: str | None = None) ->
         store["range_partitions"], store["tenant_directory"], store["tenant_accounts"], list(TENANT_TABLES.values())))
     first = VERSIONS not in store.current
     if (first or not layout.where("added").isEmpty()) and not run.published("rows"):
-        version = int(run.path.rsplit("/", 1)[1])
+        version = run.number
         # Splitting at id + 1 divides the partition that held the id so far.
         ids = layout.where("added").select(*TABLE, (F.col("upper_bound") - 1).alias("tenant_id"), F.lit(0).alias("rows"))
         split = run.decided("split", lambda: tenants.held_tenants(store["range_partitions"], ids)

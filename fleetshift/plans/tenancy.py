@@ -271,7 +271,7 @@ def import_bundle(spark: SparkSession, root: str, path: str, work: str | None =
 
 def import_tenant_bundle(spark: SparkSession, root: str, path: str, region: str,
                          tenant_id: int, work: str | None = None) -> DataFrame:
-    """Validate a tenant bundle against its manifest, then load it with replace semantics.
+    """Check that a tenant bundle is complete and unchanged, then load it with replace semantics.
 
     Reports, per manifest table, the bundle's rows and the destination rows of
     the tenant before and after.  An invalid bundle loads nothing.
@@ -282,8 +282,8 @@ def import_tenant_bundle(spark: SparkSession, root: str, path: str, region: str,
     folders = bundle.bundle_datasets(spark, path)
     present = {r["dataset"]: folders[f"{r['schema_name']}.{r['table_name']}"] for r in listed
                if f"{r['schema_name']}.{r['table_name']}" in folders}
-    counts = {ds: spark.read.parquet(p).count() for ds, p in present.items()}
-    valid = bool(manifest) and all(counts.get(ds) == n for ds, n in manifest.items())
+    valid = bundle.is_valid(bundle.validate_bundle(
+        spark, path, {f"{r['schema_name']}.{r['table_name']}": r["dataset"] for r in listed}))
     store = VersionedStore(spark, root, work or session.work_path(spark, "import_tenant_bundle"))
     out, staged = [], {}
     for ds, n in sorted(manifest.items()):

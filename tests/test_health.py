@@ -154,3 +154,26 @@ def test_incidents_join_alerts_of_a_cluster_across_hosts(spark):
         ("c1", at(0)): (4, 3, "a", "PORT_DOWN", True, 2),
         ("c1", at(121)): (1, 1, "a", "PORT_DOWN", False, 0),
         ("c2", at(10)): (1, 1, "z", "SHORTFALL", False, 1)}
+
+
+def test_archives_grow_over_runs_until_they_expire(spark, tmp_path):
+    """Weekly log shipments, made up for the test: each run sees only the newest lines."""
+    from fleetshift.plans import fleet
+    from fleetshift.sources.store import VersionedStore
+
+    def ship(name, *lines):
+        rows = [(i, host, "monitor", "m.log", i, f"{day} 10:00:00 [INFO] ok", T0) for i, host, day in lines]
+        spark.createDataFrame(rows, SCHEMAS["log_lines"]).write.parquet(str(tmp_path / name / "log_lines.parquet"))
+        return str(tmp_path / name)
+
+    def run(root, day):
+        found = fleet.archive_logs(spark, root, dt.datetime(2026, 11, day, tzinfo=dt.timezone.utc), out=out).collect()
+        held = fleet.archived_lines(VersionedStore(spark, root, out)).select("line_id").collect()
+        return {(r.host, r.week_start.day): (r.lines, r.expired) for r in found}, sorted(r.line_id for r in held)
+
+    out = str(tmp_path / "out")
+    first = ship("first", (1, "a", "2026-11-02"), (2, "a", "2026-11-03"), (3, "b", "2026-11-09"))
+    later = ship("later", (2, "a", "2026-11-03"), (4, "a", "2026-11-04"), (5, "b", "2026-11-16"))
+    assert run(first, 10) == ({("a", 2): (2, False), ("b", 9): (1, False)}, [1, 2, 3])
+    assert run(later, 17) == ({("a", 2): (3, False), ("b", 9): (1, False), ("b", 16): (1, False)}, [1, 2, 3, 4, 5])
+    assert run(later, 24) == ({("a", 2): (3, True), ("b", 9): (1, False), ("b", 16): (1, False)}, [3, 5])

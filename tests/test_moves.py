@@ -62,3 +62,15 @@ def test_a_stopped_export_and_an_empty_dataset_are_invalid(spark):
     spark.createDataFrame([("s", "c", "c", 1, None)], bundle.MANIFEST_SCHEMA).write.mode("append").parquet(f"{path}/_manifest")
     status = {r["dataset"]: r["status"] for r in bundle.validate_bundle(spark, path, {"s.a": "a", "s.b": "b", "s.c": "c"}).collect()}
     assert status == {"a": "OK", "b": "OK", "c": "MISSING"}
+
+
+def test_a_tenant_bundle_still_being_written_isnt_loaded(spark, sf01):
+    path = session.work_path(spark, "unfinished_tenant")
+    rows = Tables(spark, sf01)["tenant_accounts"].where("region = 'US'").limit(2)
+    moved = rows.withColumns({"region": F.lit("STAGE"), "cfac_id": F.lit(9000).cast("bigint")})
+    bundle.export_bundle(spark, [bundle.BundleTable("configuration", "cfac_accounts", "tenant_accounts", moved)], path)
+    fs.write_text(spark, f"{path}/_START", "a later export that hasn't ended")
+    load = lambda: tenancy.import_tenant_bundle(spark, sf01, path, "STAGE", 9000).first()
+    assert not load().loaded
+    fs.write_text(spark, f"{path}/_END", "a later export that hasn't ended")
+    assert load().loaded and load().rows_after == 1
