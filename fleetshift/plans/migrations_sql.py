@@ -93,3 +93,19 @@ MIGRATIONS_SQL = {
     "online_table_rewrite": ONLINE_TABLE_REWRITE,
     "cluster_table": CLUSTER_TABLE,
 }
+
+LINE_VERSIONS = """
+WITH steps AS (
+  SELECT uvli_id, NULL AS seq, NULL AS changed, 'S' AS op, uvli_cfac_id, region, uvli_qty, uvli_cents, uvli_description FROM quote_lines
+  UNION ALL
+  SELECT DISTINCT ON (change_seq) uvli_id, change_seq, changed_at, op, uvli_cfac_id, region, uvli_qty, uvli_cents, uvli_description
+  FROM line_changes),
+ended AS (
+  SELECT *, lead(seq) OVER w AS to_seq, lead(changed) OVER w AS valid_to,
+         count(*) FILTER (WHERE op <> 'D') OVER (w ROWS UNBOUNDED PRECEDING) AS version
+  FROM steps WINDOW w AS (PARTITION BY uvli_id ORDER BY seq NULLS FIRST))
+SELECT uvli_id, version, seq AS from_seq, to_seq, changed AS valid_from, valid_to, uvli_cfac_id, region, uvli_qty, uvli_cents, uvli_description
+FROM ended WHERE op <> 'D'
+"""
+
+MIGRATIONS_SQL["line_versions"] = LINE_VERSIONS

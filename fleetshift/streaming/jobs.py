@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, DateType, LongType, StructType
+from pyspark.sql.types import DateType, StructType
 
 from fleetshift import session
 from fleetshift.functions import parsing
@@ -404,57 +404,49 @@ def failover_decisions_stream(spark: SparkSession, log_landing: str, probe_landi
                               lateness_s: int = LATENESS_S, end_of_input: bool = False) -> DataFrame:
     """Failover decisions from the hook and probe streams, each emitted once.
 
-    Both streams are merged into one; each batch stores new primary-down
-    events and open database probes, then decides every stored event whose
-    grace period ended more than the allowed lateness before the newest time
-    seen.  The remaining events are decided only when the caller says with
+    The streams are joined on the failed host's answers within the grace period.
+    A host that answers cancels its failover at once.  One that doesn't is
+    decided when both streams have passed the period by the allowed lateness;
+    Spark then forgets the event, and every probe that no event can need.  The
+    remaining events are decided only when the caller says with
     ``end_of_input`` that nothing more will land.
     """
     out, ckpt = _paths(spark, out, "failover_decisions_stream")
-    events_at, probes_at, decided = f"{out}/events", f"{out}/probes", f"{out}/decisions"
-    lines = (read_stream(spark, log_landing, "log_lines").where(F.col("source") == "failover_hook")
-             .select(F.lit("line").alias("kind"), F.col("line_id").alias("id"), "host",
-                     F.lit(None).cast("timestamp").alias("t"), "line", F.lit(None).cast("int").alias("port"),
-                     F.lit(None).cast("boolean").alias("port_open"), "collected_at"))
-    probes = (read_stream(spark, probe_landing, "host_probes")
-              .select(F.lit("probe").alias("kind"), F.col("probe_id").alias("id"), "host",
-                      F.col("ts").alias("t"), F.lit(None).cast("string").alias("line"), "port",
-                      "port_open", "collected_at"))
-    merged = lines.unionByName(probes)
-
-    def decide(horizon) -> None:
-        if not fs.exists(spark, events_at):
-            return
-        ev = spark.read.parquet(events_at)
-        if horizon is not None:
-            ev = ev.where(F.col("event_at") + F.make_interval(secs=F.lit(grace_s)) < F.lit(horizon))
-        if fs.exists(spark, decided):
-            ev = ev.join(spark.read.parquet(decided).select("line_id"), "line_id", "left_anti")
-        answered = (spark.read.parquet(probes_at) if fs.exists(spark, probes_at)
-                    else spark.createDataFrame([], SCHEMAS["host_probes"]))
-        decisions = health.failover_decisions(ev, pairs, answered, grace_s)
-        append_new(decisions, decided, ["line_id"])
-
-    def batch(df: DataFrame, _: int) -> None:
-        df = df.cache()
-        raw = (df.where(F.col("kind") == "line")
-               .select(F.col("id").alias("line_id"), "host", F.lit("failover_hook").alias("source"),
-                       F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("line_no"), "line",
-                       "collected_at"))
-        events, _bad = health.parse_failover_events(raw)
-        append_new(events.where(F.col("event") == "master_down"), events_at, ["line_id"])
-        opened = (df.where((F.col("kind") == "probe") & (F.col("port") == health.DB_PORT) & F.col("port_open"))
-                  .select(F.col("id").alias("probe_id"), "host", F.col("t").alias("ts"), "port", "port_open"))
-        append_new(opened, probes_at, ["probe_id"])
-        newest = df.agg(F.max(F.coalesce("t", "collected_at"))).first()[0]
-        df.unpersist()
-        if newest is not None:
-            decide(newest - dt.timedelta(seconds=lateness_s))
-
-    run_batches(merged, batch, ckpt)
+    decided, closing = f"{out}/decisions", f"{out}/closing"
+    if not fs.exists(spark, closing):
+        spark.createDataFrame([], "t TIMESTAMP").write.parquet(closing)
+    lateness = f"{lateness_s} seconds"
+
+    def run() -> None:
+        # A row in ``closing`` moves the time of both streams past all that waits.
+        ends = spark.readStream.schema("t TIMESTAMP").parquet(closing)
+        hooks = (read_stream(spark, log_landing, "log_lines").where(F.col("source") == "failover_hook")
+                 .withColumns(parsing.hook_line_columns(F.col("line"))).where(F.col("event") == "master_down")
+                 .select("line_id", "event_at", F.col("initiator_host").alias("host")))
+        events = (hooks.unionByName(ends.select(F.col("t").alias("event_at")), allowMissingColumns=True)
+                  .withWatermark("event_at", lateness))
+        answers = (read_stream(spark, probe_landing, "host_probes")
+                   .select("ts", F.when((F.col("port") == health.DB_PORT) & F.col("port_open"), F.col("host")).alias("answered"))
+                   .unionByName(ends.select(F.col("t").alias("ts")), allowMissingColumns=True)
+                   .withWatermark("ts", lateness))
+        within = (F.col("ts") >= F.col("event_at")) & (F.col("ts") <= F.col("event_at") + F.expr(f"INTERVAL {int(grace_s)} SECONDS"))
+        joined = events.join(answers, (F.col("host") == F.col("answered")) & within, "left_outer")
+
+        def batch(df: DataFrame, _: int) -> None:
+            pair = pairs.select("host", "first_host", "second_host")
+            promote = F.when(F.col("host") == F.col("first_host"), F.col("second_host")).otherwise(F.col("first_host"))
+            rows = (df.where("line_id IS NOT NULL").join(pair, "host", "left")
+                    .select("line_id", "event_at", F.col("host").alias("failed_host"), promote.alias("promote_host"),
+                            F.col("answered").isNotNull().alias("cancelled"), utc_day("event_at").alias("day")))
+            append_new(rows, decided, ["line_id"], ["day"])
+
+        run_batches(joined, batch, ckpt)
+
+    run()
     if end_of_input:
-        decide(None)
-    if not fs.exists(spark, decided):
+        spark.createDataFrame([(dt.datetime(9000, 1, 1),)], "t TIMESTAMP").write.mode("append").parquet(closing)
+        run()
+    if not fs.list_dirs(spark, decided):
         return spark.createDataFrame([], DECISIONS)
     return spark.read.schema(DECISIONS).parquet(decided)
 
@@ -462,63 +454,22 @@ def failover_decisions_stream(spark: SparkSession, log_landing: str, probe_landi
 # ---------------------------------------------------------------- change feed
 
 def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, landing: str,
-                         out: str | None = None, buckets: int | None = None,
-                         rows_per_bucket: int = 2_000_000) -> DataFrame:
-    """Keep a copied table current by merging the change feed batch by batch.
-
-    The table keeps, per row, the sequence number of the change that last
-    wrote it, and deleted rows stay as markers with their sequence number.
-    A change is applied only when it is newer than what the row holds, so a
-    late change with a smaller sequence number cannot bring a deleted row
-    back, and replaying a batch changes nothing.  Columns outside the change
-    image keep the values the row had (the snapshot's).  A batch rewrites
-    only the hash buckets its keys fall in.
+                         out: str | None = None) -> DataFrame:
+    """Keep a copied table current with its change feed.
+
+    Each batch adds its latest change per row to the table's changes, in a folder
+    of its own, so a replay writes the same again.  Readers get the snapshot with
+    the latest change of every row folded in.  A late change with a smaller
+    sequence number thus can't bring a deleted row back, and the snapshot may be
+    taken anew at any time.
     """
-    from fleetshift.plans.migrations import LINE_IMAGE
+    from fleetshift.plans.migrations import fold_line_changes
     out, ckpt = _paths(spark, out, "apply_changes_stream")
-    if buckets is None:
-        # A batch rewrites whole buckets, so their size bounds its cost.
-        buckets = max(8, -(-snapshot.count() // rows_per_bucket))
-    stored_schema = (StructType(list(snapshot.schema.fields)).add("change_seq", LongType())
-                     .add("deleted", BooleanType()))
-    table = BucketedTable(spark, f"{out}/table", stored_schema, ["uvli_id"], buckets)
-    if not table.versions():
-        table.apply(0, snapshot.select("uvli_id"), lambda _: snapshot.withColumns(
-            {"change_seq": F.lit(None).cast("bigint"), "deleted": F.lit(False)}))
-    images = set(LINE_IMAGE)
-
-    def merge(latest: DataFrame):
-        def change(current: DataFrame) -> DataFrame:
-            c = current.alias("c")
-            n = latest.select(*[F.col(x).alias("_n_" + x) for x in latest.columns]).alias("n")
-            j = c.join(n, F.col("c.uvli_id") == F.col("_n_uvli_id"), "full_outer")
-            newer = F.col("_n_change_seq").isNotNull() & (
-                F.col("c.change_seq").isNull() | (F.col("_n_change_seq") > F.col("c.change_seq")))
-            cols = []
-            for f in stored_schema.fields:
-                name = f.name
-                old = F.col("c." + name)
-                if name == "uvli_id":
-                    new = F.coalesce(old, F.col("_n_uvli_id"))
-                elif name in images:
-                    new = F.when(newer, F.col("_n_" + name)).otherwise(old)
-                elif name == "uvli_updated_at":
-                    new = F.when(newer, F.col("_n_changed_at")).otherwise(old)
-                elif name == "change_seq":
-                    new = F.when(newer, F.col("_n_change_seq")).otherwise(old)
-                elif name == "deleted":
-                    new = F.when(newer, F.col("_n_op") == "D").otherwise(old)
-                else:
-                    new = old
-                cols.append(new.cast(f.dataType).alias(name))
-            return j.select(*cols)
-        return change
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(df.dropDuplicates(["change_seq"]), ["uvli_id"], ["change_seq"]).cache()
-        if latest.limit(1).count():
-            table.apply(batch_id + 1, latest, merge(latest))
-        latest.unpersist()
+        latest_per_key(df, ["uvli_id"], ["change_seq"]).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
 
     run_batches(read_stream(spark, landing, "line_changes"), batch, ckpt)
-    return table.read().where(~F.col("deleted")).select(*snapshot.columns)
+    if not fs.exists(spark, f"{out}/changes"):
+        return snapshot
+    return fold_line_changes(snapshot, spark.read.schema(SCHEMAS["line_changes"]).parquet(f"{out}/changes"))
