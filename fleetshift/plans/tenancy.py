@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -334,6 +335,44 @@ def read_sql_dump(spark: SparkSession, path: str) -> DataFrame:
     return sqldump.read_sql_dump(spark, path, typed)
 
 
+#: What the report on loaded dumps shows of each dataset: row id, a text and an amount.
+LOADED = {"tenant_accounts": ("cfac_id", "cfac_guid", None), "account_settings": ("cfas_cfac_id", "cfas_instance_url", None),
+          "tenant_users": ("cfus_id", "cfus_email", None), "quote_lines": ("uvli_id", "uvli_description", "uvli_cents"),
+          "shared_quotes": ("uvsq_id", "uvsq_shared_with", "uvsq_cents")}
+
+
+def load_dump_files(spark: SparkSession, root: str, dumps: dict[str, str], work: str | None = None) -> DataFrame:
+    """Load dump files over the stored tables of their regions; returns the loaded rows in one shape.
+
+    ``dumps`` names each region's folder.  A file or folder in it is called
+    ``<schema>.<table>``, and the text before the first dot is the schema.  Rows
+    replace stored ones with their key, and all tables are published together.
+    """
+    from fleetshift.sources import fs, sqldump
+    from fleetshift.sources.tables import schema_of
+    session.prepare(spark)
+    store = VersionedStore(spark, root, work or session.work_path(spark, "load_dump_files"))
+    routes = {tuple(name.split(".", 1)): ds for name, ds in file_routes(store["table_catalog"]).items()}
+    files = [(region, f"{folder}/{name}", routes[tuple(name.split(".", 1))]) for region, folder in dumps.items()
+             for name in [*fs.list_dirs(spark, folder), *fs.list_files(spark, folder)]
+             if tuple(name.split(".", 1)) in routes]
+
+    def load(item: tuple[str, str, str]) -> tuple[dict, DataFrame]:
+        region, path, ds = item
+        rows = sqldump.read_dump_files(spark, path, schema_of(ds)).withColumn("region", F.lit(region))
+        loaded = spark.read.parquet(store.stage(f"loaded/{ds}/{region}", rows))
+        key, text, cents = LOADED[ds]
+        report = loaded.select("region", F.lit(ds).alias("dataset"), F.col(key).alias("row_id"),
+                               F.col(TENANT_COLUMNS[ds]).alias("tenant_id"), F.col(text).alias("text_value"),
+                               (F.col(cents) if cents else F.lit(None)).cast("bigint").alias("cents"),
+                               F.col(ROW_TIMES[ds]).alias("row_time"))
+        return stage_loaded(store, ds, loaded), report
+
+    done = in_parallel(load, files)
+    store.publish({}, {k: v for staged, _ in done for k, v in staged.items()})
+    return reduce(DataFrame.unionByName, [report for _, report in done])
+
+
 def transfer_tenant_v1(spark: SparkSession, root: str, account_name: str, bounds: DataFrame,
                        source: str = "US", destination: str = "EU", now: dt.datetime | None = None,
                        work: str | None = None) -> DataFrame:

@@ -111,3 +111,12 @@ GROUP BY region, email, wish, wanted
 """
 
 TENANCY_SQL["support_user_lists"] = SUPPORT_USER_LISTS
+
+LOAD_DUMP_FILES = """
+SELECT region, 'tenant_accounts' AS dataset, cfac_id AS row_id, cfac_id AS tenant_id, cfac_guid AS text_value,
+       CAST(NULL AS BIGINT) AS cents, cfac_created_at AS row_time FROM tenant_accounts
+UNION ALL SELECT region, 'account_settings', cfas_cfac_id, cfas_cfac_id, cfas_instance_url, NULL, cfas_updated_at FROM account_settings
+UNION ALL SELECT region, 'tenant_users', cfus_id, cfus_cfac_id, cfus_email, NULL, cfus_updated_at FROM tenant_users
+UNION ALL SELECT region, 'quote_lines', uvli_id, uvli_cfac_id, uvli_description, uvli_cents, uvli_updated_at FROM quote_lines
+UNION ALL SELECT region, 'shared_quotes', uvsq_id, uvsq_guid, uvsq_shared_with, uvsq_cents, uvsq_created_at FROM shared_quotes
+"""

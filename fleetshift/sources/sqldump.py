@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DataType, DateType, StructType, TimestampType,
                                StringType)
 
+from fleetshift.functions.scans import carry_last, running_sum
+
 # Escapes of a string literal, in the order they are applied when rendering.
 ESCAPES = (("\\", "\\\\"), ("'", "\\'"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"),
            ("\t", "\\t"), ("\x00", "\\0"), ("\x1a", "\\Z"))
@@ -100,21 +102,71 @@ def _typed(raw: Column, dtype: DataType) -> Column:
     return F.when(raw.isNull() | (~quoted & (raw == "NULL")), F.lit(None).cast(dtype)).otherwise(value)
 
 
+def named_values(values: Column, columns: Column, schema: StructType) -> list[Column]:
+    """Typed values by the names in ``columns``; by ``schema``'s order where a statement names none.
+
+    A column that the statement leaves out is null.
+    """
+    def value(i: int, name: str) -> Column:
+        place = F.when(F.size(columns) > 0, F.array_position(columns, F.lit(name)).cast("int")).otherwise(F.lit(i + 1))
+        return F.when(place > 0, F.get(values, place - 1))
+
+    return [_typed(value(i, f.name), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+
+
+def column_names(listed: Column) -> Column:
+    """The names of a comma-separated list, without quotes and blanks."""
+    return F.filter(F.split(F.regexp_replace(listed, r"[`\s]", ""), ","), lambda c: c != "")
+
+
 def parse_dump_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Rows of ``REPLACE ... VALUES (...),(...);`` lines, typed by ``schema``.
 
     Quotes and escapes are respected, so commas, parentheses, ``),(`` and
-    semicolons inside strings stay data.  ``schema`` lists the columns in the
-    order of the statements' column list.
+    semicolons inside strings stay data.  A value belongs to the column that the
+    statement names at its place.
     """
     head = F.regexp_extract(F.col("value"), STATEMENT_HEAD, 0)
     values = F.substring(F.col("value"), F.length(head) + 1, F.lit(1 << 30))
     tuples = lines.where(F.col("value").rlike(STATEMENT_HEAD)).select(
+        column_names(F.regexp_extract("value", STATEMENT_HEAD, 2)).alias("_c"),
         F.explode(F.regexp_extract_all(values, F.lit(TUPLE), 0)).alias("_t"))
     inner = F.expr("substring(_t, 2, length(_t) - 2)")
-    split = tuples.select(F.regexp_extract_all(inner, F.lit(VALUE), 0).alias("_v"))
-    return split.select(*[_typed(F.col("_v")[i], f.dataType).alias(f.name)
-                          for i, f in enumerate(schema.fields)])
+    split = tuples.select("_c", F.regexp_extract_all(inner, F.lit(VALUE), 0).alias("_v"))
+    return split.select(*named_values(F.col("_v"), F.col("_c"), schema))
+
+
+def read_dump_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Typed rows of dump files whose statements may be of any size.
+
+    A file is cut at every opening parenthesis, so large statements are read by
+    many tasks and none holds more than some rows.  Whether a piece begins inside
+    a string follows from the number of quotes before it in the file, which is
+    summed by file block.  Pieces inside strings are joined again; what is left
+    are lists of column names and rows, and each row belongs to the last list
+    before it.
+    """
+    place = ["block", "piece"]
+    pieces = (spark.read.option("lineSep", "(").text(path)
+              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                      F.monotonically_increasing_id().alias("piece"), "value"))
+    quotes = F.length(F.regexp_replace(F.regexp_replace("value", r"(?s)\\.", ""), "[^']++", ""))
+    pieces = running_sum(pieces, ["file"], place, quotes, "_quotes", F.col("block"))
+    outside = F.col("_quotes") % 2 == 0
+    pieces = carry_last(pieces, ["file"], place, F.when(outside, F.struct(*place)), "_start", F.col("block"))
+    whole = pieces.groupBy("file", "_start").agg(F.array_sort(F.collect_list(F.struct(*place, "value"))).alias("_parts"))
+    whole = whole.select("file", F.col("_start.block").alias("block"), F.col("_start.piece").alias("piece"),
+                         F.array_join("_parts.value", "(").alias("value"))
+    # After a list of names comes VALUES; a statement without names ends the earlier list.
+    names = (F.when(F.col("value").rlike(r"(?i)^[^')]*+\)\s*VALUES\s*$"), column_names(F.substring_index("value", ")", 1)))
+             .when(F.col("value").rlike(r"(?i)INTO\s+\S+\s+VALUES\s*$"), F.array().cast("array<string>")))
+    whole = whole.withColumn("_names", names)
+    whole = carry_last(whole, ["file"], place, F.col("_names"), "_columns", F.col("block"), inclusive=False)
+    rows = whole.where(F.col("_columns").isNotNull() & (F.col("_names").isNull() | (F.size("_names") == 0)))
+    inner = F.regexp_extract("value", r"(?s)^((?:[^')]++|" + QUOTED + r")*+)\)", 1)
+    return (rows.select("_columns", inner.alias("_row")).where("_row <> ''")
+            .select("_columns", F.regexp_extract_all("_row", F.lit(VALUE), 0).alias("_v"))
+            .select(*named_values(F.col("_v"), F.col("_columns"), schema)))
 
 
 def read_sql_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

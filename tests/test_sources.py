@@ -92,3 +92,22 @@ def test_importing_a_region_rewrites_only_that_region_and_the_latest_row_wins(sp
     store = VersionedStore(spark, root, work)
     assert not store.current and set(store.slices["tenant_accounts"]) == {"EU"}
     assert sorted(r["cfac_guid"] for r in store.read("tenant_accounts").collect()) == ["kept", "late", "nowhere", "us"]
+
+
+def test_statements_of_any_shape_load_by_column_name(spark, tmp_path):
+    """Dump text made up for the test: strings full of syntax, other column orders, and none."""
+    from pyspark.sql.types import StructType
+    text = ("-- made by hand\nREPLACE INTO `t` (`b`, `a`) VALUES ('x),(\\'(y', 1),\n(NULL,2),('NULL',3),('',4);\n"
+            "REPLACE INTO `t` (`a`,`b`) VALUES (5,'(`b`) VALUES ('),(6,'\\\\');\nREPLACE INTO t VALUES (7,'in order');\n"
+            "REPLACE INTO `t` (`a`) VALUES (8);\n")
+    path = tmp_path / "s.t"
+    path.write_text(text)
+    expected = [(1, "x),('(y"), (2, None), (3, "NULL"), (4, ""), (5, "(`b`) VALUES ("), (6, "\\"), (7, "in order"), (8, None)]
+    schema = StructType.fromDDL("a INT, b STRING")
+    read = lambda: sorted(map(tuple, sqldump.read_dump_files(spark, str(path), schema).collect()))
+    assert read() == expected
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40")  # pieces of one string in several tasks
+    try:
+        assert read() == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
