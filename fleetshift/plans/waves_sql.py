@@ -1,5 +1,7 @@
 """Reference SQL of the jobs in ``waves`` and ``partitions``, for DuckDB over the same tables."""
 
+from fleetshift.plans.migrations_sql import APPLY_CHANGES
+
 NAME_KEY = "lower(rtrim(account_name, ' '))"
 
 DATASETS = {"tenant_accounts": "cfac_id", "account_settings": "cfas_cfac_id", "tenant_users": "cfus_cfac_id",
@@ -32,6 +34,12 @@ WHERE NOT EXISTS (
   EXCEPT SELECT schema_name, table_name FROM table_catalog WHERE region = 'STAGE' AND NOT skip_table)
 """
 
+MOVE_LIVE_TENANTS = f"""
+SELECT uvli_id, new_id AS uvli_cfac_id, 'STAGE' AS region, l.* EXCLUDE (uvli_id, uvli_cfac_id, region)
+FROM ({APPLY_CHANGES}) l JOIN ({MOVE_TENANT_WAVE}) m
+  ON l.region = 'US' AND l.uvli_cfac_id = m.source_id AND m.status = 'MOVED'
+"""
+
 REFRESH_STAGING_COPIES = f"""
 WITH once AS (
   SELECT region, {NAME_KEY} AS k, min(account_name) AS account_name, min(partition_id) AS id
@@ -96,6 +104,7 @@ FROM ordered LEFT JOIN placed USING (region, schema_name, table_name, ordinal) G
 """
 
 WAVES_SQL = {
+    "move_live_tenants": MOVE_LIVE_TENANTS,
     "isolate_tenants": ISOLATE_TENANTS,
     "move_tenant_wave": MOVE_TENANT_WAVE,
     "refresh_staging_copies": REFRESH_STAGING_COPIES,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetshift import session
 from fleetshift.plans import partitions, reports, waves
+from fleetshift.plans.runs import caught_up
 from fleetshift.plans.staging import MASKED_EMAIL
 from fleetshift.plans.waves_sql import WAVES_SQL
 from fleetshift.sources.store import PublishConflict, VersionedStore
@@ -69,6 +70,17 @@ def test_a_second_wave_moves_nothing_and_reports_see_the_first(spark, sf01, work
     assert after > before
 
 
+def test_live_tenants_move_with_their_latest_lines(spark, sf01):
+    assert compare(waves.move_live_tenants(spark, sf01), duck(sf01), WAVES_SQL["move_live_tenants"]) is None
+
+
+def test_catching_up_ends_though_the_feed_keeps_growing():
+    for arrivals, writes in (([0, 0], 1), ([0, 5000, 5100], 2), ([0, 5000, 11_000, 18_000], 2), ([0, 9000, 12_000, 12_001], 3)):
+        left, written = iter(arrivals), []
+        caught_up(lambda: next(left), lambda: written.append(1) or "path")
+        assert len(written) == writes
+
+
 def test_refreshed_copies_follow_production(spark, sf01, monkeypatch):
     work = session.work_path(spark, "refresh")
     with monkeypatch.context() as m:
