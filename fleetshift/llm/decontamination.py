@@ -13,13 +13,16 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetshift.llm.batches import id_and_text, map_texts, prepare, texts_of
+from fleetshift.llm.batches import ROWS, id_and_text, map_texts, prepare, texts_of
+from fleetshift.llm.near_duplicates import mix
 
 LEAST_MATCH = 5            # words in the shortest tile
 BLOCK_BYTES = 64 << 20     # benchmark text that a task holds at a time
@@ -44,10 +47,14 @@ class WordNumbers(dict):
 
 
 def running_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hash of every run of ``length`` words."""
+    """Karp-Rabin hash of every run of ``length`` words.
+
+    Scrambled first, since small numbers would often add up to equal hashes.
+    """
     total = np.zeros(max(0, len(numbers) - length + 1), np.uint64)
+    scrambled = mix(numbers.astype(np.uint64))
     for k in range(length):
-        total = total * PRIME + numbers[k:k + len(total)].astype(np.uint64)
+        total = total * PRIME + scrambled[k:k + len(total)]
     return total
 
 
@@ -130,6 +137,17 @@ class BenchmarkIndex:
         return out
 
 
+def benchmark_indexes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Broadcast[BenchmarkIndex]]:
+    """The benchmark in blocks of bounded size, each shared with all tasks."""
+    context = prepare(benchmark.sparkSession)
+    items = benchmark.select(benchmark[item_col].cast("long").alias("item_id"), benchmark[text_col].alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = math.ceil(2 * size / BLOCK_BYTES) or 1
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield context.broadcast(BenchmarkIndex([tuple(r) for r in part.collect()]))
+
+
 def benchmark_overlap(df: DataFrame, benchmark: DataFrame, threshold: float = 0.5, id_col: str = "doc_id",
                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item whose tiles cover at least ``threshold`` of the item.
@@ -139,16 +157,9 @@ def benchmark_overlap(df: DataFrame, benchmark: DataFrame, threshold: float = 0.
     give repeated pairs.  Tasks hold the benchmark in blocks of bounded size;
     a larger one takes more passes over the documents.
     """
-    context = prepare(df.sparkSession)
     texts = id_and_text(df, id_col, text_col)
-    items = benchmark.select(benchmark[item_col].cast("long").alias("item_id"), benchmark[item_text_col].alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = math.ceil(2 * size / BLOCK_BYTES) or 1
     found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        shared = context.broadcast(BenchmarkIndex([tuple(r) for r in part.collect()]))
-
+    for shared in benchmark_indexes(benchmark, item_col, item_text_col):
         def work(shared=shared):
             index = shared.value
 
@@ -166,6 +177,23 @@ def benchmark_overlap(df: DataFrame, benchmark: DataFrame, threshold: float = 0.
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that hold no benchmark item; columns stay as they are."""
-    found = benchmark_overlap(docs, benchmark, threshold).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item; columns stay as they are.
+
+    Every row is judged by its own text, so rows without a key or with a repeated
+    one are treated like all others.  Null and empty texts stay, and so does
+    everything if the benchmark is empty.
+    """
+    schema = docs.schema
+    for shared in benchmark_indexes(benchmark, "item_id", "text"):
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index = shared.value
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS):
+                    part = batch.slice(at, ROWS)
+                    keep = np.ones(part.num_rows, bool)
+                    keep[[text for text, item, words, _ in index.covered(texts_of(part))
+                          if words >= threshold * index.sizes[item]]] = False
+                    yield part.filter(pa.array(keep))
+
+        docs = docs.mapInArrow(run, schema)
+    return docs

@@ -78,6 +78,7 @@ class LanguageModel:
         self.languages, self.table = languages, Segmentations(pieces)
         self.chance = np.full((len(pieces) + 2, len(languages)), 1 / max(1, len(pieces)))
         self.limit = cached_words
+        self.letters: set[str] = set()  # those of the texts it learned from
         self.close()
 
     def close(self) -> None:
@@ -130,8 +131,8 @@ class LanguageModel:
             self.chance = uses / uses[:-2].sum(0)
             self.close()
 
-    def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Summed log probabilities of each text per language, and whether it has a letter."""
+    def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Summed log probabilities of each text per language, and how many letters it has and doesn't know."""
         if not hasattr(self, "known"):
             self.forget()
         split = [t.lower().split() for t in texts]
@@ -149,21 +150,22 @@ class LanguageModel:
         ends = np.concatenate([[0], np.cumsum(sizes)])
         sums = np.concatenate([np.zeros((1, table.shape[1])), np.cumsum(table[rows], 0)])
         total = sums[ends[1:]] - sums[ends[:-1]]
-        return total[:, :-1], total[:, -1] > 0.5
+        return total[:, :-2], total[:, -2].round(), total[:, -1].round()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.values = [np.zeros((0, len(self.languages) + 1))]
+        self.values = [np.zeros((0, len(self.languages) + 2))]
 
     def add(self, words: list[str]) -> None:
-        """Score new words; the last column counts their letters."""
+        """Score new words; the last columns count their letters and the unknown ones."""
         plain = [letters_of(w) for w in words]
         blocks = [(k, p[i:i + WIDTH]) for k, p in enumerate(plain) for i in range(0, len(p), WIDTH)]
-        rows = np.zeros((len(words), len(self.languages) + 1))
-        rows[:, -1] = [len(p) for p in plain]
+        rows = np.zeros((len(words), len(self.languages) + 2))
+        rows[:, -2] = [len(p) for p in plain]
+        rows[:, -1] = [0 if self.letters.issuperset(p) else sum(c not in self.letters for c in p) for p in plain]
         for at in range(0, len(blocks), 20_000):
             part = blocks[at:at + 20_000]
-            np.add.at(rows[:, :-1], [k for k, _ in part], self.word_scores([b for _, b in part]))
+            np.add.at(rows[:, :-2], [k for k, _ in part], self.word_scores([b for _, b in part]))
         start = len(self.known)
         self.known.update(zip(words, range(start, start + len(words))))
         self.values.append(rows)
@@ -191,6 +193,7 @@ def train_language_model(labelled: DataFrame, texts: DataFrame, pieces: list[str
             for at in range(0, len(plain := letters_of(word)), WIDTH):
                 seen.setdefault(plain[at:at + WIDTH], np.zeros(len(languages)))[k] += n / total
     model = LanguageModel(languages, pieces)
+    model.letters = set().union(*seen)
     if seen:
         model.learn(list(seen), np.stack(list(seen.values())))
     return model
@@ -213,7 +216,8 @@ def identify_language(df: DataFrame, model: LanguageModel, id_col: str = "doc_id
             texts = texts_of(batch)
             if not model.languages:
                 return [batch.column("doc_id"), [UNDETERMINED] * len(texts), [0.0] * len(texts)]
-            logs, lettered = model.scores(texts)
+            logs, letters, _ = model.scores(texts)
+            lettered = letters > 0
             best = logs.argmax(1)
             share = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
             return [batch.column("doc_id"),
@@ -228,7 +232,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
                     lang_col: str = "lang") -> DataFrame:
     """The documents whose language can be told, with missing languages filled in.
 
-    Undetermined texts (null or without a letter) go.  Every other text has a
+    Undetermined texts (null or without a letter) go, and so do those most of
+    whose letters occur in no language that was learned.  Every other text has a
     likeliest language and stays, also a short one that fits several.  A null
     in ``lang_col``, if there is such a column, becomes the predicted language;
     a model without languages fills in nothing.
@@ -242,7 +247,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
                 part = batch.slice(at, ROWS)
                 texts = [t or "" for t in part.column(text_col).to_pylist()]
                 if model.languages:
-                    logs, keep = model.scores(texts)
+                    logs, letters, unknown = model.scores(texts)
+                    keep = (letters > 0) & (2 * unknown <= letters)
                     if lang_col in part.schema.names:
                         known = part.column(lang_col).to_pylist()
                         filled = [model.languages[k] if was is None else was for k, was in zip(logs.argmax(1), known)]

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetshift import session
+from fleetshift.functions.joins import sequence_number
 from fleetshift.llm.batches import id_and_text, map_texts, prepare, stored
 from fleetshift.llm.components import connected_components
 
@@ -224,11 +225,28 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, id_col: st
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that another one stands for; columns stay as they are.
 
-    Rows that repeat a kept key are reduced to one.
+    Rows that share a key but not a text are different documents, and so are rows
+    without a key; they are judged by their texts under keys of their own.  Rows
+    that repeat both key and text are reduced to one.  Texts without words stay.
     """
-    judged = near_duplicates(docs, words, percent)
-    dropped = judged.where("not kept").select("doc_id").distinct()
-    repeated = judged.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    rest = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    once = rest.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    spark = docs.sparkSession
+    shared = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id")
+    folder = session.work_path(spark, "drop_near_duplicates")
+    shared = stored(shared.withColumnRenamed("doc_id", "_of"), f"{folder}/shared")
+    if shared.isEmpty():
+        dropped = near_duplicates(docs, words, percent).where("not kept").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    marked = docs.withColumn("_text", F.sha2("text", 256))
+    odd = marked.join(shared, F.col("doc_id").eqNullSafe(F.col("_of")), "left_semi")
+    apart = stored(sequence_number(odd.select("doc_id", "_text").distinct(), ["doc_id", "_text"], "_n"), f"{folder}/apart")
+    apart = apart.toDF("_of", "_digest", "_n")
+    highest = docs.agg(F.max("doc_id")).first()[0] or 0
+    # One text of each key goes on under it.
+    first = apart.where("_of IS NOT NULL").groupBy("_of").agg(F.min("_n").alias("_n")).withColumnRenamed("_of", "_old")
+    apart = apart.join(first, "_n", "left").withColumn("_key", F.coalesce("_old", F.col("_n") + F.lit(highest))).drop("_old", "_n")
+    same = F.col("doc_id").eqNullSafe(F.col("_of")) & F.col("_text").eqNullSafe(F.col("_digest"))
+    renamed = odd.join(apart, same).select(*docs.columns, "_key").dropDuplicates(["_key"])
+    rest = marked.join(shared, F.col("doc_id").eqNullSafe(F.col("_of")), "left_anti").withColumn("_key", F.col("doc_id"))
+    keyed = stored(rest.select(*docs.columns, "_key").unionByName(renamed), f"{folder}/keyed")
+    dropped = near_duplicates(keyed, words, percent, id_col="_key").where("not kept").select(F.col("doc_id").alias("_key"))
+    return keyed.join(dropped, "_key", "left_anti").select(docs.columns)

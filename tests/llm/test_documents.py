@@ -67,6 +67,17 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 7, 9] and kept.columns == table.columns
 
 
+def test_documents_that_share_a_key_are_told_apart_by_their_texts(docs):
+    draw = random.Random(8)
+    texts = [" ".join(prose(draw, 40)) for _ in range(4)]
+    table = docs([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0]), (None, texts[2]), (None, texts[3]),
+                  (None, texts[2]), (3, texts[3] + " more"), (4, None), (4, ""), (5, None)])
+    kept = near_duplicates.drop_near_duplicates(table).collect()
+    assert sorted((t for r in kept if (t := r["text"])), key=str) == sorted(
+        [texts[0], texts[1], texts[2], next(r["text"] for r in kept if (r["text"] or "").startswith(texts[3]))])
+    assert sorted(r["doc_id"] for r in kept if not r["text"]) == [4, 4, 5]
+
+
 # ---------------------------------------------------------------- decontamination
 
 def test_reordered_items_are_caught_and_others_left(docs, spark):
@@ -78,15 +89,20 @@ def test_reordered_items_are_caught_and_others_left(docs, spark):
         (2, " ".join([*filler[:9], *item[20:], *filler[9:], *item[:20]]).upper()), # halves swapped
         (3, " ".join([*filler, *item[:12]])),                                      # too little of it
         (4, " ".join(item[::-1])), (5, " ".join(filler)), (6, None), (7, ""),
-        (8, "short phrase here"), (1, " ".join(item)),
+        (8, "short phrase here"), (1, " ".join(item)), (None, " ".join(item)), (3, " ".join(item)), (None, "clean"),
     ]
     benchmark = spark.createDataFrame([(10, ", ".join(item)), (11, "Short phrase."), (12, None), (13, "...")],
                                       "item_id long, text string")
     found = decontamination.benchmark_overlap(docs(rows), benchmark).collect()
-    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 10), (1, 10), (2, 10), (8, 11)]
+    assert sorted((r["doc_id"] or 0, r["item_id"]) for r in found) == [(0, 10), (1, 10), (1, 10), (2, 10), (3, 10), (8, 11)]
     assert {r["doc_id"]: r["tiles"] for r in found}[2] == 2
     left = decontamination.drop_contaminated(docs(rows), benchmark)
-    assert sorted(r["doc_id"] for r in left.collect()) == [3, 4, 5, 6, 7]
+    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 3, 4, 5, 6, 7]
+
+
+def test_unlike_runs_of_small_numbers_have_unlike_hashes():
+    runs = np.array([[5, 1000, 5], [6, 130, 189230]])
+    assert len({int(decontamination.running_hashes(r, 3)[0]) for r in runs}) == 2
 
 
 def test_tiles_never_overlap_and_the_longest_comes_first():
@@ -158,6 +174,12 @@ def test_texts_without_letters_are_undetermined(docs, sf01, spark):
     assert all(r["lang"] in model.languages for r in kept)
 
 
+def test_documents_in_scripts_never_learned_are_dropped(docs, sf01, spark):
+    model = jobs.language_model(jobs.read_documents(spark, sf01))
+    table = docs([(1, "这是一个完全不同的语言 ok"), (2, "the of 日"), (3, "Это другой язык"), (4, "a")])
+    assert [r["doc_id"] for r in language.keep_identified(table, model).collect()] == [2, 4]
+
+
 def test_a_word_sums_over_all_its_segmentations():
     model = language.LanguageModel(["x"], ["a", "b", "ab"])
     a, b, ab, whole = *model.chance[:3, 0], np.exp(model.word_scores(["ab"])[0, 0])
