@@ -349,6 +349,30 @@ def parse_failover_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
+def merged_runs(runs: DataFrame, gap_minutes: int = 45) -> DataFrame:
+    """Stretches of time in which a monitor kept starting runs: ``host``, ``runs_from``, ``runs_until``.
+
+    ``runs`` has the same columns; a single start is a stretch of no length.
+    Stretches at most ``gap_minutes`` apart become one.  The order in which starts
+    come, and how often, makes no difference.
+    """
+    length = F.unix_micros("runs_until") - F.unix_micros("runs_from")
+    # A session ends just before its gap has passed, so the gap is one microsecond longer.
+    gap = F.make_interval(secs=((length + F.lit(gap_minutes * 60_000_000 + 1)) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return (runs.groupBy("host", F.session_window("runs_from", gap))
+            .agg(F.min("runs_from").alias("runs_from"), F.max("runs_until").alias("runs_until"))
+            .select("host", "runs_from", "runs_until"))
+
+
+def silences(runs: DataFrame, newest: dt.datetime | None, gap_minutes: int = 45) -> DataFrame:
+    """Times without a run: between the stretches of ``merged_runs``, and from the last one if ``newest`` is past its gap."""
+    following = F.lead("runs_from").over(Window.partitionBy("host").orderBy("runs_from"))
+    late = F.lit(newest).cast("timestamp") > F.col("runs_until") + F.make_interval(mins=F.lit(gap_minutes))
+    return (runs.withColumn("resumed_at", following).where(F.col("resumed_at").isNotNull() | late)
+            .select("host", F.col("runs_until").alias("silent_since"), "resumed_at",
+                    whole_seconds_between("runs_until", "resumed_at").alias("silent_s")))
+
+
 def log_level_counts(lines: DataFrame) -> DataFrame:
     """Lines per source, host, UTC day and bracketed level; lines without a time skipped."""
     t = distinct_lines(lines).withColumn("_at", parsing.any_log_time(F.col("line")))
@@ -474,6 +498,41 @@ def promotion_plan(events: DataFrame, hosts: DataFrame) -> DataFrame:
                     F.when(chosen, F.array_except("_hosts", involved)).alias("repoint_hosts")))
 
 
+def promotion_readiness(probes: DataFrame, hosts: DataFrame, slot_minutes: int = 30) -> DataFrame:
+    """Which replica to promote if a primary failed during a monitor run, and how the pair's standby compares.
+
+    Replicas of one primary compare by the binary log they have applied: its
+    number, then the position.  A host's latest answer of the slot counts.
+    ``standby_rank`` is 1 if no replica is ahead of the standby; otherwise
+    promoting it would lose changes.  It is NULL if the standby didn't answer as a
+    replica of that primary.
+    """
+    slot = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / (slot_minutes * 60)) * slot_minutes * 60)
+    number = F.regexp_extract("log_file", r"\.([0-9]+)$", 1).try_cast("decimal(38,0)")
+    answers = (with_replica_status(probes.where((F.col("port") == DB_PORT) & F.col("port_open") & F.col("cluster").isNotNull()))
+               .select("host", slot.alias("slot_start"), F.struct("ts", "probe_id").alias("at"), F.struct(
+                   "cluster", "master_host", number.alias("log_number"), "exec_pos").alias("answer"))
+               .where("answer.master_host IS NOT NULL AND answer.log_number IS NOT NULL AND answer.exec_pos IS NOT NULL"))
+    # The latest answer also settles redeliveries, which are exact copies.
+    latest = (answers.groupBy("host", "slot_start").agg(F.max_by("answer", "at").alias("answer"))
+              .select("host", "slot_start", "answer.cluster", "answer.master_host",
+                      F.struct("answer.log_number", "answer.exec_pos").alias("position")))
+    primaries = latest.select("master_host").distinct().select(
+        F.lit(0).alias("line_id"), F.lit(None).cast("timestamp").alias("event_at"), F.lit("master_down").alias("event"),
+        F.col("master_host").alias("initiator_host"), F.array().cast("array<string>").alias("live_nodes"))
+    standbys = (promotion_plan(primaries, hosts).groupBy(F.col("failed_host").alias("master_host"))
+                .agg(F.min("promote_host").alias("standby_host")))
+    group = ["cluster", "slot_start", "master_host"]
+    placed = latest.join(standbys, "master_host", "left").withColumn("_standby", F.max(
+        F.when(F.col("host") == F.col("standby_host"), F.col("position"))).over(Window.partitionBy(*group)))
+    backwards = F.struct(-F.col("position.log_number"), -F.col("position.exec_pos"), "host")
+    ahead = F.count(F.when(F.col("position") > F.col("_standby"), 1))
+    return placed.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("replicas"), F.min_by("host", backwards).alias("best_host"),
+        F.first("standby_host").alias("standby_host"),
+        F.when(F.first("_standby").isNotNull(), ahead + 1).alias("standby_rank"))
+
+
 def failover_decisions(events: DataFrame, pairs: DataFrame, probes: DataFrame,
                        grace_s: int = 0) -> DataFrame:
     """Which host of the fixed pair to promote for every ``master_down`` event.

@@ -7,11 +7,16 @@ sanitise pass over a table is one scan and one write.
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetshift.functions.text import email_key
+
 STAGE_SUFFIX = "_stage"
 
 
@@ -83,3 +88,18 @@ def unsanitized_counts(checks: Mapping[str, tuple[DataFrame, Column]]) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("offending_rows") == 0)
+
+
+def pseudonymise_emails(df: DataFrame, col: str, secret: bytes) -> DataFrame:
+    """Replace every email by a pseudonym that is the same wherever its address occurs.
+
+    White space around an address and its case don't matter.  NULL and blank values
+    stay.  A pseudonym is a keyed hash (HMAC-SHA256, 160 bits), so nobody can work
+    it out without the secret.  The secret travels inside the function that the
+    tasks run, never as a value of the plan, which Spark writes to its logs.
+    """
+    @F.pandas_udf("string")
+    def pseudonym(addresses: pd.Series) -> pd.Series:
+        return addresses.map(lambda a: None if a is None else
+                             hmac.new(secret, a.encode(), hashlib.sha256).hexdigest()[:40] + "@example.test")
+    return df.withColumn(col, F.coalesce(pseudonym(email_key(col)), F.col(col)))

@@ -18,9 +18,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetshift.functions.components import connected_components
 from fleetshift.functions.joins import sequence_number
 from fleetshift.functions.scans import carry_last
-from fleetshift.functions.text import name_key
+from fleetshift.functions.text import email_key, name_key
 
 TOMBSTONE_FACTOR = 1_000_000
 SKIPPED_SCHEMAS = ("openapi",)
@@ -287,18 +288,47 @@ def claim_moves(requests: DataFrame, directory: DataFrame, accounts: DataFrame,
             .select("account_name", "source_id", status.alias("status"), "new_id"))
 
 
+def named_once(listed: DataFrame, out: str) -> DataFrame:
+    """Tenants of one region's directory whose name occurs once: ``_key``, ``account_name`` and the id as ``out``."""
+    return (listed.groupBy(name_key("account_name").alias("_key"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("account_name").alias("account_name"),
+                 F.min("partition_id").alias(out)).where("_n = 1").drop("_n"))
+
+
 def copied_tenants(directory: DataFrame, accounts: DataFrame, source: str, destination: str) -> DataFrame:
     """``account_name``, ``source_id`` and ``stage_id`` of tenants named once in both regions, with accounts."""
     def once(region: str, out: str) -> DataFrame:
-        named = (directory.where(F.col("region") == region).groupBy(name_key("account_name").alias("_key"))
-                 .agg(F.count(F.lit(1)).alias("_n"), F.min("account_name").alias("account_name"),
-                      F.min("partition_id").alias(out)).where("_n = 1").drop("_n"))
+        named = named_once(directory.where(F.col("region") == region), out)
         held = accounts.where(F.col("region") == region).select(F.col("cfac_id").alias(out)).distinct()
         return named.join(held, out, "left_semi")
     return (once(source, "source_id").join(once(destination, "stage_id").drop("account_name"), "_key")
             .select("account_name", "source_id", "stage_id"))
 
 
+def returnable_tenants(directory: DataFrame, accounts: DataFrame, settings: DataFrame, home: str, away: str) -> DataFrame:
+    """``account_name``, ``home_id`` and ``away_id`` of tenants that moved away and can come back to their old id.
+
+    Their name and ids occur once in each directory, both ids have accounts, and
+    they are enabled in ``away`` and disabled in ``home``.
+    """
+    def once(region: str, out: str) -> DataFrame:
+        listed = directory.where(F.col("region") == region)
+        single = listed.groupBy(F.col("partition_id").alias(out)).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").select(out)
+        return named_once(listed, out).join(single, out, "left_semi").join(
+            accounts.where(F.col("region") == region).select(F.col("cfac_id").alias(out)), out, "left_semi")
+
+    def ids(df: DataFrame, column: str, region: str, out: str) -> DataFrame:
+        return df.where(F.col("region") == region).select(F.col(column).alias(out))
+
+    both = once(home, "home_id").join(once(away, "away_id").drop("account_name"), "_key")
+    marked = both.withColumn("_marked", F.col("home_id") * TOMBSTONE_FACTOR)
+    return (marked.join(ids(settings, "cfas_cfac_id", away, "away_id"), "away_id", "left_semi")
+            .join(ids(settings, "cfas_cfac_id", home, "home_id"), "home_id", "left_anti")
+            .join(ids(settings, "cfas_cfac_id", home, "_marked"), "_marked", "left_semi")
+            .join(ids(accounts, "cfac_id", home, "_marked"), "_marked", "left_anti")
+            .select("account_name", "home_id", "away_id"))
+
+
 def moved_away(directory: DataFrame, accounts: DataFrame, settings: DataFrame, regions: Sequence[str]) -> DataFrame:
     """``region``, ``account_name`` and ``cfac_id`` of tenants disabled there whose name lives in another region.
 
@@ -681,3 +711,22 @@ def support_user_states(users: DataFrame, requested: DataFrame) -> DataFrame:
         "region", "email", F.coalesce("stored_users", zero).alias("stored_users"), created.alias("created"),
         F.when(F.col("stored_users").isNotNull() | created, F.col("wish")).alias("active"),
         F.coalesce("changed_users", zero).alias("changed_users"))
+
+
+def move_groups(users: DataFrame, folder: str) -> DataFrame:
+    """``region``, ``tenant_id`` and ``group_id`` of tenants that must move together to keep logins whole.
+
+    Tenants of a region belong together if users of theirs share an email address,
+    directly or through other tenants; support users don't count.  ``group_id`` is
+    the group's smallest tenant.  Each address links its tenants to the smallest of
+    them only, so one that many tenants share makes no pairs.  The search for
+    groups is written below ``folder``.
+    """
+    people = users.where(~F.col("cfus_role").eqNullSafe("support")).select(
+        F.struct("region", F.col("cfus_cfac_id").alias("tenant_id")).alias("u"), email_key("cfus_email").alias("email"))
+    addresses = people.where("email IS NOT NULL").distinct()
+    smallest = addresses.groupBy(F.col("u.region").alias("region"), "email").agg(F.min("u").alias("v"))
+    links = addresses.withColumn("region", F.col("u.region")).join(smallest, ["region", "email"]).select("u", "v")
+    groups = connected_components(links, folder)
+    return (people.select(F.col("u").alias("node")).distinct().join(groups, "node", "left")
+            .select("node.region", "node.tenant_id", F.coalesce("component", "node")["tenant_id"].alias("group_id")))

@@ -255,3 +255,8 @@ def flush_mode_state(spark: SparkSession, root: str, work: str | None = None) ->
                        F.when(F.col("_mode").isNull(), F.col("set_at")).otherwise(F.col("_set_at")).alias("set_at")))
     store.publish({"cluster_hosts": store.stage("cluster_hosts", current)})
     return state
+
+
+def promotion_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """For every monitor run, the replica furthest ahead and the rank of the stored pair's standby."""
+    return health.promotion_readiness(_probes(spark, root), read_table(spark, root, "cluster_hosts"))

@@ -390,3 +390,37 @@ FROM i
 """
 
 FLEET_SQL["cluster_incidents"] = CLUSTER_INCIDENTS
+
+PROMOTION_READINESS = f"""
+WITH pairs AS (
+  SELECT cluster, min(host) FILTER (WHERE pair_position = 1) AS a, min(host) FILTER (WHERE pair_position = 2) AS b
+  FROM cluster_hosts GROUP BY cluster),
+standbys AS (
+  SELECT h.host AS master_host, CASE WHEN h.host = a THEN b ELSE a END AS standby_host
+  FROM cluster_hosts h JOIN pairs USING (cluster)),
+latest AS (
+  SELECT DISTINCT ON (p.host, slot_start) p.host, p.cluster, s.master_host, s.exec_pos,
+         time_bucket(INTERVAL 30 MINUTE, timezone('UTC', p.ts)) AS slot_start,
+         CAST(regexp_extract(s.log_file, '\\.([0-9]+)$', 1) AS HUGEINT) AS number
+  FROM {DISTINCT_PROBES} p JOIN ({PARSE_REPLICA_STATUS}) s USING (probe_id)
+  WHERE p.port = 3306 AND p.port_open AND p.cluster IS NOT NULL AND s.master_host IS NOT NULL AND s.exec_pos IS NOT NULL
+    AND regexp_matches(s.log_file, '\\.[0-9]+$')
+  ORDER BY p.host, slot_start, p.ts DESC, p.probe_id DESC),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY cluster, slot_start, master_host ORDER BY number DESC, exec_pos DESC) AS place FROM latest)
+SELECT cluster, timezone('UTC', slot_start) AS slot_start, master_host, count(*) AS replicas,
+       min(host) FILTER (WHERE place = 1) AS best_host, any_value(standby_host) AS standby_host,
+       min(place) FILTER (WHERE host = standby_host) AS standby_rank
+FROM ranked LEFT JOIN standbys USING (master_host) GROUP BY ALL
+"""
+
+FLEET_SQL["promotion_readiness"] = PROMOTION_READINESS
+
+SILENT_MONITORS = f"""
+WITH starts AS (SELECT DISTINCT host, logged_at FROM ({PARSE_MONITOR_LOG}) WHERE contains(message, 'started')),
+following AS (SELECT *, lead(logged_at) OVER (PARTITION BY host ORDER BY logged_at) AS resumed_at FROM starts)
+SELECT host, logged_at AS silent_since, resumed_at,
+       CAST(floor((epoch_us(resumed_at) - epoch_us(logged_at)) / 1000000) AS BIGINT) AS silent_s
+FROM following
+WHERE coalesce(resumed_at, (SELECT max(logged_at) FROM ({PARSE_MONITOR_LOG}))) > logged_at + INTERVAL 45 MINUTE
+"""

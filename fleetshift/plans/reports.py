@@ -258,3 +258,16 @@ def range_bounds_table(spark: SparkSession, root: str) -> DataFrame:
     names = spark.createDataFrame([(d, *n) for d, n in TENANT_TABLES.items()],
                                   "dataset STRING, schema_name STRING, table_name STRING")
     return tenants.range_layout(t["range_partitions"], tenant_rows(t).join(names, "dataset"))
+
+
+def move_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Tenants that share users, directly or through others, with the size of their group.
+
+    Moving only some tenants of a group would split people's logins.
+    """
+    t = _tables(spark, root)
+    found = tenants.move_groups(t["tenant_users"], session.work_path(spark, "move_groups"))
+    lines = t["quote_lines"].groupBy("region", F.col("uvli_cfac_id").alias("tenant_id")).agg(F.count(F.lit(1)).alias("lines"))
+    sizes = (found.join(lines, ["region", "tenant_id"], "left").groupBy("region", "group_id")
+             .agg(F.count(F.lit(1)).alias("group_tenants"), F.coalesce(F.sum("lines"), F.lit(0)).alias("group_lines")))
+    return found.join(sizes, ["region", "group_id"]).select("region", "tenant_id", "group_id", "group_tenants", "group_lines")

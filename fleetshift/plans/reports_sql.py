@@ -161,3 +161,20 @@ GROUP BY ALL
 """
 
 REPORTS_SQL["range_bounds_table"] = RANGE_BOUNDS_TABLE
+
+MOVE_GROUPS = f"""
+WITH RECURSIVE people AS (
+  SELECT DISTINCT region, cfus_cfac_id AS t, {EMAIL_KEY} AS k FROM tenant_users WHERE cfus_role IS DISTINCT FROM 'support'),
+links AS (SELECT DISTINCT a.region, a.t, b.t AS other FROM people a JOIN people b ON a.region = b.region AND (a.k = b.k OR a.t = b.t)),
+reached AS (
+  SELECT region, t, other FROM links
+  UNION
+  SELECT r.region, r.t, l.other FROM reached r JOIN links l ON l.region = r.region AND l.t = r.other),
+grouped AS (SELECT region, t AS tenant_id, min(other) AS group_id FROM reached GROUP BY ALL),
+lines AS (SELECT region, uvli_cfac_id AS tenant_id, count(*) AS n FROM quote_lines GROUP BY ALL),
+sizes AS (SELECT region, group_id, count(*) AS group_tenants, CAST(coalesce(sum(n), 0) AS BIGINT) AS group_lines
+          FROM grouped LEFT JOIN lines USING (region, tenant_id) GROUP BY ALL)
+SELECT region, tenant_id, group_id, group_tenants, group_lines FROM grouped JOIN sizes USING (region, group_id)
+"""
+
+REPORTS_SQL["move_groups"] = MOVE_GROUPS

@@ -6,11 +6,16 @@ is sanitised in one projection and written once.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetshift import session
+from fleetshift.functions.text import email_key
 from fleetshift.operators import masking
+from fleetshift.sources import fs
+from fleetshift.plans.runs import stacked
 from fleetshift.sources.store import VersionedStore
 from fleetshift.sources.tables import SCHEMAS, Tables
 
@@ -128,3 +133,38 @@ def webhook_tables(spark: SparkSession, root: str, region: str = "STAGE", work:
     return (before.unionByName(cleared).groupBy("dataset", "region").agg(F.sum("rows_before").alias("rows_before"))
             .select("dataset", "region", "rows_before", removed.cast("long").alias("rows_removed"),
                     (F.col("rows_before") - removed).alias("rows_after")))
+
+
+#: Email columns that pseudonymise_staging replaces, with the row ids of their datasets.
+EMAIL_COLUMNS = {"tenant_users": ("cfus_id", "cfus_email"), "shared_quotes": ("uvsq_id", "uvsq_shared_with")}
+
+
+def pseudonym_secret(spark: SparkSession, key_file: str) -> bytes:
+    """The secret in ``key_file``, which the first run makes up."""
+    fs.write_new_text(spark, key_file, secrets.token_hex(32))
+    secret = fs.read_text(spark, key_file).strip()
+    if len(secret) < 32:
+        raise ValueError(f"{key_file} holds no secret of at least 32 characters")
+    return secret.encode()
+
+
+def pseudonymise_staging(spark: SparkSession, root: str, region: str = "STAGE", key_file: str | None = None,
+                         work: str | None = None) -> DataFrame:
+    """Give a staging region's email addresses pseudonyms, so logins and shared quotes still fit together.
+
+    Both datasets are written masked and then published together.  Pseudonyms stay
+    the same in all runs with the same ``key_file``; by default it lies in the shared
+    checkpoint folder, apart from all data.  Only those who run this job should be
+    able to read it.  Returns the dataset, row id and pseudonym of every replaced value.
+    """
+    session.prepare(spark)
+    session.ship_code(spark)
+    secret = pseudonym_secret(spark, key_file or f"{session.checkpoint_root(spark)}/fleetshift/keys/pseudonyms")
+    store = VersionedStore(spark, root, work or session.work_path(spark, "pseudonymise_staging"))
+    staged = {(ds, region): store.stage_region(ds, region, masking.pseudonymise_emails(store.read_region(ds, region), col, secret))
+              for ds, (_, col) in EMAIL_COLUMNS.items()}
+    store.publish({}, staged)
+    return stacked([spark.read.parquet(path).where(email_key(EMAIL_COLUMNS[ds][1]).isNotNull())
+                    .select(F.lit(ds).alias("dataset"), F.col(EMAIL_COLUMNS[ds][0]).alias("row_id"),
+                            F.col(EMAIL_COLUMNS[ds][1]).alias("pseudonym"))
+                    for (ds, _), path in staged.items()])

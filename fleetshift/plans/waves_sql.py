@@ -103,7 +103,28 @@ SELECT region, schema_name, table_name, partition_name, upper_bound, added, CAST
 FROM ordered LEFT JOIN placed USING (region, schema_name, table_name, ordinal) GROUP BY ALL
 """
 
+RETURN_MOVED_TENANTS = f"""
+WITH named AS (
+  SELECT region, {NAME_KEY} AS k, min(account_name) AS account_name, min(partition_id) AS id
+  FROM tenant_directory GROUP BY 1, 2 HAVING count(*) = 1),
+numbered AS (SELECT region, partition_id AS id FROM tenant_directory GROUP BY 1, 2 HAVING count(*) = 1),
+held AS (SELECT n.* FROM named n SEMI JOIN numbered i ON i.region = n.region AND i.id = n.id
+         WHERE EXISTS (FROM tenant_accounts a WHERE a.region = n.region AND a.cfac_id = n.id)),
+back AS (
+  SELECT u.account_name, u.id AS us_id, e.id AS eu_id FROM held u JOIN held e ON u.k = e.k AND u.region = 'US' AND e.region = 'EU'
+  WHERE e.id IN (SELECT cfas_cfac_id FROM account_settings WHERE region = 'EU')
+    AND u.id NOT IN (SELECT cfas_cfac_id FROM account_settings WHERE region = 'US')
+    AND u.id * 1000000 IN (SELECT cfas_cfac_id FROM account_settings WHERE region = 'US')
+    AND u.id * 1000000 NOT IN (SELECT cfac_id FROM tenant_accounts WHERE region = 'US'))
+SELECT account_name, us_id, eu_id, d.dataset, coalesce(o.n, 0) AS replaced_rows, coalesce(r.n, 0) AS returned_rows
+FROM back CROSS JOIN (VALUES ('account_settings'), ('tenant_users'), ('quote_lines'), ('shared_quotes')) d(dataset)
+LEFT JOIN ({TENANT_ROWS}) o ON o.dataset = d.dataset AND o.region = 'US'
+  AND o.id = CASE WHEN d.dataset = 'account_settings' THEN us_id * 1000000 ELSE us_id END
+LEFT JOIN ({TENANT_ROWS}) r ON r.dataset = d.dataset AND r.region = 'EU' AND r.id = eu_id
+"""
+
 WAVES_SQL = {
+    "return_moved_tenants": RETURN_MOVED_TENANTS,
     "move_live_tenants": MOVE_LIVE_TENANTS,
     "isolate_tenants": ISOLATE_TENANTS,
     "move_tenant_wave": MOVE_TENANT_WAVE,

@@ -16,7 +16,7 @@ import datetime as dt
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DateType, StructType
@@ -340,6 +340,67 @@ def error_sessions_stream(spark: SparkSession, landing: str, out: str | None = N
     return results.read()
 
 
+# ---------------------------------------------------------------- silent monitors
+
+RUNNING = "host STRING, runs_from TIMESTAMP, runs_until TIMESTAMP"
+SILENCE = "host STRING, silent_since TIMESTAMP, resumed_at TIMESTAMP, silent_s BIGINT"
+
+
+def silent_monitors_stream(spark: SparkSession, landing: str, out: str | None = None, gap_minutes: int = 45,
+                           lateness_s: int = LATENESS_S) -> DataFrame:
+    """Monitors that stopped starting runs, noticed from the lines of all other hosts.
+
+    A monitor is silent if more than ``gap_minutes`` pass after a start.  What each
+    batch learns is added to ``reports``: new silences, those that a late line has
+    shortened, and withdrawn ones.  Readers get the latest report of each.  Between
+    batches only the stretches of regular runs are kept that a late line can still
+    change, so neither state nor work grows with the history.  Every batch writes
+    folders of its own from those of the batch before, and a replay writes the same.
+    """
+    out, ckpt = _paths(spark, out, "silent_monitors_stream")
+    reports = f"{out}/reports"
+
+    def state(batch_id: int) -> tuple[DataFrame, dt.datetime | None]:
+        """Stretches of runs and the newest time any monitor had logged after a batch."""
+        if not fs.exists(spark, f"{out}/newest/{batch_id}/_SUCCESS"):
+            return spark.createDataFrame([], RUNNING), None
+        return (spark.read.schema(RUNNING).parquet(f"{out}/running/{batch_id}"),
+                spark.read.parquet(f"{out}/newest/{batch_id}").first()[0])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        before, seen = state(batch_id - 1)
+        # Redelivered lines change nothing here, so they needn't be found.
+        lines = (df.where(F.col("source") == "monitor").withColumns(parsing.monitor_line_columns(F.col("line")))
+                 .where(F.col("logged_at").isNotNull()))
+        latest = lines.agg(F.max("logged_at")).first()[0]
+        newest = max((t for t in (seen, latest) if t is not None), default=None)
+        started = lines.where(F.col("message").contains("started"))
+        if seen is not None:  # what is older has been settled
+            started = started.where(F.col("logged_at") >= F.lit(seen - dt.timedelta(seconds=lateness_s)))
+        fresh = started.select("host", F.col("logged_at").alias("runs_from"), F.col("logged_at").alias("runs_until")).distinct()
+        after = health.merged_runs(before.unionByName(fresh), gap_minutes).cache()
+        old, new = (health.silences(runs, t, gap_minutes) for runs, t in ((before, seen), (after, newest)))
+        known = old.select("host", "silent_since", F.col("resumed_at").alias("_resumed"), F.lit(True).alias("_known"))
+        changed = (new.withColumn("_new", F.lit(True)).join(known, ["host", "silent_since"], "full")
+                   .where(F.col("_new").isNull() | F.col("_known").isNull() | ~F.col("resumed_at").eqNullSafe(F.col("_resumed"))))
+        (changed.select("host", "silent_since", "resumed_at", "silent_s", F.col("_new").isNull().alias("withdrawn"))
+         .write.mode("overwrite").parquet(f"{reports}/batch={batch_id}"))
+        following = F.lead("runs_from").over(Window.partitionBy("host").orderBy("runs_from"))
+        open_from = F.lit(newest).cast("timestamp") - F.make_interval(secs=F.lit(lateness_s))
+        (after.withColumn("_next", following).where(F.col("_next").isNull() | (F.col("_next") >= open_from))
+         .drop("_next").write.mode("overwrite").parquet(f"{out}/running/{batch_id}"))
+        spark.createDataFrame([(newest,)], "newest TIMESTAMP").write.mode("overwrite").parquet(f"{out}/newest/{batch_id}")
+        after.unpersist()
+
+    run_batches(read_stream(spark, landing, "log_lines"), batch, ckpt)
+    if not fs.exists(spark, reports):
+        return spark.createDataFrame([], SILENCE)
+    latest = F.max_by(F.struct("resumed_at", "silent_s", "withdrawn"), "batch").alias("report")
+    return (spark.read.schema(f"{SILENCE}, withdrawn BOOLEAN, batch BIGINT").parquet(reports)
+            .groupBy("host", "silent_since").agg(latest).where("NOT report.withdrawn")
+            .select("host", "silent_since", "report.resumed_at", "report.silent_s"))
+
+
 # ---------------------------------------------------------------- outbox
 
 OUTBOX = "channel STRING, host STRING, ts TIMESTAMP, kind STRING, level STRING, payload STRING"

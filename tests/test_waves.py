@@ -105,6 +105,32 @@ def test_refreshed_copies_follow_production(spark, sf01, monkeypatch):
     assert VersionedStore(spark, sf01, f"{work}/store").version == version  # nothing differed, so nothing was written
 
 
+def test_returned_tenants_get_their_old_id_and_their_new_data(spark, sf01, monkeypatch):
+    work = session.work_path(spark, "return")
+    for step in ("rows", "disabled"):
+        with monkeypatch.context() as m:
+            stop_at(m, step)
+            with pytest.raises(Stopped):
+                waves.return_moved_tenants(spark, sf01, work=work)
+    result = waves.return_moved_tenants(spark, sf01, work=work)
+    assert compare(result, duck(sf01), WAVES_SQL["return_moved_tenants"]) is None
+    tenant = result.where("dataset = 'quote_lines'").first()
+    before, after = Tables(spark, sf01), VersionedStore(spark, sf01, f"{work}/store")
+    of = lambda t, ds, region, i: t[ds].where((F.col("region") == region) & (F.col(TENANT_COLUMNS[ds]) == i))
+    for ds in ("tenant_users", "quote_lines", "shared_quotes"):
+        same = [c for c in before[ds].columns if c not in ("region", TENANT_COLUMNS[ds])]
+        now, away = of(after, ds, "US", tenant.us_id).select(same), of(before, ds, "EU", tenant.eu_id).select(same)
+        assert now.exceptAll(away).isEmpty() and away.exceptAll(now).isEmpty()
+        assert of(after, ds, "EU", tenant.eu_id).count() == away.count()
+    settings = of(after, "account_settings", "US", tenant.us_id).collect()
+    url = before["server_settings"].where("region = 'US' AND cfss_key = 'instance.url'").first()
+    assert len(settings) == 1 and settings[0].cfas_instance_url == url.cfss_value
+    assert of(after, "account_settings", "EU", tenant.eu_id).isEmpty()
+    assert of(after, "account_settings", "EU", tenant.eu_id * 1_000_000).count() == 1
+    assert spark.read.parquet(f"{work}/store/_runs/return/1/log_messages").count() == 2 * result.select("us_id").distinct().count()
+    assert waves.return_moved_tenants(spark, sf01, work=work).isEmpty()
+
+
 def test_purged_rows_are_archived_first(spark, sf01, monkeypatch):
     work = session.work_path(spark, "purge")
     with monkeypatch.context() as m:
