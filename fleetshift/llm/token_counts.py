@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections import deque
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -166,6 +168,10 @@ class PieceTransducer(dict):
         self.merge_rank = {(as_bytes[a], as_bytes[b]): k for k, (a, b) in enumerate(pairs)}
         self.tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in self.merge_rank}
         self.longest = max(map(len, self.tokens))
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.tokens:
+            lengths.setdefault(token[-2:], set()).add(len(token))
+        self.lengths = {end: sorted(of | {1}, reverse=True) for end, of in lengths.items()}  # of tokens by their last two bytes
         self.max_states, self.max_pieces = states, pieces
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self.forget_states()
@@ -191,26 +197,32 @@ class PieceTransducer(dict):
             known = self.neighbours[key] = parts == [left, right]
         return known
 
-    def compile(self, read: bytes, path: list[int], counts: list[int]) -> int:
-        """Add the state reached after ``read``; ``path`` and ``counts`` are those before it."""
-        for start in range(max(0, len(read) - self.longest), len(read)):
-            token = read[start:]
-            if token in self.tokens and (not start or self.side_by_side(self.last[path[start]], token)):
+    def compile(self, read: bytes, path: Sequence[int], counts: Sequence[int]) -> int:
+        """Add the state reached after ``read``, the last bytes of a piece.
+
+        ``path`` and ``counts`` are the states and token counts before each of these bytes.
+        """
+        begins = path[0] == 0  # only then can the first token of ``read`` be the piece's first
+        for length in self.lengths.get(read[-2:], (1,)):
+            start, token = len(read) - length, read[-length:]
+            if start >= 0 and token in self.tokens and ((begins and not start) or self.side_by_side(self.last[path[start]], token)):
                 break
         self.added.append(counts[start] + 1 - counts[-1])
         self.last.append(token)
         return len(self.added) - 1
 
     def __missing__(self, piece: str) -> int:
+        """Count a piece's tokens; only its last few states are kept, however long it is."""
         data = piece.encode("utf-8", "surrogatepass")
-        if len(self.added) + len(data) > self.max_states:
-            self.forget_states()
-        state, total, path, counts = 0, 0, [0], [0]
+        state, total, path, counts = 0, 0, deque([0], self.longest), deque([0], self.longest)
         edges = self.edges
         for k, byte in enumerate(data):
             following = edges.get(state * 256 + byte)
             if following is None:
-                following = edges[state * 256 + byte] = self.compile(data[:k + 1], path, counts)
+                if len(self.added) >= self.max_states:
+                    state = self.forget_all_but(path)
+                    edges = self.edges
+                following = edges[state * 256 + byte] = self.compile(data[k + 1 - len(path):k + 1], path, counts)
             state = following
             total += self.added[state]
             path.append(state)
@@ -221,6 +233,16 @@ class PieceTransducer(dict):
             self[piece] = total
         return total
 
+    def forget_all_but(self, path: deque[int]) -> int:
+        """Forget all states but those on ``path``, which get new numbers; returns the last one's."""
+        begins, kept = path[0] == 0, [self.last[state] for state in path]
+        self.forget_states()
+        self.last = kept if begins else [b"", *kept]
+        self.added = [0] * len(self.last)  # no transition leads to these any more
+        path.clear()
+        path.extend(range(len(self.last) - len(kept), len(self.last)))
+        return path[-1]
+
 
 class Counter:
     """Counts the tokens of many texts at once."""

@@ -98,3 +98,13 @@ def test_empty_tables(docs, tokenizer_json):
     assert token_counts.count_tokens(none, tokenizer_json).count() == 0
     assert bpe_codec.encode_and_decode(none, tokenizer_json).count() == 0
     assert training_order.training_shards(none, tokenizer_json).count() == 0
+
+
+def test_long_words_are_counted_with_few_states(tokenizer_json):
+    """Forgetting states within a word changes no count."""
+    library, draw = Tokenizer.from_str(tokenizer_json), random.Random(7)
+    words = ["".join(draw.choices(["the", "ation", "e", "q", "ing", "é", "漢"], k=n)) for n in (1, 3, 40, 400, 20_000)]
+    for states in (40, 5000, 400_000):
+        pieces = token_counts.PieceTransducer(tokenizer_json, states=states)
+        assert [pieces[w] for w in words] == [len(library.encode(w, add_special_tokens=False).ids) for w in words]
+        assert len(pieces.added) <= states + pieces.longest
