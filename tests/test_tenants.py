@@ -146,6 +146,18 @@ def test_tombstone_multiplies_in_64_bits_and_detects_collisions(spark):
     assert tenants.tombstone_collisions(settings, clash).count() == 1
 
 
+def test_ids_too_large_to_multiply_cant_be_disabled_and_dont_disturb_others(spark):
+    settings = spark.createDataFrame([(7, "US"), (10**13, "US"), (3, "US"), (3_000_000, "US")],
+                                     "cfas_cfac_id BIGINT, region STRING")
+
+    def refused(*ids):
+        asked = spark.createDataFrame([("US", i) for i in ids], "region STRING, tenant_id BIGINT")
+        return {(r.tenant_id, r.cfas_cfac_id) for r in tenants.tombstone_collisions(settings, asked).collect()}
+
+    assert refused(7) == set()
+    assert refused(7, 3, 10**13) == {(3, 3_000_000), (10**13, None)}
+
+
 def test_allocate_reuses_matching_names_and_numbers_new_ones_above_max(spark):
     directory = spark.createDataFrame(
         [("Keep", "EU", 3, False), ("x", "EU", 10, False)], DIRECTORY)
