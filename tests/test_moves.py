@@ -51,6 +51,15 @@ def test_moved_rows_hold_nothing_live(spark, sf01, moves):
     assert settings.where("cfas_integration_type <> 'NONE'").count() == 0
 
 
+def test_a_tenant_moves_beside_one_whose_id_is_too_large_to_multiply(spark, sf01, moves):
+    name, work = next(iter(moves[0])), session.work_path(spark, "large_id")
+    store = VersionedStore(spark, sf01, f"{work}/store")
+    settings = store["account_settings"]
+    large = settings.where("region = 'US'").limit(1).withColumn("cfas_cfac_id", F.lit(10**13))
+    store.publish({"account_settings": store.stage("account_settings", settings.unionByName(large))})
+    assert tenancy.transfer_tenant(spark, sf01, name, "US", "STAGE", work=work).count() == 5
+
+
 def test_a_stopped_export_and_an_empty_dataset_are_invalid(spark):
     path = session.work_path(spark, "stopped_export")
     tables = [bundle.BundleTable("s", name, name, spark.range(3)) for name in ("a", "b")]
