@@ -74,6 +74,29 @@ def test_live_tenants_move_with_their_latest_lines(spark, sf01):
     assert compare(waves.move_live_tenants(spark, sf01), duck(sf01), WAVES_SQL["move_live_tenants"]) is None
 
 
+def with_large_id(spark, root: str, work: str) -> None:
+    """Give a US tenant an id that is too large to be multiplied."""
+    store = VersionedStore(spark, root, f"{work}/store")
+    columns = {"tenant_directory": "partition_id", "tenant_accounts": "cfac_id", "account_settings": "cfas_cfac_id"}
+    added = {}
+    for ds, column in columns.items():
+        row = store[ds].where("region = 'US'").limit(1).withColumn(column, F.lit(10**13))
+        row = row.withColumn("account_name", F.lit("Large")) if ds == "tenant_directory" else row
+        added[ds, "US"] = store.stage_region(ds, "US", row)
+    store.publish({}, added=added)
+
+
+def test_a_tenant_whose_id_is_too_large_to_multiply_moves_and_stays_enabled(spark, sf01):
+    work = session.work_path(spark, "large_id")
+    with_large_id(spark, sf01, work)
+    moved = waves.move_tenant_wave(spark, sf01, work=work).where("status = 'MOVED'")
+    assert moved.where(F.col("source_id") == 10**13).count() == 1
+    listed = spark.read.parquet(f"{work}/store/_runs/wave/1/not_disabled")
+    assert 10**13 in {r.tenant_id for r in listed.collect()}
+    settings = VersionedStore(spark, sf01, f"{work}/store").read_region("account_settings", "US")
+    assert settings.where(F.col("cfas_cfac_id") == 10**13).count() == 1
+
+
 def test_catching_up_ends_though_the_feed_keeps_growing():
     for arrivals, writes in (([0, 0], 1), ([0, 5000, 5100], 2), ([0, 5000, 11_000, 18_000], 2), ([0, 9000, 12_000, 12_001], 3)):
         left, written = iter(arrivals), []
