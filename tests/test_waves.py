@@ -97,6 +97,13 @@ def test_a_tenant_whose_id_is_too_large_to_multiply_moves_and_stays_enabled(spar
     assert settings.where(F.col("cfas_cfac_id") == 10**13).count() == 1
 
 
+def test_live_tenants_move_beside_one_whose_id_is_too_large_to_multiply(spark, sf01):
+    work = session.work_path(spark, "large_live_id")
+    with_large_id(spark, sf01, work)
+    assert compare(waves.move_live_tenants(spark, sf01, work=work).drop("uvli_cfac_id"), duck(sf01),
+                   f"SELECT * EXCLUDE (uvli_cfac_id) FROM ({WAVES_SQL['move_live_tenants']})") is None
+
+
 def test_catching_up_ends_though_the_feed_keeps_growing():
     for arrivals, writes in (([0, 0], 1), ([0, 5000, 5100], 2), ([0, 5000, 11_000, 18_000], 2), ([0, 9000, 12_000, 12_001], 3)):
         left, written = iter(arrivals), []
