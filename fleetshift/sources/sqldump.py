@@ -85,7 +85,8 @@ def _unescape(body: Column) -> Column:
             out = out.when(t == seq, F.lit(ch))
         return out.otherwise(F.substring(t, 2, 1))
 
-    return F.array_join(F.transform(tokens, decode), "")
+    # Few texts hold an escape, and only those are taken apart.
+    return F.when(body.contains("\\"), F.array_join(F.transform(tokens, decode), "")).otherwise(body)
 
 
 def _typed(raw: Column, dtype: DataType) -> Column:
@@ -102,16 +103,20 @@ def _typed(raw: Column, dtype: DataType) -> Column:
     return F.when(raw.isNull() | (~quoted & (raw == "NULL")), F.lit(None).cast(dtype)).otherwise(value)
 
 
-def named_values(values: Column, columns: Column, schema: StructType) -> list[Column]:
+def named_values(rows: DataFrame, values: str, columns: str, schema: StructType) -> DataFrame:
     """Typed values by the names in ``columns``; by ``schema``'s order where a statement names none.
 
     A column that the statement leaves out is null.
     """
+    names, found = F.col(columns), F.col(values)
+
     def value(i: int, name: str) -> Column:
-        place = F.when(F.size(columns) > 0, F.array_position(columns, F.lit(name)).cast("int")).otherwise(F.lit(i + 1))
-        return F.when(place > 0, F.get(values, place - 1))
+        place = F.when(F.size(names) > 0, F.array_position(names, F.lit(name)).cast("int")).otherwise(F.lit(i + 1))
+        return F.get(found, F.when(place > 0, place - 1))
 
-    return [_typed(value(i, f.name), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    # Every value is looked up once, then typed.
+    raw = rows.select(*[value(i, f.name).alias(f.name) for i, f in enumerate(schema.fields)])
+    return raw.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def column_names(listed: Column) -> Column:
@@ -128,12 +133,14 @@ def parse_dump_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     head = F.regexp_extract(F.col("value"), STATEMENT_HEAD, 0)
     values = F.substring(F.col("value"), F.length(head) + 1, F.lit(1 << 30))
-    tuples = lines.where(F.col("value").rlike(STATEMENT_HEAD)).select(
+    # The names are read before the rows are dealt out, so no row carries its statement's text.
+    statements = lines.where(F.col("value").rlike(STATEMENT_HEAD)).select(
         column_names(F.regexp_extract("value", STATEMENT_HEAD, 2)).alias("_c"),
-        F.explode(F.regexp_extract_all(values, F.lit(TUPLE), 0)).alias("_t"))
+        F.regexp_extract_all(values, F.lit(TUPLE), 0).alias("_ts"))
+    tuples = statements.select("_c", F.explode("_ts").alias("_t"))
     inner = F.expr("substring(_t, 2, length(_t) - 2)")
     split = tuples.select("_c", F.regexp_extract_all(inner, F.lit(VALUE), 0).alias("_v"))
-    return split.select(*named_values(F.col("_v"), F.col("_c"), schema))
+    return named_values(split, "_v", "_c", schema)
 
 
 def read_dump_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -164,9 +171,9 @@ def read_dump_files(spark: SparkSession, path: str, schema: StructType) -> DataF
     whole = carry_last(whole, ["file"], place, F.col("_names"), "_columns", F.col("block"), inclusive=False)
     rows = whole.where(F.col("_columns").isNotNull() & (F.col("_names").isNull() | (F.size("_names") == 0)))
     inner = F.regexp_extract("value", r"(?s)^((?:[^')]++|" + QUOTED + r")*+)\)", 1)
-    return (rows.select("_columns", inner.alias("_row")).where("_row <> ''")
-            .select("_columns", F.regexp_extract_all("_row", F.lit(VALUE), 0).alias("_v"))
-            .select(*named_values(F.col("_v"), F.col("_columns"), schema)))
+    split = (rows.select("_columns", inner.alias("_row")).where("_row <> ''")
+             .select("_columns", F.regexp_extract_all("_row", F.lit(VALUE), 0).alias("_v")))
+    return named_values(split, "_v", "_columns", schema)
 
 
 def read_sql_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetshift.sources import bundle, sqldump
 
@@ -111,3 +112,11 @@ def test_statements_of_any_shape_load_by_column_name(spark, tmp_path):
         assert read() == expected
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_rows_of_a_statement_dont_carry_its_text(spark):
+    lines = spark.createDataFrame([("REPLACE INTO `t` (`b`,`a`) VALUES (1,'x\\\'y'),(2,'');",)], "value STRING")
+    rows = sqldump.parse_dump_lines(lines, StructType.fromDDL("a STRING, b INT"))
+    assert sorted(map(tuple, rows.collect())) == [("", 2), ("x'y", 1)]
+    above = rows._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+    assert "value#" not in above
