@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from fleetshift import session
 from fleetshift.operators import health
-from fleetshift.sources.tables import SCHEMAS
+from fleetshift.sources.tables import SCHEMAS, Tables
 from fleetshift.streaming import jobs
 
 DAY = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
@@ -60,3 +63,12 @@ def test_stretches_merge_in_any_order(spark):
     in_steps = health.merged_runs(health.merged_runs(points.limit(3)).unionByName(points))
     assert sorted(whole.collect()) == sorted(in_steps.collect())
     assert whole.count() == 3
+
+
+def test_a_landed_file_is_dealt_to_several_tasks(spark, sf01):
+    landing, parts = session.work_path(spark, "one_file"), []
+    Tables(spark, sf01)["host_probes"].limit(1000).coalesce(1).write.parquet(landing)
+    jobs.run_batches(jobs.read_stream(spark, landing, "host_probes"),
+                     lambda df, _: parts.append(df.select(F.spark_partition_id()).distinct().count()),
+                     session.work_path(spark, "one_file_checkpoint"))
+    assert len(parts) == 1 and parts[0] > 1
