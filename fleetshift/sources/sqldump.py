@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DataType, DateType, StructType, TimestampType,
                                StringType)
 
-from fleetshift.functions.scans import carry_last, running_sum
+from fleetshift.functions.scans import carry_last
 
 # Escapes of a string literal, in the order they are applied when rendering.
 ESCAPES = (("\\", "\\\\"), ("'", "\\'"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"),
@@ -143,32 +143,56 @@ def parse_dump_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return named_values(split, "_v", "_c", schema)
 
 
+def string_homes(pieces: DataFrame) -> DataFrame:
+    """For each file block, up to which piece (``_until``) it continues a string, and that string's block (``_home``).
+
+    ``odd`` is 1 for a piece with an odd number of quotes, else 0.
+    """
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.min(F.when(F.col("odd") == 1, F.col("piece")))  # the first piece in which a string ends or begins
+    blocks = pieces.groupBy("file", "block").agg(closing.alias("_closing"), F.max("piece").alias("_last"),
+                                                 F.sum("odd").alias("_odd"))
+    inside = F.coalesce(F.sum("_odd").over(earlier), F.lit(0)) % 2 == 1
+    begins = ~F.col("_inside") | F.coalesce(F.col("_last") > F.col("_closing"), F.lit(False))
+    return (blocks.withColumn("_inside", inside).withColumn("_begins", F.when(begins, F.col("block")))
+            .select("file", "block", F.when(F.col("_inside"), F.coalesce("_closing", "_last")).alias("_until"),
+                    F.last("_begins", ignorenulls=True).over(earlier).alias("_home")))
+
+
 def read_dump_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Typed rows of dump files whose statements may be of any size.
 
     A file is cut at every opening parenthesis, so large statements are read by
     many tasks and none holds more than some rows.  Whether a piece begins inside
-    a string follows from the number of quotes before it in the file, which is
-    summed by file block.  Pieces inside strings are joined again; what is left
-    are lists of column names and rows, and each row belongs to the last list
-    before it.
+    a string follows from the number of quotes before it in the file.  Pieces
+    inside strings are joined again; what is left are lists of column names and
+    rows, and each row belongs to the last list before it.
+
+    The quotes of each file block are counted first.  That tells which pieces at a
+    block's start belong to a string of an earlier block, so the text is dealt out
+    once, by block, and everything else happens where it lies.
     """
     place = ["block", "piece"]
     pieces = (spark.read.option("lineSep", "(").text(path)
               .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                       F.monotonically_increasing_id().alias("piece"), "value"))
     quotes = F.length(F.regexp_replace(F.regexp_replace("value", r"(?s)\\.", ""), "[^']++", ""))
-    pieces = running_sum(pieces, ["file"], place, quotes, "_quotes", F.col("block"))
-    outside = F.col("_quotes") % 2 == 0
-    pieces = carry_last(pieces, ["file"], place, F.when(outside, F.struct(*place)), "_start", F.col("block"))
-    whole = pieces.groupBy("file", "_start").agg(F.array_sort(F.collect_list(F.struct(*place, "value"))).alias("_parts"))
-    whole = whole.select("file", F.col("_start.block").alias("block"), F.col("_start.piece").alias("piece"),
-                         F.array_join("_parts.value", "(").alias("value"))
+    homes = F.broadcast(string_homes(pieces.select("file", *place, (quotes % 2).alias("odd"))))  # a row a block
+    dealt = (pieces.join(homes, ["file", "block"])
+             .withColumn("home", F.when(F.col("piece") <= F.col("_until"), F.col("_home")).otherwise(F.col("block")))
+             .select("file", "home", *place, "value").repartition("file", "home"))
+    upto = Window.partitionBy("file", "home").orderBy(*place)
+    before = F.coalesce(F.sum("_odd").over(upto.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    whole = (dealt.withColumn("_odd", quotes % 2).withColumn("_outside", (before % 2 == 0).cast("int"))
+             .withColumn("_start", F.sum("_outside").over(upto))
+             .groupBy("file", "home", "_start")
+             .agg(F.array_sort(F.collect_list(F.struct(*place, "value"))).alias("_parts"))
+             .select("file", "home", "_start", F.array_join("_parts.value", "(").alias("value")))
     # After a list of names comes VALUES; a statement without names ends the earlier list.
     names = (F.when(F.col("value").rlike(r"(?i)^[^')]*+\)\s*VALUES\s*$"), column_names(F.substring_index("value", ")", 1)))
              .when(F.col("value").rlike(r"(?i)INTO\s+\S+\s+VALUES\s*$"), F.array().cast("array<string>")))
     whole = whole.withColumn("_names", names)
-    whole = carry_last(whole, ["file"], place, F.col("_names"), "_columns", F.col("block"), inclusive=False)
+    whole = carry_last(whole, ["file"], ["home", "_start"], F.col("_names"), "_columns", F.col("home"), inclusive=False)
     rows = whole.where(F.col("_columns").isNotNull() & (F.col("_names").isNull() | (F.size("_names") == 0)))
     inner = F.regexp_extract("value", r"(?s)^((?:[^')]++|" + QUOTED + r")*+)\)", 1)
     split = (rows.select("_columns", inner.alias("_row")).where("_row <> ''")

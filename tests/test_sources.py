@@ -114,6 +114,18 @@ def test_statements_of_any_shape_load_by_column_name(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_dump_text_is_dealt_out_once(spark, tmp_path, capsys):
+    import re
+    path = tmp_path / "s.t"
+    path.write_text("REPLACE INTO `t` (`a`) VALUES (1),(2);\n")
+    rows = sqldump.read_dump_files(spark, str(path), StructType.fromDDL("a INT"))
+    rows.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    # The rows and the names before them are both read from what is dealt out here.
+    assert sum("value#" in columns for columns in moved) == 2
+    assert sorted(r["a"] for r in rows.collect()) == [1, 2]
+
+
 def test_rows_of_a_statement_dont_carry_its_text(spark):
     lines = spark.createDataFrame([("REPLACE INTO `t` (`b`,`a`) VALUES (1,'x\\\'y'),(2,'');",)], "value STRING")
     rows = sqldump.parse_dump_lines(lines, StructType.fromDDL("a STRING, b INT"))
