@@ -177,3 +177,19 @@ def test_archives_grow_over_runs_until_they_expire(spark, tmp_path):
     assert run(first, 10) == ({("a", 2): (2, False), ("b", 9): (1, False)}, [1, 2, 3])
     assert run(later, 17) == ({("a", 2): (3, False), ("b", 9): (1, False), ("b", 16): (1, False)}, [1, 2, 3, 4, 5])
     assert run(later, 24) == ({("a", 2): (3, True), ("b", 9): (1, False), ("b", 16): (1, False)}, [3, 5])
+
+
+def test_each_status_line_is_searched_once(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["host_probes"]).write.parquet(f"{tmp_path}/probes")
+    alerts = health.replica_alerts(spark.read.parquet(f"{tmp_path}/probes"))
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(key) for key in ("Slave_IO_Running", "Slave_SQL_Running", "Seconds_Behind_Master")] == [1, 1, 1]
+
+
+def test_status_lines_are_found_by_their_key(spark):
+    from fleetshift.functions import parsing
+    texts = ["x Slave_IO_Running: No\n\tSlave_IO_Running:  Yes \r\nSeconds_Behind_Master: 7", "Slave_IO_Running: \nMaster_Host: a: b",
+             "Seconds_Behind_Master: 7", None]
+    rows = parsing.with_replica_status(spark.createDataFrame([(t,) for t in texts], "status_text STRING"))
+    assert [tuple(r) for r in rows.select("parsed", "io_running", "lag_s", "master_host").collect()] == [
+        (True, "Yes", 7, None), (True, "", None, "a: b"), (False, None, None, None), (False, None, None, None)]
