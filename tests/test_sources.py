@@ -132,3 +132,20 @@ def test_rows_of_a_statement_dont_carry_its_text(spark):
     assert sorted(map(tuple, rows.collect())) == [("", 2), ("x'y", 1)]
     above = rows._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
     assert "value#" not in above
+
+
+def test_appending_by_day_computes_a_batch_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from fleetshift.streaming.sinks import append_new
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    for first in (0, 2):
+        rows = spark.range(first, first + 4).withColumn("day", F.lit(1)).mapInArrow(counted, "id LONG, day INT")
+        append_new(rows, f"{tmp_path}/rows", ["id"], ["day"])
+    assert sorted(r["id"] for r in spark.read.parquet(f"{tmp_path}/rows").collect()) == [0, 1, 2, 3, 4, 5]
+    assert computed.value == 8
