@@ -1,13 +1,15 @@
 """Phrases whose words occur together much more often than apart.
 
-Words get ids by falling frequency, so the pairs that matter most lie in few
-square tiles of the table of all pairs.  A task counts such dense tiles by
-direct address and the rest as sorted coordinates; Spark adds up the tasks'
-counts.  Frequent pairs are then ranked in turn and get ids for the next round,
-where a pair of overlapping phrases is a phrase of one word more.
-
 Texts are read once.  Each task packs them into blocks of word numbers, and a
-block is told only the ids of words and phrases that it holds.
+block is told only the ids of its words that are frequent enough for a phrase.
+From every place in a block starts one run of up to four such words.  The runs
+of all blocks are dealt out once, by their first words, so that a single task
+counts every phrase that a run begins with.  What is shuffled thus grows with
+the number of words, however many phrases are frequent.
+
+Ids follow falling frequency, so many pairs lie in few square tiles of the table
+of all pairs.  A block counts such dense tiles by direct address and the rest as
+sorted coordinates.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from fleetshift.llm.batches import prepare, stored
 BREAK = b"."                                         # stands for every mark between pieces
 MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 BLOCK_WORDS = 2_000_000  # words that a task packs into a block
+PART_RUNS = 2_000_000    # runs that a task counts at a time, about
 READ_BYTES = 4_000_000   # bytes of text that a task splits at a time
 TILE = 1024              # ids on a side of a tile
 HEAD = 4                 # tiles on a side that can be dense
@@ -95,67 +99,10 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "block long, lang string, words array<string>, counts array<long>, codes binary")
 
 
-def stream(block: int, length: int, at: np.ndarray, ids: np.ndarray, units: np.ndarray) -> pa.Table:
-    """Where a block of ``length`` words has frequent phrases, and which: places in ``units``.
-
-    A row of ``units`` holds the ids of a phrase's words; the most frequent phrase comes first.
-    """
-    marked = np.zeros(length, bool)
-    marked[at] = True
-    return pa.table({"block": [block], "length": [length], "marked": [np.packbits(marked).tobytes()],
-                     "ids": [ids.astype(np.int32).tobytes()], "units": [units.astype(np.int64).tobytes()]})
-
-
-STREAM = "block long, length long, marked binary, ids binary, units binary"
-
-
-def label_words(block: pa.Table, known: pa.Table) -> pa.Table:
-    """Positions and ids of the frequent words of a block; ``known`` has ``place`` and ``id``."""
-    codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
-    units, ranks = np.unique(known["id"].to_numpy(), return_inverse=True)
-    ids = np.full(codes.max() + 1, -1, np.int32)
-    ids[known["place"].to_numpy()] = ranks
-    ids = ids[codes]
-    at = np.flatnonzero(ids >= 0)
-    return stream(block["block"][0].as_py(), len(codes), at, ids[at], units)
-
-
-def neighbours(row: dict, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions where a phrase of so many words starts right after another, their pair's code, and all units."""
-    at = np.flatnonzero(np.unpackbits(np.frombuffer(row["marked"], np.uint8), count=row["length"]))
-    ids = np.frombuffer(row["ids"], np.int32)
-    pairs = np.flatnonzero(np.diff(at) == 1)
-    units = np.frombuffer(row["units"], np.int64).reshape(-1, words)
-    return at[pairs], ids[pairs].astype(np.int64) * len(units) + ids[pairs + 1], units
-
-
-def label_phrases(words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The same for phrases of ``words`` words: ``known`` has the ``code`` of each pair, its words and ``a``."""
-    def label(block: pa.Table, known: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        at, codes, _ = neighbours(row, words - 1)
-        units = np.stack([known[c].to_numpy() for c in word_columns(words)], 1)
-        falling = np.lexsort([*units.T[::-1], -known["a"].to_numpy()])
-        ranks = np.argsort(falling)
-        frequent = known["code"].to_numpy()
-        order = np.argsort(frequent)
-        place = np.searchsorted(frequent, codes, sorter=order)
-        found = place < len(order)
-        found[found] = frequent[order[place[found]]] == codes[found]
-        return stream(row["block"], row["length"], at[found], ranks[order[place[found]]], units[falling])
-    return label
-
-
 def word_columns(words: int, first: int = 1) -> list[str]:
     return [f"w{k}" for k in range(first, first + words)]
 
 
-def labelled(blocks: DataFrame, known: DataFrame, label: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-    """Bring together each block and what is ``known`` for it."""
-    renewed = known.toDF(*known.columns)  # both may stem from one table, whose columns would be ambiguous
-    return blocks.groupBy("block").cogroup(renewed.groupBy("block")).applyInArrow(label, STREAM)
-
-
 def pair_counts(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs, as ``left * width + right``, and how often each occurs."""
     left, right = np.divmod(codes, max(width, 1))
@@ -172,24 +119,83 @@ def pair_counts(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*pairs, found[0]]), np.concatenate([*counts, found[1]])
 
 
-def count_pairs(streams: DataFrame, words: int) -> DataFrame:
-    """Phrases of ``words`` words in each block, as pairs of shorter ones, with their number ``n``."""
-    names = word_columns(words)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, codes, units = neighbours(row, words - 1)
-                pairs, n = pair_counts(codes, len(units))
-                for start in range(0, len(pairs), 100_000):
-                    part = pairs[start:start + 100_000]
-                    left, right = np.divmod(part, len(units))
-                    columns = [*units[left].T, units[right, -1]]
-                    yield pa.RecordBatch.from_pydict({
-                        "block": np.full(len(part), row["block"]), "code": part,
-                        **{k: np.ascontiguousarray(c) for k, c in zip(names, columns)}, "n": n[start:start + 100_000]})
+def runs(ids: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of two to ``longest`` words, one from each place in ``ids``, and how often each occurs.
 
-    return streams.mapInArrow(run, f"block long, code long, {', '.join(f'{c} long' for c in names)}, n long")
+    A 0 in ``ids`` ends a run.  Shorter runs are filled up with zeros.
+    """
+    width = int(ids.max(initial=0)) + 1
+    ids = np.concatenate([ids, np.zeros(longest, ids.dtype)])
+    at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+    found, codes = np.arange(width, dtype=np.int32)[:, None], ids[at].astype(np.int64)
+    following, counts = codes, np.zeros(0, np.int64)
+    for k in range(1, longest):
+        following = ids[at + k] * (following > 0)
+        pairs = codes * width + following
+        if k < longest - 1:
+            distinct, codes = np.unique(pairs, return_inverse=True)
+        else:
+            distinct, counts = pair_counts(pairs, width)
+        found = np.column_stack([found[distinct // width], (distinct % width).astype(np.int32)])
+    return found, counts
+
+
+def deal_runs(longest: int, parts: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Deal the runs of a block out to ``parts``; ``known`` has ``place``, ``id`` and number ``a`` of its frequent words.
+
+    Runs with the same first two words go to one part.  If those words are so
+    frequent that this could exceed ``size`` runs, the third word has a say too,
+    and so on.  ``part`` then also tells how many more words had a say, times ``parts``.
+    """
+    def deal(block: pa.Table, known: pa.Table) -> pa.Table:
+        codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
+        order = np.argsort(known["id"].to_numpy())
+        words, often = (np.append(0, known[c].to_numpy()[order]) for c in ("id", "a"))
+        numbers = np.zeros(codes.max() + 1, np.int64)
+        numbers[known["place"].to_numpy()[order]] = np.arange(1, len(words))
+        found, counts = runs(numbers[codes], longest)
+
+        part, shared, least = np.zeros(len(found), np.uint64), np.zeros(len(found), np.int64), None
+        for k in range(longest):
+            say = words[found[:, k]]
+            if k > 1:
+                shares = 1 + least // size
+                shared += shares > 1
+                say = say % shares
+            part = (part ^ say.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            least = often[found[:, k]] if k == 0 else np.minimum(least, often[found[:, k]])
+        part = (part >> np.uint64(32)).astype(np.int64) % parts + parts * shared
+
+        order = np.argsort(part, kind="stable")
+        columns = np.vstack([words[found[order]].T, counts[order]]).astype(np.int32)
+        used, starts = np.unique(part[order], return_index=True)
+        pieces = [columns[:, i:j] for i, j in zip(starts, [*starts[1:], len(order)])]
+        return pa.table({"part": used, "n": pa.array([p.shape[1] for p in pieces], pa.int64()),
+                         "runs": pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True) for p in pieces], pa.binary())})
+    return deal
+
+
+def count_phrases(longest: int, parts: int, least: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Phrases at the start of a part's runs that occur ``least`` times, or whose runs other parts have too."""
+    names = word_columns(longest)
+
+    def count(key: tuple, dealt: pa.Table) -> pa.Table:
+        shared = key[0].as_py() // parts
+        pieces = [np.frombuffer(pa.decompress(r.as_py(), 4 * n * (longest + 1), "zstd"), np.int32).reshape(-1, n)
+                  for r, n in zip(dealt["runs"], dealt["n"].to_pylist())]
+        left = pa.table([np.concatenate(c) for c in zip(*pieces)], [*names, "a"])
+        found = []
+        for words in range(longest, 1, -1):
+            left = left.group_by(names[:words], use_threads=False).aggregate([("a", "sum")]).rename_columns([*names[:words], "a"])
+            frequent = pc.greater(left[names[words - 1]], 0)
+            if words > shared + 1:
+                frequent = pc.and_(frequent, pc.greater_equal(left["a"], least))
+            some = left.filter(frequent)
+            none = pa.array(np.zeros(len(some), np.int64))
+            found.append(pa.table({"words": np.full(len(some), words, np.int32), **{
+                c: some[c].cast(pa.int64()) if c in names[:words] else none for c in names}, "a": some["a"].cast(pa.int64())}))
+        return pa.concat_tables(found)
+    return count
 
 
 def best_cut() -> F.Column:
@@ -224,25 +230,28 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, covered: in
     common = totals.where(F.col("a") >= least).withColumn("falling", -F.col("a"))
     words = stored(sequence_number(common, ["falling", "lang", "word"], "id").drop("falling"), f"{folder}/words")
 
-    places = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).select("block", "place", "id")
-    streams = stored(labelled(blocks.select("block", "codes"), places, label_words), f"{folder}/streams1")
+    counters = (totals.agg(F.sum("a")).first()[0] or 0) // PART_RUNS + 1
+    places = listed.join(words.select("lang", "word", "id", "a"), ["lang", "word"]).select("block", "place", "id", "a")
+    places = places.toDF(*places.columns)  # stems from the blocks too, whose columns would be ambiguous
+    dealt = (blocks.select("block", "codes").groupBy("block").cogroup(places.groupBy("block"))
+             .applyInArrow(deal_runs(longest, counters, PART_RUNS), "part long, n long, runs binary"))
+    every = word_columns(longest)
+    counted = dealt.groupBy("part").applyInArrow(
+        count_phrases(longest, counters, least), f"words int, {', '.join(f'{c} long' for c in every)}, a long")
+    frequent = stored(counted.groupBy("words", *every).agg(F.sum("a").alias("a")).where(F.col("a") >= least),
+                      f"{folder}/phrases")
     units = words.select(F.col("id").alias("w1"), "lang", F.col("word").alias("first"), F.col("word").alias("phrase"),
                          "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
     candidates = []
     for length in range(2, longest + 1):
         names, shorter = word_columns(length), word_columns(length - 1)
-        everywhere = Window.partitionBy(*names)  # a row for each block that has the phrase
-        frequent = stored(count_pairs(streams, length).withColumn("a", F.sum("n").over(everywhere))
-                          .where(F.col("a") >= least).drop("n"), f"{folder}/frequent{length}")
-        phrases = frequent.select(*names, "a").distinct()
+        phrases = frequent.where(F.col("words") == length).select(*names, "a")
         if length > 2:
             parts = [phrases.select(*(F.col(c).alias(k) for c, k in zip(word_columns(length - 1, at), shorter)), "a")
                      for at in (1, 2)]
             around = parts[0].unionByName(parts[1]).groupBy(*shorter).agg(F.max("a").alias("longer"))
             candidates.append(units.join(around, shorter, "left")
                               .where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True))))
-        if length < longest:
-            streams = stored(labelled(streams, frequent, label_phrases(length)), f"{folder}/streams{length}")
         start = units.select(*shorter, "lang", "first", "heads")
         end = units.select(*(F.col(c).alias(k) for c, k in zip(shorter, word_columns(length - 1, 2))),
                            F.col("phrase").alias("rest"), "tails")

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from fleetshift.llm import collocations
+from fleetshift.llm.batches import stored
 from fleetshift.llm.collocations import pair_counts
 
 
@@ -48,6 +49,33 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
     assert len({r[0] for r in found}) == 3
 
 
+def test_counts_are_stored_once_for_all_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    docs = [("en", " ".join(rng.choice("abcdefgh") for _ in range(300))) for _ in range(64)]
+    sizes = []
+
+    def counted(df, path):
+        table = stored(df, path)
+        sizes[-1][path.rsplit("/", 1)[1]] = table.count()
+        return table
+
+    monkeypatch.setattr(collocations, "stored", counted)
+    for tasks in (1, 8):
+        sizes.append({})
+        table = spark.createDataFrame(docs, "lang string, text string").repartition(tasks).coalesce(tasks)
+        assert collocations.collocations(table, least=5).count()
+    one, eight = ({k: n for k, n in s.items() if k != "blocks"} for s in sizes)
+    assert sizes[0]["blocks"] < sizes[1]["blocks"] and one == eight
+
+
+def test_runs_of_very_frequent_words_are_shared_by_several_tasks(spark, monkeypatch):
+    rng = random.Random(4)
+    docs = [("en", " ".join(rng.choice(["of", "of", "the", *"abcdefghij"]) for _ in range(200))) for _ in range(40)]
+    monkeypatch.setattr(collocations, "PART_RUNS", 300)
+    found = collocations.collocations(spark.createDataFrame(docs, "lang string, text string"), least=5, top=5000)
+    assert sorted(map(tuple, found.collect())) == plain_collocations(docs, 5, 5000)
+
+
 def test_no_documents_give_no_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(empty).collect() == []
